@@ -46,8 +46,12 @@ def current_orders_snapshot(stg_orders: DataFrame) -> DataFrame:
     """Per order: its most recently loaded staged row, with copies and distinct loads."""
     chosen = F.struct(*[F.col(c) for c in stg_orders.columns])
     # Latest load first; among rows tied on it the greatest status, then the
-    # latest delivery (a NULL sorts lowest inside a struct comparison).
-    order_key = F.struct(F.col(LOADED_AT), F.col("order_status"), F.col("order_delivered_at"))
+    # latest delivery (a NULL sorts lowest inside a struct comparison); any
+    # remaining tie goes to the greatest of the other columns, so the pick is
+    # deterministic.
+    first = [LOADED_AT, "order_status", "order_delivered_at"]
+    rest = [c for c in stg_orders.columns if c not in first and c != "order_id"]
+    order_key = F.struct(*[F.col(c) for c in first + rest])
     picked = stg_orders.groupBy("order_id").agg(
         F.max_by(chosen, order_key).alias("row"),
         F.count(F.lit(1)).alias("copies"),

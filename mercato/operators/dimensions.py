@@ -42,10 +42,13 @@ def dim_sellers(stg_sellers: DataFrame) -> DataFrame:
 
 
 def latest_seller_state(raw_sellers: DataFrame) -> DataFrame:
-    """Per seller: state of the latest-loaded row (ties: smallest), trimmed and upper-cased."""
+    """Per seller: state of the latest-loaded row, trimmed and upper-cased.
+
+    Rows tied on the latest stamp give their smallest non-NULL state.
+    """
     state = F.upper(strip_spaces("seller_state"))
     return raw_sellers.groupBy("seller_id").agg(
-        F.min_by(state, latest_first("loaded_at", state)).alias(
+        F.min_by(state, latest_first("loaded_at", state.isNull(), state)).alias(
             "seller_state"
         )
     )
@@ -54,13 +57,14 @@ def latest_seller_state(raw_sellers: DataFrame) -> DataFrame:
 def latest_product_category(raw_products: DataFrame, stg_category_translation: DataFrame) -> DataFrame:
     """Per product: English category of its latest-loaded row.
 
-    The latest row's category text (ties: smallest trimmed text) is matched
-    exactly to the translation; with several matches the smallest English name
+    The latest row's trimmed category text is matched
+    exactly to the translation (rows tied on the latest stamp give their
+    smallest non-NULL text); with several matches the smallest English name
     wins; without a match the category is NULL.
     """
     category = strip_spaces("product_category_name")
     latest = raw_products.groupBy("product_id").agg(
-        F.min_by(category, latest_first("loaded_at", category)).alias("product_category_name")
+        F.min_by(category, latest_first("loaded_at", category.isNull(), category)).alias("product_category_name")
     )
     english = stg_category_translation.groupBy("product_category_name").agg(
         F.min("product_category_name_english").alias("product_category")
