@@ -106,7 +106,15 @@ def order_details(
     re-delivered orders or customers multiply lines.  Without ``stg_payments``
     the three payment columns are NULL (the facts never read them).
     """
-    lines = stg_order_items.select(
+    lines = order_lines(stg_order_items)
+    enriched = lines.join(orders_with_person(stg_orders, stg_customers), "order_id", "left")
+    totals = payment_totals(stg_payments) if stg_payments is not None else None
+    return enrich(enriched, totals)
+
+
+def order_lines(stg_order_items: DataFrame) -> DataFrame:
+    """The line columns the enriched lines carry, prices renamed."""
+    return stg_order_items.select(
         "order_id",
         "order_item_id",
         "product_id",
@@ -114,9 +122,13 @@ def order_details(
         F.col("price").alias("item_price"),
         F.col("freight_value").alias("item_freight"),
     )
-    enriched = lines.join(orders_with_person(stg_orders, stg_customers), "order_id", "left")
-    if stg_payments is not None:
-        enriched = enriched.join(payment_totals(stg_payments), "order_id", "left")
+
+
+def enrich(lines_with_orders: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Project lines already joined to their order rows and persons into the enriched-line shape."""
+    enriched = lines_with_orders
+    if totals is not None:
+        enriched = enriched.join(totals, "order_id", "left")
     else:
         enriched = (
             enriched.withColumn("total_payment_value", F.lit(None).cast(_MONEY_TOTAL))

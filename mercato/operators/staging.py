@@ -32,14 +32,16 @@ def _blank_to_null(c: str):
     return F.when(stripped != F.lit(""), stripped)
 
 
-def stg_customers(raw: DataFrame) -> DataFrame:
+def stg_customers(raw: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
     """Ids and zip pass unchanged; city trimmed; state upper-cased but not trimmed."""
+    extra = [LOADED_AT] if keep_loaded_at else []
     return raw.select(
         "customer_id",
         "customer_unique_id",
         "customer_zip_code_prefix",
         strip_spaces("customer_city").alias("customer_city"),
         F.upper("customer_state").alias("customer_state"),
+        *extra,
     )
 
 

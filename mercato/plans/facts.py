@@ -95,3 +95,34 @@ def high_water_marks(spark: SparkSession, targets: Mapping[str, str]) -> DataFra
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def first_load_day(tables: Mapping[str, DataFrame]):
+    """The earliest calendar day of loaded_at over the given raw tables (one scalar)."""
+    days = [df.select(F.to_date("loaded_at").alias("d")) for df in tables.values()]
+    union = days[0]
+    for d in days[1:]:
+        union = union.unionByName(d)
+    return union.agg(F.min("d").alias("d")).first()["d"]
+
+
+def replay_daily_loads(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The order fact as the daily incremental schedule leaves it after every load day.
+
+    Computed in one distributed pass (see ``mercato.operators.replay``) and
+    stored once; equal to running the incremental refresh once per load day.
+    """
+    from mercato.operators.replay import replay_order_fact
+    from mercato.operators.staging import stg_customers, stg_order_items, stg_orders
+    from mercato.sources.raw import read_sources
+
+    raw = read_sources(spark, root, ["raw_orders", "raw_order_items", "raw_customers", "raw_payments"])
+    fact = replay_order_fact(
+        stg_orders(raw["raw_orders"]),
+        stg_order_items(raw["raw_order_items"], keep_loaded_at=True),
+        stg_customers(raw["raw_customers"], keep_loaded_at=True),
+        first_load_day(raw),
+    )
+    store = _store(spark, target, "fct_orders_replay")
+    store.commit(fact, note="replay of daily runs")
+    return store.current()
