@@ -284,3 +284,64 @@ def product_history(spark: SparkSession, root: str) -> DataFrame:
 
     raw = read_sources(spark, root, [PRODUCTS.name])[PRODUCTS.name]
     return audits.product_history(stage(raw, keep_loaded_at=True))
+
+
+# algorithms
+def basket_pairs(spark: SparkSession, root: str) -> DataFrame:
+    from mercato.operators.baskets import basket_pairs as pairs
+
+    return pairs(_models(spark, root).stg_order_items)
+
+
+def review_order_groups(spark: SparkSession, root: str) -> DataFrame:
+    from mercato.operators.graph import review_order_groups as groups
+
+    return groups(_models(spark, root).stg_order_reviews)
+
+
+def sampled_order_audit(spark: SparkSession, root: str) -> DataFrame:
+    from mercato.operators.sampling import sample_orders
+
+    return sample_orders(_models(spark, root).fct_order_items)
+
+
+def approx_distinct_buyers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    from mercato.operators import approx
+
+    return approx.approx_distinct_buyers_by_month(_models(spark, root).fct_orders)
+
+
+def approx_delivery_quantiles_by_state(spark: SparkSession, root: str) -> DataFrame:
+    from mercato.operators import approx
+
+    m = _models(spark, root)
+    return approx.approx_delivery_quantiles_by_state(m.fct_orders, m.dim_customers)
+
+
+def approx_top_sellers(spark: SparkSession, root: str) -> DataFrame:
+    from mercato.operators import approx
+
+    return approx.approx_top_sellers(_models(spark, root).raw["raw_order_items"])
+
+
+def late_delivery_classifier(spark: SparkSession, root: str) -> DataFrame:
+    from mercato.operators import learning
+
+    m = _models(spark, root)
+    features = learning.order_purchase_features(
+        m.fct_orders, m.dim_customers, m.line_details, m.seller_state, m.product_category
+    )
+    return learning.late_delivery_classifier(features)
+
+
+def low_review_classifier(spark: SparkSession, root: str) -> DataFrame:
+    from mercato.operators import learning
+
+    m = _models(spark, root)
+    return learning.low_review_classifier(m.fct_orders, m.stg_order_reviews)
+
+
+def customer_segments_clustering(spark: SparkSession, root: str) -> DataFrame:
+    from mercato.operators import learning
+
+    return learning.customer_segments(_models(spark, root).customer_orders)

@@ -707,3 +707,12 @@ PUBLISH_MODEL_VIEWS_SQL = _q(
         )
     )
 )
+
+REVIEW_ORDER_GROUPS_SQL = "WITH RECURSIVE " + PREFIX[len("WITH "):] + """
+, links AS (SELECT DISTINCT review_id, order_id FROM stg_order_reviews
+            WHERE review_id IS NOT NULL AND order_id IS NOT NULL),
+pairs AS (SELECT DISTINCT a.order_id AS src, b.order_id AS dst FROM links a JOIN links b ON a.review_id = b.review_id),
+reach(src, dst) AS (SELECT src, dst FROM pairs UNION SELECT r.src, p.dst FROM reach r JOIN pairs p ON r.dst = p.src)
+SELECT src AS order_id, min(dst) AS group_id, count(DISTINCT dst) AS group_size
+FROM reach GROUP BY src HAVING count(DISTINCT dst) >= 2
+"""

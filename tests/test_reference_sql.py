@@ -60,6 +60,8 @@ CASES = {
     "seller_monthly_activity": ref.SELLER_MONTHLY_ACTIVITY_SQL,
     "raw_row_counts": ref.RAW_ROW_COUNTS_SQL,
     "publish_model_views": ref.PUBLISH_MODEL_VIEWS_SQL,
+    "basket_pairs": ref.BASKET_PAIRS_SQL,
+    "review_order_groups": ref.REVIEW_ORDER_GROUPS_SQL,
 }
 
 
