@@ -34,9 +34,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.operators.incremental import ntz_literal, upsert
+from mercato.operators.incremental import LINE_KEY, ORDER_KEY, ntz_literal, upsert
 from mercato.operators.joins import broadcast_if_small
-from mercato.operators.orders import enrich, fct_orders, order_lines
+from mercato.operators.orders import enrich, fct_order_items, fct_orders, order_lines
 
 # The day table has one row per load day; a century of daily loads is far
 # below this bound, which is checked before the table is broadcast.
@@ -63,6 +63,36 @@ def replay_order_fact(
     runs continue from the target's watermark, one per load day from
     ``first_day`` on.
     """
+    taken, orphans = _replayed_details(stg_orders, stg_items, stg_customers, first_day, target)
+    fact = fct_orders(taken)
+    if target is not None:
+        return upsert(target, fact, ORDER_KEY)
+    return fact.unionByName(fct_orders(orphans))
+
+
+def replay_line_fact(
+    stg_orders: DataFrame,
+    stg_items: DataFrame,
+    stg_customers: DataFrame,
+    first_day: _dt.date | None,
+    target: DataFrame | None = None,
+) -> DataFrame:
+    """The line fact after one incremental run per load day (keys assumed non-NULL).
+
+    Runs take the same order rows as for the order fact (the watermark of both
+    facts is the greatest order-row stamp they hold); each line key ends with
+    the rows of the last run that took its order.  A line key with a NULL
+    part would be re-added by every such run; loads never produce one, since
+    order_id and order_item_id are required fields.
+    """
+    taken, orphans = _replayed_details(stg_orders, stg_items, stg_customers, first_day, target)
+    fact = fct_order_items(taken)
+    if target is not None:
+        return upsert(target, fact, LINE_KEY)
+    return fact.unionByName(fct_order_items(orphans))
+
+
+def _replayed_details(stg_orders, stg_items, stg_customers, first_day, target):
     orders = stg_orders.withColumn("_day", _day())
     first_line_day = stg_items.groupBy("order_id").agg(F.min(_day()).alias("_first_line_day"))
     eligible_day = F.greatest(F.col("_day"), F.col("_first_line_day"))
@@ -110,10 +140,9 @@ def replay_order_fact(
         _day().alias("_lday"),
     )
     joined = lines.join(with_person, "order_id").where(F.col("_lday") <= F.col("_last_run"))
-    taken_fact = fct_orders(enrich(joined))
-
+    taken = enrich(joined)
     if target is not None:
-        return upsert(target, taken_fact, ["order_id"])
+        return taken, None
 
     # Lines present on the first day whose order had no row yet form orphan
     # rows of the first full build; they stay unless a later run takes the order.
@@ -124,7 +153,7 @@ def replay_order_fact(
         .join(early_orders, "order_id", "left_anti")
         .join(last_run.select("order_id"), "order_id", "left_anti")
     )
-    orphan_fact = fct_orders(
+    orphans = (
         enrich(
             order_lines(orphan_lines)
             .withColumn("customer_unique_id", F.lit(None).cast("string"))
@@ -137,4 +166,4 @@ def replay_order_fact(
             .withColumn("loaded_at", F.lit(None).cast("timestamp_ntz"))
         )
     )
-    return taken_fact.unionByName(orphan_fact)
+    return taken, orphans

@@ -34,13 +34,17 @@ def read_csv(
     spec: TableSpec,
     extra: T.StructType | None = None,
     multiline: bool | None = None,
+    base_path: str | None = None,
 ) -> DataFrame:
     """Source columns of ``spec`` as text, bound by position; ``extra`` adds partition columns."""
     schema = spec.text_schema()
     if extra is not None:
         schema = T.StructType(schema.fields + extra.fields)
+    reader = spark.read
+    if base_path is not None:
+        reader = reader.option("basePath", base_path)
     return (
-        spark.read.schema(schema)
+        reader.schema(schema)
         .options(**_COMMON)
         .option("enforceSchema", True)
         .option("mode", "PERMISSIVE")

@@ -48,10 +48,17 @@ def land_drops(raw: DataFrame, spec: TableSpec, landing: str) -> str:
     return path
 
 
-def read_drops(spark: SparkSession, spec: TableSpec, path: str, stamp=None) -> DataFrame:
-    """Text rows of the drops under ``path`` with their stamp and source file."""
+def read_drops(
+    spark: SparkSession, spec: TableSpec, path: str, stamp=None, base_path: str | None = None
+) -> DataFrame:
+    """Text rows of the drops under ``path`` with their stamp and source file.
+
+    ``path`` may be a pattern over stamp folders (``.../loaded_at=2024-01-02*``);
+    ``base_path`` is then the table's landing folder, so the stamp is still
+    read from the folder name.
+    """
     if stamp is None:
-        text = read_csv(spark, path, spec, extra=STAMP_PARTITION)
+        text = read_csv(spark, path, spec, extra=STAMP_PARTITION, base_path=base_path)
         stamped = F.col(LOADED_AT).cast("timestamp_ntz")
     else:
         text = read_csv(spark, path, spec)

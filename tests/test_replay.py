@@ -73,3 +73,26 @@ def test_replay_differs_from_a_full_build(spark):
     assert replay["o1"]["total_items"] == 2
     assert full["o1"]["total_items"] == 6
     assert os.environ["TEST_DATA_DIR"]
+
+
+def test_line_fact_replay_equals_daily_runs(spark, tmp_path):
+    from mercato.operators.incremental import refresh_fct_order_items
+    from mercato.operators.replay import replay_line_fact
+
+    tables = history_tables(spark)
+    days = sorted(
+        {r["d"] for df in tables.values() for r in df.select(F.to_date("loaded_at").alias("d")).collect()}
+    )
+    store = TableStore(spark, str(tmp_path / "lines"))
+    for d in days:
+        upto = {n: df.where(F.to_date("loaded_at") <= F.lit(d)) for n, df in tables.items()}
+        refresh_fct_order_items(store, Models(upto).line_details)
+    expected = store.current()
+    four = {n: tables[n] for n in ("raw_orders", "raw_order_items", "raw_customers", "raw_payments")}
+    got = replay_line_fact(
+        stg_orders(tables["raw_orders"]),
+        stg_order_items(tables["raw_order_items"], keep_loaded_at=True),
+        stg_customers(tables["raw_customers"], keep_loaded_at=True),
+        first_load_day(four),
+    )
+    assert normalise(got.collect()) == normalise(expected.select(*got.columns).collect())
