@@ -716,3 +716,97 @@ reach(src, dst) AS (SELECT src, dst FROM pairs UNION SELECT r.src, p.dst FROM re
 SELECT src AS order_id, min(dst) AS group_id, count(DISTINCT dst) AS group_size
 FROM reach GROUP BY src HAVING count(DISTINCT dst) >= 2
 """
+
+STREAM_DAILY_ORDER_COUNTS_SQL = _q(
+    """
+SELECT CAST(order_purchased_at AS DATE) AS purchase_date, order_status, count(*) AS order_rows
+FROM stg_orders
+WHERE order_purchased_at IS NOT NULL
+  AND loaded_at < CAST(CAST(order_purchased_at AS DATE) + INTERVAL 4 DAY AS TIMESTAMP)
+GROUP BY 1, 2
+"""
+)
+
+STREAM_SELLER_RUNNING_TOTALS_SQL = _q(
+    """
+SELECT seller_id, count(*) AS lines, count(price) AS priced_lines,
+       CAST(coalesce(sum(price), 0) AS DECIMAL(38,2)) AS product_revenue, max(loaded_at) AS last_loaded_at
+FROM stg_order_items_l GROUP BY seller_id
+"""
+)
+
+
+def _monitor(table: str, typed: dict[str, str]) -> str:
+    bad = f"NOT ({_fits(typed)})" if typed else "false"
+    return (
+        f"SELECT '{table}' AS table_name, loaded_at, count(*) AS rows, "
+        f"count(*) FILTER (WHERE {bad}) AS rejected_rows FROM {table} GROUP BY loaded_at"
+    )
+
+
+STREAM_QUALITY_MONITOR_SQL = " UNION ALL ".join(
+    [
+        _monitor("raw_orders", _ORDER_TYPES),
+        _monitor("raw_customers", {}),
+        _monitor("raw_order_items", _ITEM_TYPES),
+        _monitor("raw_payments", _PAYMENT_TYPES),
+        _monitor("raw_reviews", _REVIEW_TYPES),
+        _monitor("raw_products", _PRODUCT_TYPES),
+        _monitor("raw_sellers", {}),
+        _monitor("raw_category_names", {}),
+    ]
+)
+
+
+def _rejects(table: str, columns: list[str], typed: dict[str, str]) -> str:
+    fields = ", ".join(f"CAST({c} AS VARCHAR)" for c in columns)
+    bad = ", ".join(
+        f"CASE WHEN NOT ({c} IS NULL OR {_PARSE[typed[c]](c)} IS NOT NULL) THEN '{c}' END"
+        for c in columns
+        if c in typed
+    )
+    return (
+        f"SELECT '{table}' AS table_name, loaded_at, [{fields}] AS fields, "
+        f"list_filter([{bad}], lambda x: x IS NOT NULL) AS bad_columns FROM {table} WHERE NOT ({_fits(typed)})"
+    )
+
+
+QUARANTINE_LOAD_REJECTS_SQL = " UNION ALL ".join(
+    [
+        _rejects(
+            "raw_orders",
+            [
+                "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
+                "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date",
+            ],
+            _ORDER_TYPES,
+        ),
+        _rejects(
+            "raw_order_items",
+            ["order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value"],
+            _ITEM_TYPES,
+        ),
+        _rejects(
+            "raw_payments",
+            ["order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"],
+            _PAYMENT_TYPES,
+        ),
+        _rejects(
+            "raw_reviews",
+            [
+                "review_id", "order_id", "review_score", "review_comment_title", "review_comment_message",
+                "review_creation_date", "review_answer_timestamp",
+            ],
+            _REVIEW_TYPES,
+        ),
+        _rejects(
+            "raw_products",
+            [
+                "product_id", "product_category_name", "product_name_length", "product_description_length",
+                "product_photos_qty", "product_weight_g", "product_length_cm", "product_height_cm",
+                "product_width_cm",
+            ],
+            _PRODUCT_TYPES,
+        ),
+    ]
+)

@@ -62,6 +62,7 @@ CASES = {
     "publish_model_views": ref.PUBLISH_MODEL_VIEWS_SQL,
     "basket_pairs": ref.BASKET_PAIRS_SQL,
     "review_order_groups": ref.REVIEW_ORDER_GROUPS_SQL,
+    "quarantine_load_rejects": ref.QUARANTINE_LOAD_REJECTS_SQL,
 }
 
 
