@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.functions.metrics import calendar_days, money_sum
+from mercato.operators.ranking import with_previous_row
 from mercato.schemas import ALL_TABLES, LOADED_AT, TableSpec
 from mercato.sources.raw import bad_fields, typed_columns
 
@@ -63,31 +64,31 @@ def current_orders_snapshot(stg_orders: DataFrame) -> DataFrame:
 
 
 def order_status_transitions(stg_orders: DataFrame) -> DataFrame:
-    """Counts of (from_status, to_status) between successive deliveries of each order."""
+    """Counts of (from_status, to_status) between successive deliveries of each order.
+
+    Successive deliveries come from one global sort, not a window per order,
+    so an order delivered very many times is no single task's work.
+    """
     pairs = stg_orders.select("order_id", LOADED_AT, "order_status").distinct()
-    w = Window.partitionBy("order_id").orderBy(
-        F.col(LOADED_AT).asc_nulls_first(), F.col("order_status").asc_nulls_first()
+    moves = with_previous_row(pairs, ["order_id"], [LOADED_AT, "order_status"], [LOADED_AT, "order_status"])
+    return (
+        moves.where(F.col(f"previous_{LOADED_AT}").isNotNull())
+        .groupBy(F.col("previous_order_status").alias("from_status"), F.col("order_status").alias("to_status"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    moves = pairs.select(
-        F.col("order_status").alias("from_status"),
-        F.lead("order_status").over(w).alias("to_status"),
-        F.lead(F.lit(1)).over(w).alias("has_next"),
-    ).where(F.col("has_next").isNotNull())
-    return moves.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("n"))
 
 
 def product_history(staged_products: DataFrame) -> DataFrame:
     """Validity-dated versions of each product from its repeated deliveries.
 
     ``staged_products`` is stg_products with loaded_at kept.  Identical rows
-    count once; valid_to is the next later load stamp of the same product.
+    count once; valid_to is the next later load stamp of the same product
+    (found by one global sort over the distinct stamps, no window per product).
     """
     versions = staged_products.distinct()
     stamps = versions.select("product_id", LOADED_AT).distinct()
-    w = Window.partitionBy("product_id").orderBy(LOADED_AT)
-    next_stamp = stamps.select(
-        "product_id", LOADED_AT, F.lead(LOADED_AT).over(w).alias("valid_to")
-    )
+    following = with_previous_row(stamps, ["product_id"], [LOADED_AT], [LOADED_AT], prefix="next_", descending=True)
+    next_stamp = following.select("product_id", LOADED_AT, F.col(f"next_{LOADED_AT}").alias("valid_to"))
     return versions.join(next_stamp, ["product_id", LOADED_AT]).select(
         "product_id",
         "product_category_name",

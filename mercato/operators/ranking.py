@@ -47,3 +47,36 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
         .withColumn(name, (F.col("_offset") + local + 1).cast("long"))
         .drop("_part", "_offset", "_mid")
     )
+
+
+def with_previous_row(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    carry: Sequence[str],
+    prefix: str = "previous_",
+    descending: bool = False,
+) -> DataFrame:
+    """Each row with ``carry`` columns of the row before it in its group (NULL for the first).
+
+    Rows are numbered by one global sort on (group, order) and joined to the
+    row numbered one less: an equi-join on a unique number, so a group holding
+    a large share of all rows is spread over every task instead of one.  With
+    ``descending`` the order runs backwards, which gives the next row instead.
+    """
+    ordering = [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first() for c in order]
+    keys = [*[F.col(c).asc_nulls_first() for c in group], *ordering]
+    numbered = global_position(df, keys, "_pos")
+    before = numbered.select(
+        (F.col("_pos") + 1).alias("_pos"),
+        *[F.col(c).alias(f"_g_{c}") for c in group],
+        *[F.col(c).alias(f"{prefix}{c}") for c in carry],
+    )
+    joined = numbered.join(before, "_pos", "left")
+    same_group = F.lit(True)
+    for c in group:
+        same_group = same_group & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+    return joined.select(
+        *df.columns,
+        *[F.when(same_group, F.col(f"{prefix}{c}")).alias(f"{prefix}{c}") for c in carry],
+    )

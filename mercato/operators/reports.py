@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from mercato.functions.metrics import calendar_days, month_start, money_sum, ratio
 from mercato.functions.parsing import strip_spaces
-from mercato.operators.ranking import global_position
+from mercato.operators.ranking import global_position, with_previous_row
 
 
 def monthly_revenue(fct_orders: DataFrame) -> DataFrame:
@@ -335,21 +335,20 @@ def ranked_quintiles(people: DataFrame) -> DataFrame:
 
 
 def days_between_orders(fct_orders: DataFrame) -> DataFrame:
-    """For each repeat order of a person: the previous order and calendar days since it."""
+    """For each repeat order of a person: the previous order and calendar days since it.
+
+    The previous order comes from one global sort rather than a window per
+    person, so the person with by far the most orders is not one task's work.
+    """
     orders = _person_orders(fct_orders).select("customer_unique_id", "order_id", "order_purchased_at")
-    w = Window.partitionBy("customer_unique_id").orderBy("order_purchased_at", "order_id")
-    prev = orders.select(
-        "customer_unique_id",
-        "order_id",
-        "order_purchased_at",
-        F.lag("order_id").over(w).alias("previous_order_id"),
-        F.lag("order_purchased_at").over(w).alias("previous_at"),
+    prev = with_previous_row(
+        orders, ["customer_unique_id"], ["order_purchased_at", "order_id"], ["order_id", "order_purchased_at"]
     )
     return prev.where(F.col("previous_order_id").isNotNull()).select(
         "customer_unique_id",
         "order_id",
         "previous_order_id",
-        calendar_days("previous_at", "order_purchased_at").cast("int").alias("gap_days"),
+        calendar_days("previous_order_purchased_at", "order_purchased_at").cast("int").alias("gap_days"),
     )
 
 
@@ -398,3 +397,34 @@ def seller_monthly_activity(fct_order_items: DataFrame) -> DataFrame:
         F.count("seller_id").alias("active_sellers"),
         F.count_if(F.col("month") == F.col("first_month")).alias("new_sellers"),
     )
+
+
+def lane_lateness_by_month(
+    order_details: DataFrame, seller_state: DataFrame, dim_customers: DataFrame
+) -> DataFrame:
+    """Per (purchase month, seller state, customer state): delivered and late lines, late share,
+    and the approximate 90th percentile of days past the estimate among late lines.
+
+    Lines are aggregated per (month, seller, person) first, so the hot seller
+    is combined map-side before the state lookups; the percentile is a
+    mergeable summary, never a gathered group.
+    """
+    delivered = order_details.where(F.col("is_delivered") & F.col("order_purchased_at").isNotNull())
+    over = (F.col("days_to_deliver_actual") - F.col("days_to_deliver_estimated")).cast("int")
+    lanes = (
+        delivered.join(seller_state, "seller_id", "left")
+        .join(_person_state(dim_customers), "customer_unique_id", "left")
+        .select(
+            month_start("order_purchased_at").alias("month"),
+            "seller_state",
+            "customer_state",
+            "is_late",
+            over.alias("days_over"),
+        )
+    )
+    return lanes.groupBy("month", "seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("delivered_lines"),
+        F.count_if("is_late").alias("late_lines"),
+        ratio(F.count_if("is_late"), F.count(F.lit(1))).alias("late_share"),
+        F.percentile_approx(F.when(F.col("is_late"), F.col("days_over")), 0.9, 10_000).alias("p90_days_over"),
+    )

@@ -345,3 +345,9 @@ def customer_segments_clustering(spark: SparkSession, root: str) -> DataFrame:
     from mercato.operators import learning
 
     return learning.customer_segments(_models(spark, root).customer_orders)
+
+
+def lane_lateness_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly lateness per shipping lane, with the approximate 90th percentile of delay."""
+    m = _models(spark, root)
+    return reports.lane_lateness_by_month(m.line_details, m.seller_state, m.dim_customers)

@@ -149,31 +149,31 @@ def daily_order_counts(spark: SparkSession, source: str, work: str, max_files: i
 def dedup_order_items(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
     """Order lines with each (order_id, order_item_id) kept at its first arrival.
 
-    Keys seen so far are a stored table, so they survive restarts; within a
-    micro-batch the earliest stamp of a key wins.  New lines are appended to
-    ``<work>/lines``; the returned frame is that table.
+    Within a micro-batch the earliest stamp of a key wins; keys already kept
+    by earlier batches are dropped by an anti join with the kept lines.  Each
+    batch writes only its own partition of ``<work>/lines`` (partition
+    overwrite), so a replayed batch replaces its own output and compares
+    only with earlier batches; seen keys survive restarts because they are
+    the stored lines themselves, and nothing already written is rewritten.
     """
-    from mercato.plans.store import shared_root
-
-    shared_root(spark)
-    seen = TableStore(spark, f"{work}/seen_keys")
     lines_path = f"{work}/lines"
     key = ["order_id", "order_item_id"]
 
+    def kept_before(batch_id: int) -> DataFrame | None:
+        try:
+            return spark.read.parquet(lines_path).where(F.col("batch_id") < batch_id).select(*key)
+        except Exception:
+            return None
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= _last_batch(seen):
-            return
         staged = stg_order_items(batch, keep_loaded_at=True)
         row = F.struct(*[F.col(c) for c in staged.columns])
         first = staged.groupBy(*key).agg(F.min_by(row, F.col(LOADED_AT)).alias("r")).select("r.*")
-        current = seen.current()
-        new = first if current is None else first.join(current, key, "left_anti")
-        new = new.checkpoint(eager=True)
+        seen = kept_before(batch_id)
+        new = first if seen is None else first.join(seen, key, "left_anti")
         new.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(lines_path)
-        keys = new.select(*key)
-        seen.commit(keys if current is None else current.unionByName(keys), note=f"batch={batch_id}")
 
     stream = raw_stream(spark, source, ORDER_ITEMS, max_files)
     run_available(lambda: _start(stream, handle, f"{work}/_checkpoint", "dedup_order_items"))

@@ -70,3 +70,62 @@ def history_tables(spark) -> dict:
     tables["raw_customers"] = frame(spark, "raw_customers", customers)
     tables["raw_payments"] = frame(spark, "raw_payments", payments)
     return tables
+
+
+def edge_fixture(spark) -> dict:
+    """A tiny marketplace covering the tricky cases: fan-out, late on the day, orphans."""
+    t1 = ts("2018-03-01 00:00:00")
+    customers = [
+        ("c1", "u1", "01001", " sao paulo ", "sp", t1),
+        ("c2", "u1", "20040", "rio de janeiro", "rj", t1),
+        ("c3", "u1", "30110", "belo horizonte", "mg", t1),
+        ("c4", "u2", "40010", "salvador", " ba", t1),
+        ("c5", "u3", "80010", "curitiba", "pr", t1),
+        ("c6", "u4", "90010", "porto alegre", "rs", t1),
+    ]
+    orders = [
+        ("o1", "c1", "delivered", "2018-01-01 23:00:00", None, None, "2018-01-02 01:00:00", "2018-01-10 00:00:00", t1),
+        ("o2", "c2", " Delivered ", "2018-01-05 10:00:00", None, None, "2018-01-10 09:00:00", "2018-01-10 00:00:00", t1),
+        ("o3", "c3", "canceled", "2018-01-20 08:00:00", None, None, "2018-01-22 00:00:00", "2018-01-22 00:00:00", t1),
+        ("o4", "c4", "delivered", "2018-02-01 12:00:00", None, None, None, "2018-02-11 00:00:00", t1),
+        ("o5", "c5", "unavailable", "2018-02-02 12:00:00", None, None, None, "2018-02-12 00:00:00", t1),
+        ("o6", "c6", "delivered", "2018-02-03 12:00:00", None, None, "2018-02-06 12:00:00", None, t1),
+    ]
+    items = [
+        ("o1", "1", "p1", "s1", None, "10.00", "2.00", t1),
+        ("o1", "2", "p1", "s1", None, "10.00", "2.00", t1),
+        ("o1", "3", "p2", "s2", None, "5.005", "1.00", t1),
+        ("o2", "1", "p2", "s1", None, "50.00", "5.00", t1),
+        ("o3", "1", "p3", "s2", None, "12.01", "1.00", t1),
+        ("o4", "1", "p1", "s1", None, "20.00", None, t1),
+        ("o4", "2", "p2", "s1", None, "7.00", "1.00", t1),
+        ("o6", "1", "p3", "s2", None, "30.00", "0.00", t1),
+        ("o9", "1", "p9", "s9", None, "-4.00", "1.00", t1),
+    ]
+    payments = [
+        ("o1", "1", "credit_card", "3", "20.01", t1),
+        ("o1", "2", " Voucher ", "1", "5.00", t1),
+        ("o1", "3", "voucher", "1", "5.00", t1),
+        ("o2", "1", "boleto", "1", "55.00", t1),
+    ]
+    reviews = [
+        ("r1", "o1", "5", "  ", " bom ", None, None, t1),
+        ("r1", "o2", "1", None, "atrasou", None, None, t1),
+    ]
+    products = [
+        ("p1", " livros ", None, None, None, "250", None, None, None, t1),
+        ("p2", "jogos", None, None, None, "900", None, None, None, t1),
+        ("p3", None, None, None, None, None, None, None, None, t1),
+    ]
+    names = [("livros", " books ", t1)]
+    sellers = [("s1", "04001", " sao paulo", " sp ", t1), ("s2", "13010", "campinas", "SP", t1)]
+    return {
+        "raw_customers": frame(spark, "raw_customers", customers),
+        "raw_orders": frame(spark, "raw_orders", orders),
+        "raw_order_items": frame(spark, "raw_order_items", items),
+        "raw_payments": frame(spark, "raw_payments", payments),
+        "raw_reviews": frame(spark, "raw_reviews", reviews),
+        "raw_products": frame(spark, "raw_products", products),
+        "raw_category_names": frame(spark, "raw_category_names", names),
+        "raw_sellers": frame(spark, "raw_sellers", sellers),
+    }
