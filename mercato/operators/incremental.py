@@ -21,6 +21,9 @@ from mercato.schemas import LOADED_AT, WATERMARK_FLOOR
 
 ORDER_KEY = ("order_id",)
 LINE_KEY = ("order_id", "order_item_id")
+# Stored facts are laid out by purchase month, so a refresh rewrites only the
+# months its batch touches.
+FACT_MONTH = "order_purchased_at"
 
 
 def watermark_column(df: DataFrame, column: str = LOADED_AT) -> Column:
@@ -72,7 +75,7 @@ def refresh_fact(
         return {"mode": "full", "version": version, "watermark": None}
     mark = high_water_mark(target)
     batch = build(new_rows(details, mark))
-    version = store.commit(upsert(target, batch, keys))
+    version = store.merge(batch, keys)
     return {"mode": "incremental", "version": version, "watermark": mark}
 
 

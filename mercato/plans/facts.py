@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators.incremental import (
+    FACT_MONTH,
     LINE_KEY,
     ORDER_KEY,
     refresh_fct_order_items,
     refresh_fct_orders,
-    upsert,
     watermark_column,
 )
 from mercato.plans.models import Models
@@ -25,7 +25,7 @@ from mercato.schemas import WATERMARK_FLOOR
 
 
 def _store(spark: SparkSession, target: str | None, name: str) -> TableStore:
-    return TableStore(spark, target or run_folder(spark, name))
+    return TableStore(spark, target or run_folder(spark, name), month_of=FACT_MONTH)
 
 
 def store_fct_orders(
@@ -62,10 +62,8 @@ def fct_order_items_full_build(spark: SparkSession, root: str, target: str | Non
 
 def merge_into(spark: SparkSession, target: str, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge ``delta`` into the stored table at ``target`` by ``keys`` and commit the result."""
-    store = TableStore(spark, target)
-    current = store.current()
-    merged = delta if current is None else upsert(current, delta, keys)
-    store.commit(merged)
+    store = TableStore(spark, target, month_of=FACT_MONTH)
+    store.merge(delta, keys)
     return store.current()
 
 
@@ -83,7 +81,7 @@ def high_water_marks(spark: SparkSession, targets: Mapping[str, str]) -> DataFra
     """One row per stored fact: its greatest loaded_at, or the floor when it holds none."""
     parts = []
     for name, path in targets.items():
-        current = TableStore(spark, path).current()
+        current = TableStore(spark, path, month_of=FACT_MONTH).current()
         if current is None:
             part = spark.range(1).select(
                 F.lit(WATERMARK_FLOOR).cast("timestamp_ntz").alias("high_water_mark")

@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators import quality
-from mercato.operators.incremental import refresh_fct_order_items, refresh_fct_orders
+from mercato.operators.incremental import FACT_MONTH, refresh_fct_order_items, refresh_fct_orders
 from mercato.operators.replay import replay_line_fact, replay_order_fact
 from mercato.operators.staging import stg_customers, stg_order_items, stg_orders
 from mercato.plans.models import VIEW_NAMES, Models
@@ -70,8 +70,8 @@ class DailyJob:
         self.landing = landing.rstrip("/")
         self.root = root.rstrip("/")
         self.tables = tuple(tables)
-        self.orders_fact = TableStore(spark, f"{self.root}/facts/fct_orders")
-        self.lines_fact = TableStore(spark, f"{self.root}/facts/fct_order_items")
+        self.orders_fact = TableStore(spark, f"{self.root}/facts/fct_orders", month_of=FACT_MONTH)
+        self.lines_fact = TableStore(spark, f"{self.root}/facts/fct_order_items", month_of=FACT_MONTH)
 
     # storage
     def raw_path(self, spec: TableSpec) -> str:

@@ -18,9 +18,11 @@ import datetime as _dt
 import json
 import tempfile
 import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LOG_SCHEMA = T.StructType(
@@ -30,9 +32,13 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("schema_json", T.StringType(), False),
         T.StructField("committed_at", T.TimestampNTZType(), False),
         T.StructField("note", T.StringType(), True),
+        T.StructField("parts_json", T.StringType(), True),
     ]
 )
 
+_MONTH = "_month"
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -68,12 +74,20 @@ def _exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame |
 
 
 class TableStore:
-    """A table stored as immutable versions plus an append-only commit log."""
+    """A table stored as immutable versions plus an append-only commit log.
+
+    With ``month_of`` (a timestamp column) every version is laid out by the
+    month of that column and its log entry lists one folder per month.  A
+    keyed ``merge`` then rewrites only the months that hold a replaced key or
+    receive new rows; every other month of the new version is the previous
+    version's folder, referenced rather than copied.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, month_of: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.log_path = f"{self.path}/_commits"
+        self.month_of = month_of
 
     def _log(self) -> DataFrame | None:
         return _exists(self.spark, self.log_path, _LOG_SCHEMA)
@@ -96,21 +110,92 @@ class TableStore:
     def exists(self) -> bool:
         return self.latest_commit() is not None
 
-    def current(self) -> DataFrame | None:
-        """The committed content, or None when the table was never written."""
+    def current(self, months: Iterable[str] | None = None) -> DataFrame | None:
+        """The committed content (optionally only some months), or None when never written."""
         commit = self.latest_commit()
         if commit is None:
             return None
         schema = T.StructType.fromJson(json.loads(commit["schema_json"]))
-        return self.spark.read.schema(schema).parquet(commit["location"])
+        if commit.get("parts_json") is None:
+            return self.spark.read.schema(schema).parquet(commit["location"])
+        parts = json.loads(commit["parts_json"])
+        wanted = set(months) if months is not None else None
+        paths = [loc for month, loc in sorted(parts.items()) if wanted is None or month in wanted]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _write(self, df: DataFrame, location: str) -> dict[str, str] | None:
+        if self.month_of is None:
+            df.write.mode("errorifexists").parquet(location)
+            return None
+        month = F.trunc(F.to_date(F.col(self.month_of)), "month")
+        laid_out = df.withColumn(_MONTH, month)
+        laid_out.repartition(_MONTH).write.mode("errorifexists").partitionBy(_MONTH).parquet(location)
+        # The months written, read back from the folder names (one row per month).
+        try:
+            written = [r[0] for r in self.spark.read.parquet(location).select(_MONTH).distinct().collect()]
+        except AnalysisException:
+            written = []
+        return {_key(m): f"{location}/{_MONTH}={m if m is not None else _NULL_PART}" for m in written}
+
+    def _log_commit(self, version: int, location: str, schema: T.StructType, note, parts) -> None:
+        row = (
+            version,
+            location,
+            schema.json(),
+            _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0),
+            note,
+            json.dumps(parts) if parts is not None else None,
+        )
+        entry = self.spark.createDataFrame([row], _LOG_SCHEMA).coalesce(1)
+        entry.write.mode("append").parquet(self.log_path)
 
     def commit(self, df: DataFrame, note: str | None = None) -> int:
         """Write ``df`` as a new version, then log it; returns the version number."""
         last = self.latest_commit()
         version = (last["version"] if last else 0) + 1
         location = f"{self.path}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(location)
-        row = (version, location, df.schema.json(), _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0), note)
-        entry = self.spark.createDataFrame([row], _LOG_SCHEMA).coalesce(1)
-        entry.write.mode("append").parquet(self.log_path)
+        parts = self._write(df, location)
+        self._log_commit(version, location, df.schema, note, parts)
+        return version
+
+    def merge(self, delta: DataFrame, keys: Sequence[str], note: str | None = None) -> int:
+        """Replace rows whose key equals a delta key, keep the others, add all delta rows.
+
+        Keys compare with ``=`` (a NULL part never matches).  Month-laid-out
+        stores rewrite only the affected months.
+        """
+        from mercato.operators.incremental import upsert
+
+        last = self.latest_commit()
+        current = self.current()
+        if current is None:
+            return self.commit(delta, note)
+        if self.month_of is None or last.get("parts_json") is None:
+            return self.commit(upsert(current, delta, keys), note)
+        month = F.trunc(F.to_date(F.col(self.month_of)), "month")
+        delta_keys = delta.select(*keys).where(_all_not_null(keys))
+        hit = current.select(*keys, month.alias(_MONTH)).join(delta_keys, list(keys), "left_semi")
+        touched = hit.select(_MONTH).unionByName(delta.select(month.alias(_MONTH))).distinct()
+        # One row per touched month: bounded by the calendar.
+        months = {_key(r[0]) for r in touched.collect()}
+        kept = upsert(self.current(months), delta, keys)
+        version = last["version"] + 1
+        location = f"{self.path}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        new_parts = self._write(kept, location)
+        parts = {m: loc for m, loc in json.loads(last["parts_json"]).items() if m not in months}
+        parts.update(new_parts)
+        self._log_commit(version, location, current.schema, note, parts)
         return version
+
+
+def _key(month) -> str:
+    return "null" if month is None else str(month)
+
+
+def _all_not_null(keys: Sequence[str]):
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return cond

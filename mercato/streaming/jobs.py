@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mercato.operators.incremental import FACT_MONTH
 from mercato.operators.replay import replay_order_fact
 from mercato.operators.staging import stg_customers, stg_order_items, stg_orders
 from mercato.plans.store import TableStore
@@ -289,7 +290,7 @@ def order_fact_upserts(spark: SparkSession, source: str, work: str, max_files: i
     applies one incremental run per load day it holds, in day order,
     starting from the stored fact and its watermark.
     """
-    fact = TableStore(spark, f"{work}/fct_orders")
+    fact = TableStore(spark, f"{work}/fct_orders", month_of=FACT_MONTH)
 
     def raw_table(spec: TableSpec) -> DataFrame:
         try:

@@ -57,3 +57,31 @@ def test_store_versions_and_watermark(spark, tmp_path):
     assert high_water_mark(empty) == dt.datetime(1900, 1, 1)
     newer = new_rows(store.current(), dt.datetime(2024, 1, 1, 2))
     assert [r["order_id"] for r in newer.collect()] == ["a"]
+
+
+def test_month_laid_out_merge_equals_a_full_upsert(spark, tmp_path):
+    m = lambda d: dt.datetime(2024, d, 3, 10)
+    schema = "order_id string, order_item_id int, v int, order_purchased_at timestamp_ntz"
+    t = spark.createDataFrame(
+        [("a", 1, 1, m(1)), ("b", 1, 2, m(2)), ("c", 1, 3, None), (None, 1, 4, m(3)), ("e", 1, 5, m(5))], schema
+    )
+    # "b" moves to another month, "c" leaves the NULL month, "d" is new, the NULL key never matches.
+    d = spark.createDataFrame(
+        [("b", 1, 20, m(4)), ("c", 1, 30, m(1)), ("d", 1, 40, None), (None, 1, 50, m(3))], schema
+    )
+    store = TableStore(spark, str(tmp_path / "laid_out"), month_of="order_purchased_at")
+    store.commit(t)
+    store.merge(d, ["order_id"])
+    expected = upsert(t, d, ["order_id"])
+    assert normalise(store.current().collect()) == normalise(expected.collect())
+    # Months without a replaced key or new rows keep the previous version's folder.
+    versions = store.versions()
+    import json
+
+    before, after = json.loads(versions[0]["parts_json"]), json.loads(versions[1]["parts_json"])
+    assert after["2024-05-01"] == before["2024-05-01"]
+    assert "2024-02-01" not in after and "2024-04-01" not in before
+    assert after["2024-01-01"] != before["2024-01-01"]
+    # An empty delta changes nothing.
+    store.merge(d.limit(0), ["order_id"])
+    assert normalise(store.current().collect()) == normalise(expected.collect())
