@@ -88,17 +88,25 @@ class TableStore:
         self.path = path.rstrip("/")
         self.log_path = f"{self.path}/_commits"
         self.month_of = month_of
+        self._latest: dict | None = None
 
     def _log(self) -> DataFrame | None:
         return _exists(self.spark, self.log_path, _LOG_SCHEMA)
 
-    def latest_commit(self) -> dict | None:
-        """The latest logged commit as a dict, or None when nothing was committed."""
+    def latest_commit(self, refresh: bool = False) -> dict | None:
+        """The latest logged commit as a dict, or None when nothing was committed.
+
+        The answer is remembered by this instance (which is the table's
+        writer) until it commits again; ``refresh`` reads the log anew.
+        """
+        if self._latest is not None and not refresh:
+            return self._latest
         log = self._log()
         if log is None:
             return None
         rows = log.orderBy(log.version.desc()).limit(1).collect()
-        return rows[0].asDict() if rows else None
+        self._latest = rows[0].asDict() if rows else None
+        return self._latest
 
     def versions(self) -> list[dict]:
         """All commits, oldest first (the log has one small row per commit)."""
@@ -131,7 +139,9 @@ class TableStore:
             return None
         month = F.trunc(F.to_date(F.col(self.month_of)), "month")
         laid_out = df.withColumn(_MONTH, month)
-        laid_out.repartition(_MONTH).write.mode("errorifexists").partitionBy(_MONTH).parquet(location)
+        # Rebalancing lets adaptive execution split a heavy month over several
+        # tasks and merge light ones, so no month is written by a single task.
+        laid_out.hint("rebalance", _MONTH).write.mode("errorifexists").partitionBy(_MONTH).parquet(location)
         # The months written, read back from the folder names (one row per month).
         try:
             written = [r[0] for r in self.spark.read.parquet(location).select(_MONTH).distinct().collect()]
@@ -150,6 +160,7 @@ class TableStore:
         )
         entry = self.spark.createDataFrame([row], _LOG_SCHEMA).coalesce(1)
         entry.write.mode("append").parquet(self.log_path)
+        self._latest = dict(zip(_LOG_SCHEMA.names, row))
 
     def commit(self, df: DataFrame, note: str | None = None) -> int:
         """Write ``df`` as a new version, then log it; returns the version number."""
