@@ -305,7 +305,15 @@ def customer_rfm_scores(customer_orders: DataFrame, as_of: str = "2024-01-01") -
 
 
 def ranked_quintiles(people: DataFrame) -> DataFrame:
-    """Attach r/f/m scores by global position using distributed rank-by-sort."""
+    """Attach r/f/m scores by global position using distributed rank-by-sort.
+
+    The person table is checkpointed once, so the three sorts read it back
+    instead of recomputing the person metrics three times.
+    """
+    from mercato.plans.store import shared_root
+
+    shared_root(people.sparkSession)
+    people = people.checkpoint(eager=True)
     n = people.count()
     key = "customer_unique_id"
     r = global_position(
