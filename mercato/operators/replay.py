@@ -70,6 +70,23 @@ def replay_order_fact(
     return fact.unionByName(fct_orders(orphans))
 
 
+def replayed_order_batch(
+    stg_orders: DataFrame,
+    stg_items: DataFrame,
+    stg_customers: DataFrame,
+    first_day: _dt.date,
+    target: DataFrame,
+) -> DataFrame:
+    """The order-fact rows that the runs from ``first_day`` on upsert into ``target``.
+
+    Merging them into ``target`` by order_id gives ``replay_order_fact`` with
+    the same target; a month-laid-out store can then rewrite only the months
+    they touch.
+    """
+    taken, _ = _replayed_details(stg_orders, stg_items, stg_customers, first_day, target)
+    return fct_orders(taken)
+
+
 def replay_line_fact(
     stg_orders: DataFrame,
     stg_items: DataFrame,

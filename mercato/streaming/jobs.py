@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.operators.incremental import FACT_MONTH
-from mercato.operators.replay import replay_order_fact
+from mercato.operators.incremental import FACT_MONTH, ORDER_KEY
+from mercato.operators.replay import replay_order_fact, replayed_order_batch
 from mercato.operators.staging import stg_customers, stg_order_items, stg_orders
 from mercato.plans.store import TableStore
 from mercato.schemas import (
@@ -309,21 +309,20 @@ def order_fact_upserts(spark: SparkSession, source: str, work: str, max_files: i
         if first_new_day is None:
             return
         raw = {spec.name: raw_table(spec) for spec in _FACT_TABLES}
+        staged = (
+            stg_orders(raw[ORDERS.name]),
+            stg_order_items(raw[ORDER_ITEMS.name], keep_loaded_at=True),
+            stg_customers(raw[CUSTOMERS.name], keep_loaded_at=True),
+        )
         current = fact.current()
         if current is None:
             from mercato.plans.pipeline import first_day
 
-            start = first_day(raw)
+            fact.commit(replay_order_fact(*staged, first_day(raw)), note=f"batch={batch_id}")
         else:
-            start = first_new_day
-        new = replay_order_fact(
-            stg_orders(raw[ORDERS.name]),
-            stg_order_items(raw[ORDER_ITEMS.name], keep_loaded_at=True),
-            stg_customers(raw[CUSTOMERS.name], keep_loaded_at=True),
-            start,
-            target=current,
-        )
-        fact.commit(new, note=f"batch={batch_id}")
+            # Only the months the batch touches are rewritten.
+            batch_rows = replayed_order_batch(*staged, first_new_day, current)
+            fact.merge(batch_rows, ORDER_KEY, note=f"batch={batch_id}")
 
     streams = [_envelope(raw_stream(spark, source, spec, max_files), spec) for spec in _FACT_TABLES]
     union = streams[0]
