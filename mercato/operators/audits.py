@@ -197,3 +197,28 @@ def payment_mismatch_orders(stg_order_items: DataFrame, payment_totals: DataFram
         "line_value",
         (F.col("paid") - F.col("line_value")).cast(T.DecimalType(22, 2)).alias("difference"),
     )
+
+
+def merge_product_history(history: DataFrame | None, staged_load: DataFrame) -> DataFrame:
+    """The product history after one more load: open versions of reloaded products are closed.
+
+    ``history`` is a stored ``product_history`` (or None); ``staged_load`` is
+    the new load's stg_products rows with loaded_at.  Only products present
+    in the load are recomputed, from their stored versions plus the new rows;
+    every other product's rows are kept as they are.
+    """
+    if history is None:
+        return product_history(staged_load)
+    touched = staged_load.select("product_id").distinct()
+    kept = history.join(touched, "product_id", "left_anti")
+    old_versions = history.join(touched, "product_id", "left_semi").select(
+        "product_id",
+        "product_category_name",
+        "product_weight_g",
+        "product_length_cm",
+        "product_height_cm",
+        "product_width_cm",
+        F.col("valid_from").alias(LOADED_AT),
+    )
+    new_versions = staged_load.select(*old_versions.columns)
+    return kept.unionByName(product_history(old_versions.unionByName(new_versions)))

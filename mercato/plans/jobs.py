@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import audits, quality, reports
 from mercato.plans.models import VIEW_NAMES, Models
-from mercato.schemas import CUSTOMERS, ORDERS, PRODUCTS, SELLERS
+from mercato.schemas import CUSTOMERS, ORDER_STATUSES, ORDERS, PRODUCTS, SELLERS
 from mercato.sources.raw import read_sources
 
 
@@ -122,8 +122,6 @@ def check_unique(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
-    from mercato.schemas import ORDER_STATUSES
-
     return quality.accepted_values(_models(spark, root).raw[ORDERS.name], "order_status", ORDER_STATUSES)
 
 

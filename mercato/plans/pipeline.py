@@ -6,6 +6,7 @@ Storage layout under one root folder:
   (one batch per daily run, one for a backfill);
 * ``rejects/<table>``: lines a typed load rejected, with their file;
 * ``facts/fct_orders`` and ``facts/fct_order_items``: ``TableStore`` facts;
+* ``history/products``: validity-dated product versions, merged on each load;
 * ``reports/row_counts`` and ``reports/checks``: one block of rows per run.
 
 A day's load overwrites exactly that day's ``load_batch`` partition (dynamic
@@ -39,10 +40,11 @@ from pyspark.sql import functions as F
 from mercato.operators import quality
 from mercato.operators.incremental import FACT_MONTH, refresh_fct_order_items, refresh_fct_orders
 from mercato.operators.replay import replay_line_fact, replay_order_fact
-from mercato.operators.staging import stg_customers, stg_order_items, stg_orders
+from mercato.operators.audits import merge_product_history, product_history
+from mercato.operators.staging import stg_customers, stg_order_items, stg_orders, stg_products
 from mercato.plans.models import VIEW_NAMES, Models
 from mercato.plans.store import TableStore
-from mercato.schemas import ALL_TABLES, LOADED_AT, TableSpec
+from mercato.schemas import ALL_TABLES, LOADED_AT, PRODUCTS, TableSpec
 from mercato.sources.ingest import read_drops, split_rejects
 
 log = logging.getLogger(__name__)
@@ -72,6 +74,7 @@ class DailyJob:
         self.tables = tuple(tables)
         self.orders_fact = TableStore(spark, f"{self.root}/facts/fct_orders", month_of=FACT_MONTH)
         self.lines_fact = TableStore(spark, f"{self.root}/facts/fct_order_items", month_of=FACT_MONTH)
+        self.product_history = TableStore(spark, f"{self.root}/history/products")
 
     # storage
     def raw_path(self, spec: TableSpec) -> str:
@@ -137,6 +140,14 @@ class DailyJob:
         refresh_fct_orders(self.orders_fact, models.line_details)
         refresh_fct_order_items(self.lines_fact, models.line_details)
 
+    def merge_product_history(self, day: _dt.date) -> None:
+        """Close the open versions of the products delivered on ``day`` and add the new ones."""
+        if not any(spec.name == PRODUCTS.name for spec in self.tables):
+            return
+        raw = self.raw(PRODUCTS).where(F.col(LOAD_BATCH) == F.lit(day.isoformat()))
+        load = stg_products(raw, keep_loaded_at=True)
+        self.product_history.commit(merge_product_history(self.product_history.current(), load), note=str(day))
+
     def check_tables(self, models: Models) -> dict[str, DataFrame]:
         tables = dict(models.raw)
         for name in VIEW_NAMES:
@@ -168,6 +179,7 @@ class DailyJob:
             return report
         models = self.models()
         self.refresh_facts(models)
+        self.merge_product_history(day)
         models.register_views()
         report.failed_checks = self.run_checks(models, day)
         report.status = "failed" if report.failed_checks else "succeeded"
@@ -187,6 +199,9 @@ class DailyJob:
         customers = stg_customers(raw["raw_customers"], keep_loaded_at=True)
         self.orders_fact.commit(replay_order_fact(orders, items, customers, first), note=f"backfill to {until}")
         self.lines_fact.commit(replay_line_fact(orders, items, customers, first), note=f"backfill to {until}")
+        if PRODUCTS.name in raw:
+            products = stg_products(raw[PRODUCTS.name], keep_loaded_at=True)
+            self.product_history.commit(product_history(products), note=f"backfill to {until}")
         return counts
 
 

@@ -13,7 +13,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,8 +97,6 @@ def load_raw(
 
 
 def _row_count(spark: SparkSession, path: str, spec: TableSpec) -> int:
-    from pyspark.errors import AnalysisException
-
     try:
         return spark.read.schema(spec.typed_schema()).parquet(path).count()
     except AnalysisException:
@@ -110,8 +109,6 @@ def load_log(table: DataFrame, text_rows: DataFrame, spec: TableSpec, before: in
     per_stamp = text_rows.groupBy(LOADED_AT).agg(
         F.count_if(ok).alias("accepted_rows"), F.count_if(~ok).alias("rejected_rows")
     )
-    from pyspark.sql import Window
-
     # One row per load stamp of this load: a window over that small log.
     running = Window.orderBy(LOADED_AT).rowsBetween(Window.unboundedPreceding, 0)
     return per_stamp.select(

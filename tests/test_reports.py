@@ -36,3 +36,36 @@ def test_lane_lateness_counts_and_percentile(spark):
             assert row["p90_days_over"] in overs
         else:
             assert row["p90_days_over"] is None
+
+
+def test_product_history_merged_load_by_load(spark):
+    import datetime as dt
+
+    from mercato.operators.audits import merge_product_history, product_history
+    from mercato.operators.staging import stg_products
+
+    from .builders import frame
+    from .conftest import normalise
+
+    def t(day):
+        return dt.datetime(2024, 1, day, 2)
+
+    # Made-up product deliveries: a corrected weight, an exact repeat, a same-stamp variant.
+    rows = [
+        ("p1", "livros", "10", "100", "1", "250", "1", "1", "1", t(1)),
+        ("p1", "livros", "10", "100", "1", "260", "1", "1", "1", t(3)),
+        ("p1", "livros", "10", "100", "1", "260", "1", "1", "1", t(3)),
+        ("p2", "jogos ", "10", "100", "1", "900", "1", "1", "1", t(1)),
+        ("p2", "JOGOS", "10", "100", "1", "900", "1", "1", "1", t(1)),
+        ("p3", None, None, None, None, None, None, None, None, t(2)),
+        ("p1", "livros", "10", "100", "1", "255", "1", "1", "1", t(4)),
+    ]
+    staged = stg_products(frame(spark, "raw_products", rows), keep_loaded_at=True)
+    history = None
+    for day in (1, 2, 3, 4):
+        load = staged.where(F.to_date("loaded_at") == F.lit(dt.date(2024, 1, day)))
+        history = merge_product_history(history, load).checkpoint(eager=True)
+    expected = product_history(staged)
+    assert normalise(history.collect()) == normalise(expected.select(*history.columns).collect())
+    current = {(r["product_id"], str(r["product_weight_g"])) for r in history.where("is_current").collect()}
+    assert current == {("p1", "255.00"), ("p2", "900.00"), ("p3", "None")}
