@@ -161,12 +161,20 @@ def low_review_classifier(fct_orders: DataFrame, stg_order_reviews: DataFrame) -
 
 
 def customer_segments(customer_orders: DataFrame, k: int = 5, as_of: str = "2024-01-01") -> DataFrame:
-    """K-means segments of persons with orders on recency, frequency, revenue and delivery."""
+    """K-means segments of persons with orders on recency, frequency, revenue and delivery.
+
+    A person whose orders all lack a purchase time has no recency; the model
+    sees recency 0 plus an indicator that recency is unknown, so such persons
+    are segmented too rather than dropped.
+    """
+    recency = calendar_days("last_order_at", F.lit(as_of).cast("date")).cast("double")
     people = customer_orders.where(
         F.col("customer_unique_id").isNotNull() & (F.col("lifetime_order_count") >= 1)
     ).select(
         "customer_unique_id",
-        calendar_days("last_order_at", F.lit(as_of).cast("date")).cast("double").alias("recency_days"),
+        recency.alias("recency_days"),
+        F.col("last_order_at").isNull().cast("double").alias("recency_unknown"),
+        F.coalesce(recency, F.lit(0.0)).alias("_recency"),
         F.col("lifetime_order_count").cast("double").alias("frequency"),
         F.log1p(F.greatest(F.coalesce(F.col("lifetime_revenue"), F.lit(0)).cast("double"), F.lit(0.0))).alias(
             "log_revenue"
@@ -175,13 +183,17 @@ def customer_segments(customer_orders: DataFrame, k: int = 5, as_of: str = "2024
         F.coalesce(F.col("late_delivery_percentage"), F.lit(0)).cast("double").alias("late_percentage"),
         F.col("delivered_order_count").cast("double").alias("delivered_orders"),
     )
-    cols = ["recency_days", "frequency", "log_revenue", "avg_delivery_days", "late_percentage", "delivered_orders"]
+    features = [
+        "_recency", "recency_unknown", "frequency", "log_revenue", "avg_delivery_days",
+        "late_percentage", "delivered_orders",
+    ]
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=cols, outputCol="raw_features", handleInvalid="keep"),
+            VectorAssembler(inputCols=features, outputCol="raw_features", handleInvalid="keep"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
             KMeans(featuresCol="features", predictionCol="segment", k=k, seed=11),
         ]
     )
     model = pipeline.fit(people)
-    return model.transform(people).select("customer_unique_id", "segment", *cols)
+    out = ["recency_days", "frequency", "log_revenue", "avg_delivery_days", "late_percentage", "delivered_orders"]
+    return model.transform(people).select("customer_unique_id", "segment", *out)

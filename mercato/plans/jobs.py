@@ -108,8 +108,13 @@ def quality_tables(m: Models) -> dict[str, DataFrame]:
 
 
 def quality_suite(spark: SparkSession, root: str) -> DataFrame:
-    """All 59 declared checks over raw, staged, dimension and fact tables."""
-    m = _models(spark, root)
+    """All 59 declared checks over raw, staged, dimension and fact tables.
+
+    The enriched lines feed both facts and every person-level model the
+    checks read, so they are materialised once instead of being rebuilt from
+    the raw orders and lines by each check.
+    """
+    m = _models(spark, root).materialise("line_details")
     return quality.run_checks(quality_tables(m), quality.declared_checks())
 
 

@@ -157,6 +157,19 @@ class Models:
             self.raw[PRODUCTS.name], self.stg_category_translation
         )
 
+    def materialise(self, *names: str) -> Models:
+        """Checkpoint the named models to the shared checkpoint folder.
+
+        Later models built on them read the checkpoint instead of rescanning
+        and rejoining the raw tables; use it when many outputs share a model.
+        """
+        from mercato.plans.store import shared_root
+
+        shared_root(next(iter(self.raw.values())).sparkSession)
+        for name in names:
+            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+        return self
+
     def view(self, name: str) -> DataFrame:
         """A model by its published name."""
         if name not in VIEW_NAMES:
