@@ -810,3 +810,31 @@ QUARANTINE_LOAD_REJECTS_SQL = " UNION ALL ".join(
         ),
     ]
 )
+
+
+def _typed_load(table: str, columns: list[str], typed: dict[str, str]) -> str:
+    cols = ", ".join(f"{_PARSE[typed[c]](c)} AS {c}" if c in typed else c for c in columns)
+    where = f" WHERE {_fits(typed)}" if typed else ""
+    return f"SELECT {cols}, loaded_at FROM {table}{where}"
+
+
+_ORDER_COLUMNS = [
+    "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
+    "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date",
+]
+_ITEM_COLUMNS = ["order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value"]
+
+LOAD_RAW_ORDERS_SQL = _typed_load("raw_orders", _ORDER_COLUMNS, _ORDER_TYPES)
+LOAD_RAW_ORDER_ITEMS_SQL = _typed_load("raw_order_items", _ITEM_COLUMNS, _ITEM_TYPES)
+LOAD_NEW_FILES_ONCE_SQL = LOAD_RAW_ORDER_ITEMS_SQL
+LOAD_RAW_CUSTOMERS_SQL = (
+    "SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state, loaded_at "
+    "FROM raw_customers"
+)
+CSV_SCAN_REVIEWS_SQL = (
+    "SELECT review_id, order_id, review_score, review_comment_title, review_comment_message, "
+    "review_creation_date, review_answer_timestamp FROM raw_reviews"
+)
+LAND_PARTITIONED_BATCH_SQL = (
+    "SELECT " + ", ".join(_ORDER_COLUMNS) + ", CAST(loaded_at AS DATE) AS load_date FROM raw_orders"
+)
