@@ -15,9 +15,9 @@ from pyspark.sql import types as T
 from mercato.schemas import INTEGER, MONEY, TIMESTAMP
 
 # Accepted timestamp text: date and time separated by a space or a 'T'.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\z"
 # Accepted number text: optional sign, digits with an optional dot-fraction.
-NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 _WIDE_DECIMAL = "decimal(38,18)"
 

@@ -24,10 +24,11 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct_buyers_by_month(fct_orders: DataFrame) -> DataFrame:
     """Estimated distinct buyers and exact distinct orders per purchase month."""
     timed = fct_orders.where(F.col("order_purchased_at").isNotNull())
-    return timed.groupBy(month_start("order_purchased_at").alias("month")).agg(
-        F.approx_count_distinct("customer_unique_id", DISTINCT_RSD).alias("buyers"),
-        F.count_distinct("order_id").alias("orders"),
-    )
+    timed = timed.select(month_start("order_purchased_at").alias("month"), "customer_unique_id", "order_id")
+    # Apart, since an exact distinct count beside a sketch would make one sketch for each order.
+    buyers = timed.groupBy("month").agg(F.approx_count_distinct("customer_unique_id", DISTINCT_RSD).alias("buyers"))
+    orders = timed.groupBy("month").agg(F.count_distinct("order_id").alias("orders"))
+    return buyers.join(orders, "month")
 
 
 def approx_delivery_quantiles_by_state(fct_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -43,13 +44,14 @@ from mercato.operators.replay import replay_line_fact, replay_order_fact
 from mercato.operators.audits import merge_product_history, product_history
 from mercato.operators.staging import stg_customers, stg_order_items, stg_orders, stg_products
 from mercato.plans.models import VIEW_NAMES, Models
-from mercato.plans.store import TableStore
+from mercato.plans.store import TableStore, read_if_written
 from mercato.schemas import ALL_TABLES, LOADED_AT, PRODUCTS, TableSpec
 from mercato.sources.ingest import read_drops, split_rejects
 
 log = logging.getLogger(__name__)
 
 LOAD_BATCH = "load_batch"
+_BACKFILL = "backfill to "
 
 
 class ChecksFailed(RuntimeError):
@@ -81,10 +83,8 @@ class DailyJob:
         return f"{self.root}/raw/{spec.name}"
 
     def raw(self, spec: TableSpec) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.raw_path(spec))
-        except AnalysisException:
-            return self.spark.createDataFrame([], spec.typed_schema())
+        table = read_if_written(self.spark, self.raw_path(spec))
+        return self.spark.createDataFrame([], spec.typed_schema()) if table is None else table
 
     def raw_tables(self) -> dict[str, DataFrame]:
         return {spec.name: self.raw(spec) for spec in self.tables}
@@ -104,13 +104,16 @@ class DailyJob:
     def load(self, on: _dt.date | None = None, until: _dt.date | None = None) -> dict[str, int]:
         """Load the drops of one day (``on``) or of every day up to ``until`` as one batch.
 
-        The tables load as independent Spark jobs submitted side by side, so
+        A day that the backfill covers keeps the rows it has.  The tables load as independent Spark jobs submitted side by side, so
         small tables do not wait for the large ones.
         """
         batch = on.isoformat() if on is not None else f"through-{until.isoformat()}"
+        loaded = on is not None and on <= self.backfilled_until()
+        if loaded:
+            log.info("the drops of %s were loaded by the backfill", on)
 
         def load_table(spec: TableSpec) -> tuple[str, int]:
-            text = self._drops(spec, until, on)
+            text = None if loaded else self._drops(spec, until, on)
             if text is not None:
                 accepted, rejected = split_rejects(text, spec)
                 self._overwrite_batch(accepted, self.raw_path(spec), batch)
@@ -122,6 +125,12 @@ class DailyJob:
         with ThreadPoolExecutor(max_workers=len(self.tables)) as pool:
             return dict(pool.map(load_table, self.tables))
 
+    def backfilled_until(self) -> _dt.date:
+        """The last day that ``backfill`` has loaded, or the earliest date if it never ran."""
+        notes = [v["note"] or "" for v in self.orders_fact.versions()]
+        days = [_dt.date.fromisoformat(n.removeprefix(_BACKFILL)) for n in notes if n.startswith(_BACKFILL)]
+        return max(days, default=_dt.date.min)
+
     @staticmethod
     def _overwrite_batch(df: DataFrame, path: str, batch: str) -> None:
         (
@@ -136,15 +145,18 @@ class DailyJob:
     def models(self) -> Models:
         return Models(self.raw_tables())
 
-    def refresh_facts(self, models: Models) -> None:
-        refresh_fct_orders(self.orders_fact, models.line_details)
-        refresh_fct_order_items(self.lines_fact, models.line_details)
+    def refresh_facts(self, models: Models, full_refresh: bool = False) -> None:
+        refresh_fct_orders(self.orders_fact, models.line_details, full_refresh)
+        refresh_fct_order_items(self.lines_fact, models.line_details, full_refresh)
 
     def merge_product_history(self, day: _dt.date) -> None:
         """Close the open versions of the products delivered on ``day`` and add the new ones."""
         if not any(spec.name == PRODUCTS.name for spec in self.tables):
             return
-        raw = self.raw(PRODUCTS).where(F.col(LOAD_BATCH) == F.lit(day.isoformat()))
+        raw = self.raw(PRODUCTS)
+        if LOAD_BATCH not in raw.columns:
+            return  # no products were ever delivered
+        raw = raw.where(F.col(LOAD_BATCH) == F.lit(day.isoformat()))
         load = stg_products(raw, keep_loaded_at=True)
         self.product_history.commit(merge_product_history(self.product_history.current(), load), note=str(day))
 
@@ -157,20 +169,26 @@ class DailyJob:
         return tables
 
     def run_checks(self, models: Models, run_date: _dt.date) -> int:
-        report = quality.run_checks(self.check_tables(models), quality.declared_checks()).withColumn(
-            "run_date", F.lit(run_date)
-        )
+        # A day may run again after a repair; only this run's own rows decide.
+        run_id = uuid.uuid4().hex
+        report = quality.run_checks(self.check_tables(models), quality.declared_checks())
+        report = report.withColumn("run_id", F.lit(run_id)).withColumn("run_date", F.lit(run_date))
         report.write.mode("append").partitionBy("run_date").parquet(f"{self.root}/reports/checks")
         written = self.spark.read.parquet(f"{self.root}/reports/checks").where(F.col("run_date") == F.lit(run_date))
-        return written.where(~F.col("passed")).select("seq").distinct().count()
+        return written.where((F.col("run_id") == run_id) & ~F.col("passed")).select("seq").distinct().count()
 
     def _log_counts(self, counts: dict[str, int], run_date: _dt.date) -> None:
         rows = [(name, n, run_date) for name, n in counts.items()]
         df = self.spark.createDataFrame(rows, "table_name string, row_count long, run_date date")
         df.coalesce(1).write.mode("append").parquet(f"{self.root}/reports/row_counts")
 
-    def run(self, day: _dt.date, stop_after_load: bool = False, strict: bool = True) -> RunReport:
-        """One daily run: load the day's drops, refresh facts, expose views, run the checks."""
+    def run(
+        self, day: _dt.date, stop_after_load: bool = False, strict: bool = True, full_refresh: bool = False
+    ) -> RunReport:
+        """One daily run: load the day's drops, refresh facts, expose views, run the checks.
+
+        ``full_refresh`` builds both facts anew from all raw rows.
+        """
         report = RunReport(day)
         report.row_counts = self.load(on=day)
         self._log_counts(report.row_counts, day)
@@ -178,7 +196,7 @@ class DailyJob:
             report.status = "stopped"
             return report
         models = self.models()
-        self.refresh_facts(models)
+        self.refresh_facts(models, full_refresh)
         self.merge_product_history(day)
         models.register_views()
         report.failed_checks = self.run_checks(models, day)
@@ -197,11 +215,11 @@ class DailyJob:
         orders = stg_orders(raw["raw_orders"])
         items = stg_order_items(raw["raw_order_items"], keep_loaded_at=True)
         customers = stg_customers(raw["raw_customers"], keep_loaded_at=True)
-        self.orders_fact.commit(replay_order_fact(orders, items, customers, first), note=f"backfill to {until}")
-        self.lines_fact.commit(replay_line_fact(orders, items, customers, first), note=f"backfill to {until}")
+        self.orders_fact.commit(replay_order_fact(orders, items, customers, first), note=f"{_BACKFILL}{until}")
+        self.lines_fact.commit(replay_line_fact(orders, items, customers, first), note=f"{_BACKFILL}{until}")
         if PRODUCTS.name in raw:
             products = stg_products(raw[PRODUCTS.name], keep_loaded_at=True)
-            self.product_history.commit(product_history(products), note=f"backfill to {until}")
+            self.product_history.commit(product_history(products), note=f"{_BACKFILL}{until}")
         return counts
 
 

@@ -66,11 +66,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet.
+
+    Any other error is raised: a table that cannot be read for the moment must
+    not pass for an empty one.
+    """
     try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+        return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 class TableStore:
@@ -91,7 +98,7 @@ class TableStore:
         self._latest: dict | None = None
 
     def _log(self) -> DataFrame | None:
-        return _exists(self.spark, self.log_path, _LOG_SCHEMA)
+        return read_if_written(self.spark, self.log_path, _LOG_SCHEMA)
 
     def latest_commit(self, refresh: bool = False) -> dict | None:
         """The latest logged commit as a dict, or None when nothing was committed.
@@ -183,6 +190,10 @@ class TableStore:
         current = self.current()
         if current is None:
             return self.commit(delta, note)
+        # The delta is read several times below but computed once.
+        computed = run_folder(self.spark, "delta")
+        delta.write.parquet(computed)
+        delta = self.spark.read.schema(delta.schema).parquet(computed)
         if self.month_of is None or last.get("parts_json") is None:
             return self.commit(upsert(current, delta, keys), note)
         month = F.trunc(F.to_date(F.col(self.month_of)), "month")

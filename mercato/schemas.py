@@ -29,8 +29,6 @@ ORDER_STATUSES = (
     "unavailable",
 )
 
-# The five payment types the marketplace documents (not enforced by any check).
-PAYMENT_TYPES = ("credit_card", "boleto", "voucher", "debit_card", "not_defined")
 
 # Review scores a staged review may carry.
 REVIEW_SCORES = (1, 2, 3, 4, 5)
@@ -53,7 +51,7 @@ class TableSpec:
     columns: tuple[str, ...]
     typed: dict[str, str] = field(default_factory=dict)
     record_key: str | None = None
-    multiline: bool = False
+    multiline: bool = True
 
     def kind(self, column: str) -> str | None:
         return self.typed.get(column)
@@ -161,7 +159,6 @@ REVIEWS = TableSpec(
         "review_creation_date": TIMESTAMP,
         "review_answer_timestamp": TIMESTAMP,
     },
-    multiline=True,
 )
 
 PRODUCTS = TableSpec(

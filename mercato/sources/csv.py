@@ -3,8 +3,9 @@
 Reading binds fields by position to an all-text schema (header names are
 ignored), keeps outer spaces, and tells NULL (an empty unquoted field) from
 empty text (``""``).  Quoted fields may hold commas, doubled quotes, CR and
-LF; ``multiline`` must be on for tables whose text holds line breaks, which
-makes each file one split, so such tables are landed as many files.
+LF.  A file with such line breaks cannot be split, so each file is read by one
+task and large drops are landed as many files; ``multiline`` off splits files
+of which it is known that no field holds a line break.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from pyspark.sql import types as T
 
 from mercato.schemas import TableSpec
 
-# An unquoted empty field is NULL; this marker is only needed so that a
-# quoted empty field reads back as empty text instead of NULL.
-NULL_MARKER = "\\N"
+# An unquoted empty field is NULL.  The reader needs some other text for NULL,
+# or a quoted empty field would be NULL too; this character is never assigned.
+NULL_MARKER = "\uffff"
 
 _COMMON = {
     "header": True,

@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.schemas import LOADED_AT, TableSpec
+from mercato.plans.store import read_if_written
 from mercato.sources.csv import read_csv, write_csv
 from mercato.sources.raw import typed_columns
 
@@ -81,8 +81,8 @@ def load_raw(
 ) -> LoadResult:
     """Append the drops under ``source`` to the typed raw table ``<store>/<table>``.
 
-    Rejected lines go to ``<store>/_rejects/<table>``.  The returned counts
-    give, per load stamp, the rows accepted and rejected and the whole raw
+    Rejected lines go to ``<store>/_rejects/<table>``.  The returned counts,
+    also kept in ``<store>/_load_log``, give, per load stamp, the rows accepted and rejected and the whole raw
     table's row count after that load.
     """
     text_rows = read_drops(spark, spec, source, stamp)
@@ -90,20 +90,21 @@ def load_raw(
     table_path = f"{store.rstrip('/')}/{spec.name}"
     rejects_path = f"{store.rstrip('/')}/_rejects/{spec.name}"
     before = _row_count(spark, table_path, spec)
-    accepted.write.mode("append").parquet(table_path)
+    # The table itself comes last: a load that fails before has added nothing to it.
     rejected.write.mode("append").parquet(rejects_path)
-    counts = load_log(spark.read.parquet(table_path), text_rows, spec, before)
+    accepted.write.mode("append").parquet(table_path)
+    log = load_log(text_rows, spec, before)
+    counts = spark.createDataFrame(log.collect(), log.schema)  # one row for each load stamp
+    counts.coalesce(1).write.mode("append").parquet(f"{store.rstrip('/')}/_load_log")
     return LoadResult(spec.name, spark.read.parquet(table_path), spark.read.parquet(rejects_path), counts)
 
 
 def _row_count(spark: SparkSession, path: str, spec: TableSpec) -> int:
-    try:
-        return spark.read.schema(spec.typed_schema()).parquet(path).count()
-    except AnalysisException:
-        return 0
+    table = read_if_written(spark, path, spec.typed_schema())
+    return table.count() if table is not None else 0
 
 
-def load_log(table: DataFrame, text_rows: DataFrame, spec: TableSpec, before: int) -> DataFrame:
+def load_log(text_rows: DataFrame, spec: TableSpec, before: int) -> DataFrame:
     """Per stamp of this load: accepted, rejected and the whole table's count after it."""
     _, ok = typed_columns(text_rows, spec)
     per_stamp = text_rows.groupBy(LOADED_AT).agg(

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from mercato.operators.incremental import FACT_MONTH, ORDER_KEY
 from mercato.operators.replay import replay_order_fact, replayed_order_batch
 from mercato.operators.staging import stg_customers, stg_order_items, stg_orders
-from mercato.plans.store import TableStore
+from mercato.plans.store import TableStore, read_if_written
 from mercato.schemas import (
     ALL_TABLES,
     CUSTOMERS,
@@ -40,11 +40,15 @@ from mercato.sources.raw import typed_columns
 
 ARRIVAL_FOLDER = "arrival"
 
+# Files are read however old they are; by default a stream silently skips
+# those more than a week older than the newest.
+MAX_FILE_AGE = "36500d"
+
 
 def raw_stream(spark: SparkSession, source: str, spec: TableSpec, max_files: int | None = None) -> DataFrame:
     """A stream of one raw table's text rows (with loaded_at) from ``<source>/<table>``."""
     schema = spec.text_schema(with_stamp=True).add(ARRIVAL_FOLDER, T.StringType())
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(f"{source.rstrip('/')}/{spec.name}").drop(ARRIVAL_FOLDER)
@@ -161,10 +165,8 @@ def dedup_order_items(spark: SparkSession, source: str, work: str, max_files: in
     key = ["order_id", "order_item_id"]
 
     def kept_before(batch_id: int) -> DataFrame | None:
-        try:
-            return spark.read.parquet(lines_path).where(F.col("batch_id") < batch_id).select(*key)
-        except Exception:
-            return None
+        lines = read_if_written(spark, lines_path)
+        return None if lines is None else lines.where(F.col("batch_id") < batch_id).select(*key)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         staged = stg_order_items(batch, keep_loaded_at=True)
@@ -293,10 +295,8 @@ def order_fact_upserts(spark: SparkSession, source: str, work: str, max_files: i
     fact = TableStore(spark, f"{work}/fct_orders", month_of=FACT_MONTH)
 
     def raw_table(spec: TableSpec) -> DataFrame:
-        try:
-            return spark.read.parquet(f"{work}/raw/{spec.name}").drop("batch_id")
-        except Exception:
-            return spark.createDataFrame([], spec.text_schema(with_stamp=True))
+        table = read_if_written(spark, f"{work}/raw/{spec.name}")
+        return spark.createDataFrame([], spec.text_schema(with_stamp=True)) if table is None else table.drop("batch_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= _last_batch(fact):
@@ -356,6 +356,7 @@ def ingest_new_files(
         .option("nullValue", NULL_MARKER)
         .option("multiLine", spec.multiline)
         .option("enforceSchema", True)
+        .option("maxFileAge", MAX_FILE_AGE)
     )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
