@@ -27,12 +27,6 @@ PREFIXES = (4, 6)
 BLOCK = 64
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All terms of all texts, and each one's text."""
-    w = tx.words(texts, tx.LETTERS, tx.FOLDED, PREFIXES)
-    return w.code.ravel(), np.repeat(w.texts(), len(PREFIXES) + 1)
-
-
 class ExampleIndex:
     """Labelled examples, searchable by exact TF-IDF cosine."""
 
@@ -119,16 +113,9 @@ class ExampleIndex:
             b -= np.clip(np.linalg.solve(hessian, x.T @ (p - target) + 1e-3 * (b - [1, 0])), -1, 1)
         self.slope, self.offset = float(max(b[0], 0.0)), float(b[1])
 
-    def counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The vocabulary's terms in each text: text, term and count, in order of texts."""
-        code, text = _terms(texts)
-        if not len(self.vocabulary):
-            return (np.empty(0, np.int64),) * 3
-        return counted(self.vocabulary, code, text)
-
     def score(self, texts: pa.Array) -> list:
         """Probabilities, and the ids and cosines of the examples that speak for them."""
-        text, term, count = self.counts(texts)
+        text, term, count = count_terms(self.vocabulary, texts)
         bounds = np.searchsorted(text, np.arange(len(texts) + 1))
         votes, ids, cosines = np.full(len(texts), self.rest), [[]] * len(texts), [[]] * len(texts)
         for i in np.flatnonzero(np.diff(bounds)):
@@ -143,8 +130,12 @@ def _logit(p: np.ndarray) -> np.ndarray:
     return np.log(p / (1 - p))
 
 
-def counted(vocabulary: np.ndarray, code: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """How often each text has each term of the sorted vocabulary."""
+def count_terms(vocabulary: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The terms of a sorted vocabulary in each text: text, term and count, in order of texts."""
+    if not len(vocabulary):
+        return (np.empty(0, np.int64),) * 3
+    w = tx.words(texts, tx.LETTERS, tx.FOLDED, PREFIXES)
+    code, text = w.code.ravel(), np.repeat(w.texts(), len(PREFIXES) + 1)
     # A table of 2**16 marks rules out nearly all terms without a search.
     marked = np.zeros(1 << 16, bool)
     marked[vocabulary & np.uint64(0xFFFF)] = True
@@ -223,7 +214,7 @@ def fit(
     vocabulary = np.sort(np.array([r.term for r in terms], np.int64).view(np.uint64))
 
     def count(texts: pa.Array) -> list:
-        found = ExampleIndex.counts(_Vocabulary(vocabulary), texts)
+        found = count_terms(vocabulary, texts)
         bounds = np.searchsorted(found[0], np.arange(len(texts) + 1)).astype(np.int32)
         return [pa.ListArray.from_arrays(bounds, pa.array(x.astype(np.int64))) for x in found[1:]]
 
@@ -236,11 +227,6 @@ def fit(
     )
 
 
-class _Vocabulary:
-    def __init__(self, vocabulary: np.ndarray):
-        self.vocabulary = vocabulary
-
-
 def score(documents: DataFrame, index: ExampleIndex, text: str = "text", keep_text: bool = False) -> DataFrame:
     """All documents with toxicity (0 to 1), and the nearest examples' ids and cosines as evidence.
 
