@@ -191,7 +191,8 @@ def fit(
 
     A term joins the vocabulary if the log of how much likelier it is in
     toxic examples is ``min_evidence`` times its standard error or more; of
-    more than ``max_terms``, the best stay.  A document with several labels is
+    more than ``max_terms``, the best stay.  As few toxic examples cannot give
+    much evidence, half the root of their number is enough.  A document with several labels is
     toxic if one says so; null ids and labels are left out.  Without
     labelled documents every text gets the same score.
     """
@@ -207,9 +208,10 @@ def fit(
     sizes = {r.toxic: r["count"] for r in examples.groupBy("toxic").count().collect()}
     likelier = F.log((F.col("toxic") + 0.5) / (sizes.get(1, 0) + 1)) - F.log((F.col("other") + 0.5) / (sizes.get(0, 0) + 1))
     error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("other") + 0.5))
+    enough = min(min_evidence, sizes.get(1, 0) ** 0.5 / 2)
     terms = (
         _document_frequencies(examples).select("term", (likelier / error).alias("evidence"))
-        .where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "term").limit(max_terms).collect()
+        .where(F.col("evidence") >= enough).orderBy(F.desc("evidence"), "term").limit(max_terms).collect()
     )
     vocabulary = np.sort(np.array([r.term for r in terms], np.int64).view(np.uint64))
 
