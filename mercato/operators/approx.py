@@ -47,6 +47,16 @@ def approx_delivery_quantiles_by_state(fct_orders: DataFrame, dim_customers: Dat
     )
 
 
+def repeat_purchase_interval_quantiles(days_between_orders: DataFrame, fct_orders: DataFrame) -> DataFrame:
+    """Approximate median and 90th percentile of days between a person's orders, per month of the first order."""
+    first = fct_orders.groupBy("customer_unique_id").agg(month_start(F.min("order_purchased_at")).alias("cohort_month"))
+    gaps = days_between_orders.select("customer_unique_id", "gap_days").join(first, "customer_unique_id")
+    q = F.percentile_approx("gap_days", [0.5, 0.9], QUANTILE_ACCURACY)
+    return gaps.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("gaps"), q.alias("_q")).select(
+        "cohort_month", "gaps", F.col("_q")[0].cast("int").alias("p50_days"), F.col("_q")[1].cast("int").alias("p90_days")
+    )
+
+
 def approx_top_sellers(raw_order_items: DataFrame, share: float = 0.01) -> DataFrame:
     """Sellers holding at least ``share`` of all order lines, with their line counts.
 

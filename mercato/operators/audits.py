@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,8 +78,26 @@ def order_status_transitions(stg_orders: DataFrame) -> DataFrame:
     )
 
 
+HISTORY_COLUMNS = (
+    "product_id",
+    "product_category_name",
+    "product_weight_g",
+    "product_length_cm",
+    "product_height_cm",
+    "product_width_cm",
+    "valid_from",
+    "valid_to",
+    "is_current",
+)
+
+
 def product_history(staged_products: DataFrame) -> DataFrame:
-    """Validity-dated versions of each product from its repeated deliveries.
+    """The published columns of ``product_versions``."""
+    return product_versions(staged_products).select(*HISTORY_COLUMNS)
+
+
+def product_versions(staged_products: DataFrame) -> DataFrame:
+    """Validity-dated versions of each product from its repeated deliveries, with all staged columns.
 
     ``staged_products`` is stg_products with loaded_at kept.  Identical rows
     count once; valid_to is the next later load stamp of the same product
@@ -90,12 +108,7 @@ def product_history(staged_products: DataFrame) -> DataFrame:
     following = with_previous_row(stamps, ["product_id"], [LOADED_AT], [LOADED_AT], prefix="next_", descending=True)
     next_stamp = following.select("product_id", LOADED_AT, F.col(f"next_{LOADED_AT}").alias("valid_to"))
     return versions.join(next_stamp, ["product_id", LOADED_AT]).select(
-        "product_id",
-        "product_category_name",
-        "product_weight_g",
-        "product_length_cm",
-        "product_height_cm",
-        "product_width_cm",
+        *[c for c in versions.columns if c != LOADED_AT],
         F.col(LOADED_AT).alias("valid_from"),
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
@@ -202,23 +215,37 @@ def payment_mismatch_orders(stg_order_items: DataFrame, payment_totals: DataFram
 def merge_product_history(history: DataFrame | None, staged_load: DataFrame) -> DataFrame:
     """The product history after one more load: open versions of reloaded products are closed.
 
-    ``history`` is a stored ``product_history`` (or None); ``staged_load`` is
+    ``history`` is a stored ``product_versions`` (or None); ``staged_load`` is
     the new load's stg_products rows with loaded_at.  Only products present
     in the load are recomputed, from their stored versions plus the new rows;
     every other product's rows are kept as they are.
     """
     if history is None:
-        return product_history(staged_load)
+        return product_versions(staged_load)
     touched = staged_load.select("product_id").distinct()
     kept = history.join(touched, "product_id", "left_anti")
-    old_versions = history.join(touched, "product_id", "left_semi").select(
-        "product_id",
-        "product_category_name",
-        "product_weight_g",
-        "product_length_cm",
-        "product_height_cm",
-        "product_width_cm",
-        F.col("valid_from").alias(LOADED_AT),
-    )
-    new_versions = staged_load.select(*old_versions.columns)
-    return kept.unionByName(product_history(old_versions.unionByName(new_versions)))
+    old_versions = history.join(touched, "product_id", "left_semi").withColumnRenamed("valid_from", LOADED_AT)
+    old_versions = old_versions.drop("valid_to", "is_current")
+    return kept.unionByName(product_versions(old_versions.unionByName(staged_load)))
+
+
+def load_gaps(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The longest runs of days on which a table got no load, though loads are expected daily.
+
+    Days are expected from the first to the last load of any table.  Only one
+    row per table and day is looked at once the stamps are grouped.
+    """
+    loaded = None
+    for name, df in raw_tables.items():
+        days = df.select(F.lit(name).alias("table_name"), F.to_date(LOADED_AT).alias("day")).distinct()
+        loaded = days if loaded is None else loaded.unionByName(days)
+    span = loaded.agg(F.min("day").alias("first"), F.max("day").alias("last")).where(F.col("first").isNotNull())
+    names = F.array(*(F.lit(name) for name in raw_tables))
+    expected = span.select("last", F.explode(names).alias("table_name"), F.sequence("first", "last").alias("days"))
+    expected = expected.select("last", "table_name", F.explode("days").alias("day"))
+    missing = expected.join(loaded, ["table_name", "day"], "left_anti")
+    # Within a run, the day minus its number stays the same.
+    number = F.row_number().over(Window.partitionBy("table_name").orderBy("day"))
+    runs = missing.withColumn("run", F.date_sub("day", number)).groupBy("table_name", "run", "last")
+    found = runs.agg(F.min("day").alias("gap_start"), F.max("day").alias("gap_end"), F.count(F.lit(1)).cast("int").alias("missing_days"))
+    return found.select("table_name", "gap_start", "gap_end", "missing_days", (F.col("gap_end") == F.col("last")).alias("is_open"))

@@ -36,9 +36,9 @@ def _time_features(ts: str = "order_purchased_at") -> list:
 
 
 def _classifier(categorical: list[str], numeric: list[str], label: str, seed: int = 7) -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical
-    ]
+    indexer = StringIndexer(
+        inputCols=categorical, outputCols=[f"{c}_ix" for c in categorical], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in categorical],
         outputCols=[f"{c}_oh" for c in categorical],
@@ -48,7 +48,7 @@ def _classifier(categorical: list[str], numeric: list[str], label: str, seed: in
         inputCols=numeric + [f"{c}_oh" for c in categorical], outputCol="features", handleInvalid="keep"
     )
     model = GBTClassifier(labelCol=label, featuresCol="features", maxIter=25, maxDepth=4, seed=seed)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def _probability(scored: DataFrame) -> F.Column:

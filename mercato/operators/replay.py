@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from mercato.operators.incremental import LINE_KEY, ORDER_KEY, ntz_literal, upsert
 from mercato.operators.joins import broadcast_if_small
 from mercato.operators.orders import enrich, fct_order_items, fct_orders, order_lines
+from mercato.plans.store import computed_once
 
 # The day table has one row per load day; a century of daily loads is far
 # below this bound, which is checked before the table is broadcast.
@@ -133,7 +134,8 @@ def _replayed_details(stg_orders, stg_items, stg_customers, first_day, target):
         marks = marks.withColumn(
             "_prev_mark", F.greatest(F.col("_prev_mark"), ntz_literal(base))
         )
-    marks = broadcast_if_small(marks, MAX_LOAD_DAYS)
+    # Stored first, so that neither the size check nor the join computes it again.
+    marks = broadcast_if_small(computed_once(marks, "load-days"), MAX_LOAD_DAYS)
     taken = candidates.join(marks, "_eligible").where(
         F.col("_prev_mark").isNull() | (F.col("loaded_at") > F.col("_prev_mark"))
     )

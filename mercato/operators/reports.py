@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from mercato.functions.metrics import calendar_days, month_start, money_sum, ratio
 from mercato.functions.parsing import strip_spaces
+from mercato.operators.joins import join_dimension
 from mercato.operators.ranking import global_position, with_previous_row
 
 
@@ -411,28 +412,30 @@ def lane_lateness_by_month(
     order_details: DataFrame, seller_state: DataFrame, dim_customers: DataFrame
 ) -> DataFrame:
     """Per (purchase month, seller state, customer state): delivered and late lines, late share,
-    and the approximate 90th percentile of days past the estimate among late lines.
+    and the 90th percentile of days past the estimate among late lines.
 
-    Lines are aggregated per (month, seller, person) first, so the hot seller
-    is combined map-side before the state lookups; the percentile is a
-    mergeable summary, never a gathered group.
+    Lines are counted per (month, seller, person, days over) before the state
+    lookups, so the hot seller is combined map-side; the percentile weighs
+    each number of days by its lines.
     """
     delivered = order_details.where(F.col("is_delivered") & F.col("order_purchased_at").isNotNull())
     over = (F.col("days_to_deliver_actual") - F.col("days_to_deliver_estimated")).cast("int")
-    lanes = (
-        delivered.join(seller_state, "seller_id", "left")
-        .join(_person_state(dim_customers), "customer_unique_id", "left")
-        .select(
-            month_start("order_purchased_at").alias("month"),
-            "seller_state",
-            "customer_state",
-            "is_late",
-            over.alias("days_over"),
-        )
-    )
-    return lanes.groupBy("month", "seller_state", "customer_state").agg(
-        F.count(F.lit(1)).alias("delivered_lines"),
-        F.count_if("is_late").alias("late_lines"),
-        ratio(F.count_if("is_late"), F.count(F.lit(1))).alias("late_share"),
-        F.percentile_approx(F.when(F.col("is_late"), F.col("days_over")), 0.9, 10_000).alias("p90_days_over"),
+    counts = delivered.groupBy(
+        month_start("order_purchased_at").alias("month"), "seller_id", "customer_unique_id", "is_late", over.alias("days_over")
+    ).agg(F.count(F.lit(1)).alias("lines"))
+    by_state = join_dimension(counts, seller_state, "seller_id").groupBy(
+        "month", "seller_state", "customer_unique_id", "is_late", "days_over"
+    ).agg(F.sum("lines").alias("lines"))
+    lanes = by_state.join(_person_state(dim_customers), "customer_unique_id", "left").groupBy(
+        "month", "seller_state", "customer_state", "is_late", "days_over"
+    ).agg(F.sum("lines").alias("lines"))
+    # At most one row per number of days in a lane: the first one that nine tenths of the late lines do not exceed.
+    late = F.coalesce(F.sum(F.when(F.col("is_late"), F.col("lines"))), F.lit(0))
+    lane = Window.partitionBy("month", "seller_state", "customer_state", "is_late")
+    reached = F.sum("lines").over(lane.orderBy("days_over")) >= 0.9 * F.sum("lines").over(lane)
+    return lanes.withColumn("reached", reached).groupBy("month", "seller_state", "customer_state").agg(
+        F.sum("lines").alias("delivered_lines"),
+        late.alias("late_lines"),
+        ratio(late, F.sum("lines")).alias("late_share"),
+        F.min(F.when(F.col("is_late") & F.col("reached"), F.col("days_over"))).alias("p90_days_over"),
     )

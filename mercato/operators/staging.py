@@ -129,13 +129,15 @@ def stg_category_translation(raw: DataFrame) -> DataFrame:
     )
 
 
-def stg_sellers(raw: DataFrame) -> DataFrame:
+def stg_sellers(raw: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
     """City trimmed; state trimmed and upper-cased."""
+    extra = [LOADED_AT] if keep_loaded_at else []
     return raw.select(
         "seller_id",
         "seller_zip_code_prefix",
         strip_spaces("seller_city").alias("seller_city"),
         F.upper(strip_spaces("seller_state")).alias("seller_state"),
+        *extra,
     )
 
 

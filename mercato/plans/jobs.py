@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import audits, quality, reports
+from mercato.operators import approx, audits, quality, reports, wide_lines, words
 from mercato.plans.models import VIEW_NAMES, Models
+from mercato.plans.store import TableStore, computed_once, run_folder
 from mercato.schemas import CUSTOMERS, ORDER_STATUSES, ORDERS, PRODUCTS, SELLERS
 from mercato.sources.raw import read_sources
 
@@ -309,21 +310,15 @@ def sampled_order_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_buyers_by_month(spark: SparkSession, root: str) -> DataFrame:
-    from mercato.operators import approx
-
     return approx.approx_distinct_buyers_by_month(_models(spark, root).fct_orders)
 
 
 def approx_delivery_quantiles_by_state(spark: SparkSession, root: str) -> DataFrame:
-    from mercato.operators import approx
-
     m = _models(spark, root)
     return approx.approx_delivery_quantiles_by_state(m.fct_orders, m.dim_customers)
 
 
 def approx_top_sellers(spark: SparkSession, root: str) -> DataFrame:
-    from mercato.operators import approx
-
     return approx.approx_top_sellers(_models(spark, root).raw["raw_order_items"])
 
 
@@ -334,7 +329,7 @@ def late_delivery_classifier(spark: SparkSession, root: str) -> DataFrame:
     features = learning.order_purchase_features(
         m.fct_orders, m.dim_customers, m.line_details, m.seller_state, m.product_category
     )
-    return learning.late_delivery_classifier(features)
+    return learning.late_delivery_classifier(computed_once(features, "purchase-features"))
 
 
 def low_review_classifier(spark: SparkSession, root: str) -> DataFrame:
@@ -351,6 +346,52 @@ def customer_segments_clustering(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lane_lateness_by_month(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly lateness per shipping lane, with the approximate 90th percentile of delay."""
+    """Monthly lateness per shipping lane, with the 90th percentile of delay."""
     m = _models(spark, root)
     return reports.lane_lateness_by_month(m.line_details, m.seller_state, m.dim_customers)
+
+
+def repeat_purchase_interval_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """How long buyers take to order again, by the month of their first order."""
+    m = _models(spark, root).materialise("fct_orders")
+    return approx.repeat_purchase_interval_quantiles(reports.days_between_orders(m.fct_orders), m.fct_orders)
+
+
+def load_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a source's daily load is missing."""
+    return audits.load_gaps(read_sources(spark, root))
+
+
+# the wide line table and reports on it
+def order_lines_wide(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store the wide line table at ``target``; an earlier version stays current until the new one is written."""
+    store = TableStore(spark, target or run_folder(spark, "order_lines_wide"))
+    store.commit(_models(spark, root).order_lines_wide)
+    return store.current()
+
+
+def late_delivery_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Whether sellers or carriers cause late deliveries."""
+    return wide_lines.late_delivery_causes(_models(spark, root).order_lines_wide)
+
+
+def seller_record_at_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Each line's seller record as known when it was bought."""
+    return wide_lines.seller_record_at_purchase(_models(spark, root).materialise("order_lines_wide").order_lines_wide)
+
+
+def category_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines expected per category in the last quarter of 2023."""
+    return wide_lines.category_demand_forecast(_models(spark, root).materialise("order_lines_wide").order_lines_wide)
+
+
+# free text
+def city_name_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """One standard name for every spelling of a city."""
+    m = _models(spark, root)
+    return words.city_name_catalog(m.stg_customers, m.stg_sellers)
+
+
+def review_words_by_score(spark: SparkSession, root: str) -> DataFrame:
+    """Words of complaints and of praise."""
+    return words.review_words_by_score(_models(spark, root).stg_order_reviews)

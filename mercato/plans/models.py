@@ -14,7 +14,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import customers, dimensions, orders, staging
+from mercato.operators import customers, dimensions, orders, staging, wide_lines
 from mercato.schemas import (
     CATEGORY_NAMES,
     CUSTOMERS,
@@ -25,6 +25,7 @@ from mercato.schemas import (
     REVIEWS,
     SELLERS,
 )
+from mercato.plans.store import computed_once
 from mercato.sources.raw import loaded_before, loaded_since, read_sources
 
 # The models exposed by name to SQL users, in lineage order.
@@ -146,6 +147,17 @@ class Models:
     def dim_sellers(self) -> DataFrame:
         return dimensions.dim_sellers(self.stg_sellers)
 
+    @cached_property
+    def order_lines_wide(self) -> DataFrame:
+        return wide_lines.order_lines_wide(
+            staging.stg_order_items(self.raw[ORDER_ITEMS.name], keep_loaded_at=True),
+            self.stg_orders,
+            staging.stg_customers(self.raw[CUSTOMERS.name], keep_loaded_at=True),
+            staging.stg_products(self.raw[PRODUCTS.name], keep_loaded_at=True),
+            staging.stg_sellers(self.raw[SELLERS.name], keep_loaded_at=True),
+            self.stg_category_translation,
+        )
+
     # lookups for reports
     @cached_property
     def seller_state(self) -> DataFrame:
@@ -158,16 +170,13 @@ class Models:
         )
 
     def materialise(self, *names: str) -> Models:
-        """Checkpoint the named models to the shared checkpoint folder.
+        """Write the named models to the shared folder, once.
 
-        Later models built on them read the checkpoint instead of rescanning
-        and rejoining the raw tables; use it when many outputs share a model.
+        Later models built on them read the columns that they need instead of
+        rejoining the raw tables; use it when many outputs share a model.
         """
-        from mercato.plans.store import shared_root
-
-        shared_root(next(iter(self.raw.values())).sparkSession)
         for name in names:
-            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+            self.__dict__[name] = computed_once(getattr(self, name), name)
         return self
 
     def view(self, name: str) -> DataFrame:

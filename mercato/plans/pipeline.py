@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 from mercato.operators import quality
 from mercato.operators.incremental import FACT_MONTH, refresh_fct_order_items, refresh_fct_orders
 from mercato.operators.replay import replay_line_fact, replay_order_fact
-from mercato.operators.audits import merge_product_history, product_history
+from mercato.operators.audits import merge_product_history, product_versions
 from mercato.operators.staging import stg_customers, stg_order_items, stg_orders, stg_products
 from mercato.plans.models import VIEW_NAMES, Models
 from mercato.plans.store import TableStore, read_if_written
@@ -219,7 +219,7 @@ class DailyJob:
         self.lines_fact.commit(replay_line_fact(orders, items, customers, first), note=f"{_BACKFILL}{until}")
         if PRODUCTS.name in raw:
             products = stg_products(raw[PRODUCTS.name], keep_loaded_at=True)
-            self.product_history.commit(product_history(products), note=f"{_BACKFILL}{until}")
+            self.product_history.commit(product_versions(products), note=f"{_BACKFILL}{until}")
         return counts
 
 

@@ -838,3 +838,100 @@ CSV_SCAN_REVIEWS_SQL = (
 LAND_PARTITIONED_BATCH_SQL = (
     "SELECT " + ", ".join(_ORDER_COLUMNS) + ", CAST(loaded_at AS DATE) AS load_date FROM raw_orders"
 )
+
+
+def _current(source: str, key: str, columns: str) -> str:
+    """The row of each key loaded last; among several, the greatest by its columns in order, NULL lowest."""
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ["loaded_at", *columns.split()])
+    return f"(SELECT * FROM {source} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1)"
+
+
+_WIDE_CTE = f""",
+customers_l AS (
+  SELECT customer_id, customer_unique_id, customer_zip_code_prefix, {_t('customer_city')} AS customer_city,
+         upper(customer_state) AS customer_state, loaded_at FROM raw_customers),
+sellers_l AS (
+  SELECT seller_id, seller_zip_code_prefix, {_t('seller_city')} AS seller_city,
+         upper({_t('seller_state')}) AS seller_state, loaded_at FROM raw_sellers),
+order_lines_wide AS (
+  SELECT i.order_id, i.order_item_id, i.product_id, i.seller_id, c.customer_unique_id, o.order_status,
+         o.order_purchased_at, i.shipping_limit_at, o.order_delivered_to_carrier_at, o.order_delivered_at,
+         o.order_estimated_delivery_at, i.price AS item_price, i.freight_value AS item_freight,
+         CAST(i.price + i.freight_value AS DECIMAL(11,2)) AS total_price_per_item,
+         o.order_delivered_at IS NOT NULL AS is_delivered,
+         coalesce(o.order_delivered_at > o.order_estimated_delivery_at, false) AS is_late,
+         (SELECT min(t.product_category_name_english) FROM stg_category_translation t
+          WHERE t.product_category_name = p.product_category_name) AS product_category,
+         s.seller_state, {_t('c.customer_state')} AS customer_state
+  FROM {_current("stg_order_items_l", "order_id, order_item_id", "product_id seller_id shipping_limit_at price freight_value")} i
+  LEFT JOIN {_current(
+      "stg_orders", "order_id", "customer_id order_status order_purchased_at order_approved_at "
+      "order_delivered_to_carrier_at order_delivered_at order_estimated_delivery_at")} o ON o.order_id = i.order_id
+  LEFT JOIN {_current(
+      "customers_l", "customer_id", "customer_unique_id customer_zip_code_prefix customer_city customer_state")} c
+    ON c.customer_id = o.customer_id
+  LEFT JOIN {_current(
+      "stg_products_l", "product_id", "product_category_name product_name_length product_description_length "
+      "product_photos_qty product_weight_g product_length_cm product_height_cm product_width_cm")} p
+    ON p.product_id = i.product_id
+  LEFT JOIN {_current("sellers_l", "seller_id", "seller_zip_code_prefix seller_city seller_state")} s
+    ON s.seller_id = i.seller_id)
+"""
+
+ORDER_LINES_WIDE_SQL = PREFIX + _WIDE_CTE + "SELECT * FROM order_lines_wide"
+
+LATE_DELIVERY_CAUSES_SQL = PREFIX + _WIDE_CTE + """
+SELECT seller_id, count(*) AS lines, count(*) FILTER (late_handover) AS late_handovers,
+       count(*) FILTER (is_late) AS late_lines,
+       count(*) FILTER (is_late AND late_handover) AS seller_late_lines,
+       count(*) FILTER (is_late AND NOT late_handover) AS carrier_late_lines,
+       count(*) FILTER (is_late AND late_handover IS NULL) AS unknown_late_lines,
+       count(*) FILTER (is_late AND late_handover) / nullif(count(*) FILTER (is_late), 0) AS seller_late_share
+FROM (SELECT *, order_delivered_to_carrier_at > shipping_limit_at AS late_handover FROM order_lines_wide)
+GROUP BY seller_id
+"""
+
+SELLER_RECORD_AT_PURCHASE_SQL = PREFIX + _WIDE_CTE + """
+SELECT a.order_id, a.order_item_id, a.seller_id, a.order_purchased_at,
+       count(b.order_id) AS prior_delivered_lines, count(b.order_id) FILTER (b.is_late) AS prior_late_lines,
+       count(b.order_id) FILTER (b.is_late) / nullif(count(b.order_id), 0) AS prior_late_share
+FROM order_lines_wide a LEFT JOIN order_lines_wide b
+  ON b.seller_id = a.seller_id AND b.order_id <> a.order_id AND b.order_delivered_at < a.order_purchased_at
+WHERE a.order_purchased_at IS NOT NULL
+GROUP BY ALL
+"""
+
+_SOURCES = (
+    "raw_orders", "raw_customers", "raw_order_items", "raw_payments", "raw_reviews", "raw_products", "raw_sellers",
+    "raw_category_names",
+)
+
+LOAD_GAPS_SQL = f"""
+WITH loaded AS ({" UNION ".join(f"SELECT '{t}' AS table_name, CAST(loaded_at AS DATE) AS day FROM {t}" for t in _SOURCES)}),
+expected AS (
+  SELECT t.table_name, CAST(d.day AS DATE) AS day, d.last
+  FROM (SELECT unnest({list(_SOURCES)}) AS table_name) t,
+       (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS day, max(day) AS last FROM loaded) d),
+missing AS (
+  SELECT *, day - CAST(row_number() OVER (PARTITION BY table_name ORDER BY day) AS INTEGER) AS run
+  FROM expected e WHERE NOT EXISTS (SELECT 1 FROM loaded l WHERE l.table_name = e.table_name AND l.day = e.day))
+SELECT table_name, min(day) AS gap_start, max(day) AS gap_end, CAST(count(*) AS INTEGER) AS missing_days,
+       max(day) = max(last) AS is_open
+FROM missing GROUP BY table_name, run
+"""
+
+REVIEW_WORDS_BY_SCORE_SQL = _q(
+    r"""
+, reviews AS (
+  SELECT DISTINCT review_id, review_score, review_comment_message AS message FROM stg_order_reviews
+  WHERE review_comment_message IS NOT NULL AND review_score IN (1, 2, 4, 5)),
+words AS (
+  SELECT review_score <= 2 AS low,
+         unnest(list_distinct(regexp_extract_all(lower(nfc_normalize(message)), '\p{L}+'))) AS word
+  FROM reviews)
+SELECT word, count(*) FILTER (low) AS low_reviews, count(*) FILTER (NOT low) AS high_reviews,
+       count(*) FILTER (low) / nullif((SELECT count(*) FROM reviews WHERE review_score <= 2), 0) AS low_share,
+       count(*) FILTER (NOT low) / nullif((SELECT count(*) FROM reviews WHERE review_score >= 4), 0) AS high_share
+FROM words GROUP BY word
+"""
+)

@@ -80,6 +80,13 @@ def read_if_written(spark: SparkSession, path: str, schema: T.StructType | None
         raise
 
 
+def computed_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, for results that are read several times."""
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 class TableStore:
     """A table stored as immutable versions plus an append-only commit log.
 
@@ -191,9 +198,7 @@ class TableStore:
         if current is None:
             return self.commit(delta, note)
         # The delta is read several times below but computed once.
-        computed = run_folder(self.spark, "delta")
-        delta.write.parquet(computed)
-        delta = self.spark.read.schema(delta.schema).parquet(computed)
+        delta = computed_once(delta, "delta")
         if self.month_of is None or last.get("parts_json") is None:
             return self.commit(upsert(current, delta, keys), note)
         month = F.trunc(F.to_date(F.col(self.month_of)), "month")

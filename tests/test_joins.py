@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from mercato.operators.joins import broadcast_if_small, row_count_at_most
+from mercato.operators.joins import broadcast_if_small, join_dimension, row_count_at_most
 
 
 def _plan(df) -> str:
@@ -22,3 +22,10 @@ def test_small_side_is_broadcast_and_large_side_is_not(spark):
         assert joined.count() == 5
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_large_dimension_joins_alike(spark):
+    facts = spark.range(100).selectExpr("id", "if(id < 60, 0, id) as k")  # one key holds most rows
+    names = spark.range(90).selectExpr("id as k", "concat('n', id) as name")
+    rows = lambda df: sorted((r.id, r.name or "") for r in df.collect())
+    assert rows(join_dimension(facts, names, "k", max_rows=5)) == rows(join_dimension(facts, names, "k"))

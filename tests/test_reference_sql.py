@@ -63,6 +63,11 @@ CASES = {
     "basket_pairs": ref.BASKET_PAIRS_SQL,
     "review_order_groups": ref.REVIEW_ORDER_GROUPS_SQL,
     "quarantine_load_rejects": ref.QUARANTINE_LOAD_REJECTS_SQL,
+    "order_lines_wide": ref.ORDER_LINES_WIDE_SQL,
+    "late_delivery_causes": ref.LATE_DELIVERY_CAUSES_SQL,
+    "seller_record_at_purchase": ref.SELLER_RECORD_AT_PURCHASE_SQL,
+    "load_gaps": ref.LOAD_GAPS_SQL,
+    "review_words_by_score": ref.REVIEW_WORDS_BY_SCORE_SQL,
 }
 
 

@@ -7,6 +7,9 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from mercato.operators.reports import lane_lateness_by_month
+from mercato.operators.wide_lines import category_demand_forecast
+from mercato.operators.words import city_name_catalog
+from mercato.plans import jobs
 from mercato.plans.models import Models
 
 from .conftest import data_dir
@@ -59,6 +62,7 @@ def test_product_history_merged_load_by_load(spark):
         ("p2", "JOGOS", "10", "100", "1", "900", "1", "1", "1", t(1)),
         ("p3", None, None, None, None, None, None, None, None, t(2)),
         ("p1", "livros", "10", "100", "1", "255", "1", "1", "1", t(4)),
+        ("p1", "livros", "10", "100", "2", "255", "1", "1", "1", t(4)),
     ]
     staged = stg_products(frame(spark, "raw_products", rows), keep_loaded_at=True)
     history = None
@@ -66,6 +70,48 @@ def test_product_history_merged_load_by_load(spark):
         load = staged.where(F.to_date("loaded_at") == F.lit(dt.date(2024, 1, day)))
         history = merge_product_history(history, load).checkpoint(eager=True)
     expected = product_history(staged)
-    assert normalise(history.collect()) == normalise(expected.select(*history.columns).collect())
+    assert normalise(history.select(*expected.columns).collect()) == normalise(expected.collect())
     current = {(r["product_id"], str(r["product_weight_g"])) for r in history.where("is_current").collect()}
     assert current == {("p1", "255.00"), ("p2", "900.00"), ("p3", "None")}
+
+
+def test_repeat_intervals_have_the_right_ranks(spark):
+    root = data_dir("sf0.001")
+    first = {}
+    for r in jobs.fct_orders(spark, root).where("order_purchased_at is not null").collect():
+        first[r.customer_unique_id] = min(r.order_purchased_at, first.get(r.customer_unique_id, r.order_purchased_at))
+    gaps = defaultdict(list)
+    for r in jobs.days_between_orders(spark, root).collect():
+        gaps[first[r.customer_unique_id].date().replace(day=1)].append(r.gap_days)
+    found = jobs.repeat_purchase_interval_quantiles(spark, root).collect()
+    assert {r.cohort_month: r.gaps for r in found} == {m: len(v) for m, v in gaps.items()}
+    for r in found:
+        own = gaps[r.cohort_month]
+        for value, share in ((r.p50_days, 0.5), (r.p90_days, 0.9)):
+            assert value in own
+            assert sum(x < value for x in own) <= share * len(own) + 1 and sum(x <= value for x in own) >= share * len(own) - 1
+
+
+def test_spellings_of_a_city_share_one_name(spark):
+    # Made-up addresses: case, accents (composed or not) and white space vary.
+    customers = [("São Paulo", "sp "), ("São Paulo", "SP"), ("SAO\u00a0 PAULO", "SP"), ("Sa\u0303o Paulo", "SP"), ("Sao Paulo", "RJ"), (None, "SP"), ("\t", "SP")]
+    sellers = [("natal", None), ("Natal", None)]
+    found = city_name_catalog(
+        spark.createDataFrame(customers, "customer_city string, customer_state string"),
+        spark.createDataFrame(sellers, "seller_city string, seller_state string"),
+    )
+    assert {(r.state, r.city_text): (r.address_rows, r.standard_name) for r in found.collect()} == {
+        ("SP", "São Paulo"): (2, "são paulo"), ("SP", "SAO\u00a0 PAULO"): (1, "são paulo"), ("SP", "Sa\u0303o Paulo"): (1, "são paulo"),
+        ("RJ", "Sao Paulo"): (1, "sao paulo"), (None, "natal"): (1, "natal"), (None, "Natal"): (1, "natal"),
+    }
+
+
+def test_forecast_is_near_the_real_demand(spark):
+    root = data_dir("sf0.1")
+    wide = jobs.order_lines_wide(spark, root)
+    month = F.trunc(F.to_date("order_purchased_at"), "month").alias("month")
+    real = {(r.product_category, r.month): r["count"] for r in wide.groupBy("product_category", month).count().collect()}
+    found = category_demand_forecast(wide).collect()
+    actual = [real.get((r.product_category, r.month), 0) for r in found]
+    assert len({r.month for r in found}) == 3 and min(r.forecast_lines for r in found) >= 0
+    assert sum(abs(r.forecast_lines - n) for r, n in zip(found, actual)) <= 0.22 * sum(actual)
