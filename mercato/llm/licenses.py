@@ -94,7 +94,9 @@ def scan(
         F.collect_set("at").alias("found"), F.min("place").alias("first"), (F.max("place") + K).alias("end")
     )
     along = Window.partitionBy(*statement).orderBy("diagonal", "first")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > F.when(F.col("exact"), 0).otherwise(shift), F.lit(True))
+    # Copies of a short statement in a row lie closer than the shift, but no closer than its length.
+    nearby = F.least(F.lit(shift), F.col("length") - K)
+    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > F.when(F.col("exact"), 0).otherwise(nearby), F.lit(True))
     numbered = diagonals.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(along))
     spans = numbered.groupBy(*statement, "span").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("found"), F.min("first").alias("first"), F.max("end").alias("end")

@@ -74,3 +74,10 @@ def test_license_phrases_and_changed_statements(spark):
     key = lambda r: tuple((x is not None, x) for x in r)
     assert sorted(((r.doc_id, r.n_words, r.n_phrases, r.first_word, r.last_word, r.phrase_labels) for r in found), key=key) == sorted((expected(*r) for r in rows), key=key)
     assert [r.labels for r in found if r.n_words == len(changed.split())] == ["mit"]
+
+
+def test_repeated_short_statements_are_all_found(spark):
+    rows = [(1, "All rights reserved. " * 6), (2, "all rights are reserved")]
+    found = {r.doc_id: r for r in licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1].labels == "all-rights-reserved" and [s["first"] for s in found[1].spans] == [0, 3, 6, 9, 12, 15]
+    assert found[2].labels == ""
