@@ -249,3 +249,18 @@ def load_gaps(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     runs = missing.withColumn("run", F.date_sub("day", number)).groupBy("table_name", "run", "last")
     found = runs.agg(F.min("day").alias("gap_start"), F.max("day").alias("gap_end"), F.count(F.lit(1)).cast("int").alias("missing_days"))
     return found.select("table_name", "gap_start", "gap_end", "missing_days", (F.col("gap_end") == F.col("last")).alias("is_open"))
+
+
+def changed_orders(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Orders whose rows differ between two states of the order fact, with revenue and items in each."""
+    both = before.withColumn("_side", F.lit(-1)).unionByName(after.withColumn("_side", F.lit(1)))
+    unequal = both.groupBy(*before.columns).agg(F.sum("_side").alias("_more")).where(F.col("_more") != 0)
+    old, new = F.col("_side") < 0, F.col("_side") > 0
+    items = lambda side: F.coalesce(F.sum(F.when(side, F.col("total_items"))), F.lit(0)).cast("long")
+    return both.join(unequal.select("order_id").distinct(), "order_id", "left_semi").groupBy("order_id").agg(
+        F.when(F.count_if(old) == 0, "added").otherwise("changed").alias("change"),
+        money_sum(F.when(old, F.col("order_revenue"))).alias("revenue_before"),
+        money_sum(F.when(new, F.col("order_revenue"))).alias("revenue_after"),
+        items(old).alias("items_before"),
+        items(new).alias("items_after"),
+    )

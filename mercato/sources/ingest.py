@@ -5,8 +5,8 @@ landed under ``<landing>/<table>/loaded_at=<stamp>/``, so a loader can take
 one day's drop or a whole backfill in one job: the stamp comes from the
 folder, fields bind by position, typed fields are parsed, and rows that do
 not fit are kept apart in a rejects table together with their file.
-Accepted rows are appended to ``<store>/<table>``; nothing deduplicates.
-Each append is a single Spark write, so a failed load commits nothing.
+Accepted rows are added to ``<store>/<table>``; nothing deduplicates rows, but
+each drop loads once.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mercato.operators.joins import broadcast_if_small
 from mercato.schemas import LOADED_AT, TableSpec
 from mercato.plans.store import read_if_written
 from mercato.sources.csv import read_csv, write_csv
@@ -24,6 +25,9 @@ from mercato.sources.raw import typed_columns
 
 STAMP_PARTITION = T.StructType([T.StructField(LOADED_AT, T.StringType(), True)])
 LOAD_DATE = "load_date"
+LOAD = "load"
+# A longer log of loads is joined with a shuffle instead of being broadcast.
+MAX_LOGGED_LOADS = 100_000
 
 
 @dataclass
@@ -79,29 +83,43 @@ def split_rejects(text_rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, Dat
 def load_raw(
     spark: SparkSession, spec: TableSpec, source: str, store: str, stamp=None
 ) -> LoadResult:
-    """Append the drops under ``source`` to the typed raw table ``<store>/<table>``.
+    """Add the drops under ``source`` to the typed raw table ``<store>/<table>``, each drop once.
 
     Rejected lines go to ``<store>/_rejects/<table>``.  The returned counts,
-    also kept in ``<store>/_load_log``, give, per load stamp, the rows accepted and rejected and the whole raw
-    table's row count after that load.
+    also kept in ``<store>/_load_log``, give, per load stamp, the rows
+    accepted and rejected and the whole raw table's row count after that load.
+    A drop that the log lists is left out.  Every drop has a folder of its own
+    in both tables, so a load repeated after a failure replaces what it left.
     """
     text_rows = read_drops(spark, spec, source, stamp)
-    accepted, rejected = split_rejects(text_rows, spec)
     table_path = f"{store.rstrip('/')}/{spec.name}"
     rejects_path = f"{store.rstrip('/')}/_rejects/{spec.name}"
-    before = _row_count(spark, table_path, spec)
-    # The table itself comes last: a load that fails before has added nothing to it.
-    rejected.write.mode("append").parquet(rejects_path)
-    accepted.write.mode("append").parquet(table_path)
+    log_path = f"{store.rstrip('/')}/_load_log/{spec.name}"
+    logged, before = read_if_written(spark, log_path), 0
+    if logged is not None:
+        before = logged.agg(F.sum("accepted_rows")).first()[0] or 0
+        done = broadcast_if_small(logged.select(LOADED_AT).distinct(), MAX_LOGGED_LOADS)
+        text_rows = text_rows.join(done, LOADED_AT, "left_anti")
+    accepted, rejected = split_rejects(text_rows, spec)
+    _replace_loads(rejected, rejects_path)
+    _replace_loads(accepted, table_path)
     log = load_log(text_rows, spec, before)
-    counts = spark.createDataFrame(log.collect(), log.schema)  # one row for each load stamp
-    counts.coalesce(1).write.mode("append").parquet(f"{store.rstrip('/')}/_load_log")
-    return LoadResult(spec.name, spark.read.parquet(table_path), spark.read.parquet(rejects_path), counts)
+    rows = log.collect()  # one row for each load stamp
+    counts = spark.createDataFrame(rows, log.schema)
+    if rows:
+        counts.coalesce(1).write.mode("append").parquet(log_path)
+    stored = lambda path, df: _read_or_empty(spark, path, df.schema).select(*df.columns)
+    return LoadResult(spec.name, stored(table_path, accepted), stored(rejects_path, rejected), counts)
+
+
+def _replace_loads(df: DataFrame, path: str) -> None:
+    loads = df.withColumn(LOAD, F.col(LOADED_AT).cast("string")).hint("rebalance", LOAD)
+    loads.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(LOAD).parquet(path)
 
 
-def _row_count(spark: SparkSession, path: str, spec: TableSpec) -> int:
-    table = read_if_written(spark, path, spec.typed_schema())
-    return table.count() if table is not None else 0
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    table = read_if_written(spark, path, schema)
+    return spark.createDataFrame([], schema) if table is None else table
 
 
 def load_log(text_rows: DataFrame, spec: TableSpec, before: int) -> DataFrame:
@@ -117,7 +135,7 @@ def load_log(text_rows: DataFrame, spec: TableSpec, before: int) -> DataFrame:
         LOADED_AT,
         "accepted_rows",
         "rejected_rows",
-        (F.lit(before) + F.sum("accepted_rows").over(running)).alias("table_row_count"),
+        (F.lit(before) + F.sum("accepted_rows").over(running)).alias("total_rows"),
     )
 
 

@@ -5,17 +5,20 @@ from __future__ import annotations
 import datetime as dt
 import os
 import time
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from mercato.functions.parsing import parse_money, parse_timestamp
+from mercato.operators.audits import changed_orders
 from mercato.operators.graph import connected_components
 from mercato.operators.reports import orders_with_state
 from mercato.plans import jobs
 from mercato.plans.pipeline import DailyJob
 from mercato.plans.store import TableStore, read_if_written
 from mercato.schemas import ALL_TABLES, CUSTOMERS, ORDER_ITEMS
+from mercato.sources import ingest
 from mercato.sources.ingest import land_drops, load_raw
 from mercato.streaming.jobs import ingest_new_files
 from tests.builders import frame, history_tables, ts
@@ -39,7 +42,31 @@ def test_text_comes_through_a_load_unchanged_and_is_logged(spark, tmp_path):
     landing = land_drops(frame(spark, "raw_customers", rows), CUSTOMERS, str(tmp_path / "landing"))
     result = load_raw(spark, CUSTOMERS, landing, str(tmp_path / "store"))
     assert sorted(map(tuple, result.accepted.collect())) == rows
-    assert [r.table_row_count for r in spark.read.parquet(str(tmp_path / "store" / "_load_log")).collect()] == [2]
+    again = load_raw(spark, CUSTOMERS, landing, str(tmp_path / "store"))
+    assert again.accepted.count() == 2 and again.counts.count() == 0
+    assert [r.total_rows for r in spark.read.parquet(str(tmp_path / "store" / "_load_log" / "raw_customers")).collect()] == [2]
+
+
+def test_a_load_repeated_after_a_failure_keeps_each_row_once(spark, tmp_path, monkeypatch):
+    rows = [(f"c{i}", "p", "01001", "natal", "RN", ts(f"2024-01-0{i} 02:00:00")) for i in (1, 2)]
+    landing = land_drops(frame(spark, "raw_customers", rows), CUSTOMERS, str(tmp_path / "landing"))
+    with monkeypatch.context() as broken:
+        broken.setattr(ingest, "load_log", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            load_raw(spark, CUSTOMERS, landing, str(tmp_path / "store"))
+    result = load_raw(spark, CUSTOMERS, landing, str(tmp_path / "store"))
+    assert sorted(map(tuple, result.accepted.collect())) == rows
+    assert [(r.accepted_rows, r.total_rows) for r in result.counts.orderBy("loaded_at").collect()] == [(1, 1), (1, 2)]
+
+
+def test_changed_orders_are_those_whose_rows_differ(spark):
+    rows = lambda *r: spark.createDataFrame(r, "order_id string, order_revenue decimal(21,2), total_items long")
+    one, two = Decimal("1.00"), Decimal("2.00")
+    before = rows(("same", one, 1), ("twice", one, 1), ("more", None, 1))
+    after = rows(("same", one, 1), ("twice", one, 1), ("twice", one, 1), ("more", two, 2), ("new", one, 1))
+    assert sorted(map(tuple, changed_orders(before, after).collect())) == [
+        ("more", "changed", None, two, 1, 2), ("new", "added", None, one, 0, 1), ("twice", "changed", one, two, 1, 2),
+    ]
 
 
 def test_a_new_file_with_an_old_time_is_loaded_once(spark, tmp_path):
