@@ -51,7 +51,7 @@ def test_typed_load_keeps_rejects_apart(spark, tmp_path):
     accepted = sorted((r["order_id"], r["order_status"], r["loaded_at"]) for r in result.accepted.collect())
     assert accepted == [("o1", "delivered", t2), ("o1", "shipped", t1)]
     assert sorted(r["order_id"] for r in result.rejected.collect()) == ["o2", "o3"]
-    counts = {r["loaded_at"]: (r["accepted_rows"], r["rejected_rows"], r["table_row_count"]) for r in result.counts.collect()}
+    counts = {r["loaded_at"]: (r["accepted_rows"], r["rejected_rows"], r["total_rows"]) for r in result.counts.collect()}
     assert counts == {t1: (1, 1, 1), t2: (1, 1, 2)}
 
 
