@@ -12,6 +12,7 @@ length.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections import Counter
 from functools import lru_cache
@@ -28,19 +29,43 @@ from mercato.plans.store import run_folder
 #: How the tokenizer divides a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+#: Runs of white space, as the pattern knows it, that are too long for its look ahead.
+_LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
-@lru_cache(maxsize=1)
-def tokenizer(ranks: bytes) -> tiktoken.Encoding:
+class Tokenizer:
     """A byte-level BPE from a rank file's content; the end-of-text marker gets the next free id."""
-    known = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=known, special_tokens={END_OF_TEXT: len(known)})
+
+    def __init__(self, ranks: bytes):
+        known = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+        self.marker = len(known)
+        self.texts = tiktoken.Encoding("texts", pat_str=PATTERN, mergeable_ranks=known, special_tokens={})
+        self.gaps = tiktoken.Encoding("gaps", pat_str=r"\s+", mergeable_ranks=known, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        """The ids of a whole text of any length."""
+        ids = []
+        for i, part in enumerate(text.split(END_OF_TEXT)):
+            if i:
+                ids.append(self.marker)
+            ids += self._encode(part)
+        return ids
+
+    def _encode(self, text: str) -> list[int]:
+        ids, done = [], 0
+        for gap in _LONG_GAP.finditer(text) if len(text) >= 10_000 else ():
+            # The pattern leaves a gap's last character to the word after it.
+            end = gap.end() - (gap.end() < len(text))
+            ids += self.texts.encode_ordinary(text[done : gap.start()])
+            ids += self.gaps.encode_ordinary(text[gap.start() : end])
+            done = end
+        return ids + self.texts.encode_ordinary(text[done:]) if done else self.texts.encode_ordinary(text)
 
 
-def _tokens(encoding: tiktoken.Encoding, text: str, end: int) -> np.ndarray:
-    ids = encoding.encode(text, allowed_special="all") if END_OF_TEXT in text else encoding.encode_ordinary(text)
-    ids.append(end)
-    return np.array(ids, "<u4")
+@lru_cache(maxsize=1)
+def tokenizer(ranks: bytes) -> Tokenizer:
+    """The tokenizer, built once for each Python worker."""
+    return Tokenizer(ranks)
 
 
 def tokenize(documents: DataFrame, ranks: bytes, id: str = "doc_id", text: str = "text", length: int = 1024, end: int = 0) -> DataFrame:
@@ -54,7 +79,7 @@ def tokenize(documents: DataFrame, ranks: bytes, id: str = "doc_id", text: str =
     def compute(texts: pa.Array) -> list:
         encoding, bounds, sums, sizes = tokenizer(shared.value), [0], [], []
         for text in texts.to_pylist():
-            ids = _tokens(encoding, text or "", end)
+            ids = np.array([*encoding.encode(text or ""), end], "<u4")
             sums += [zlib.crc32(ids[a : a + length]) for a in range(0, len(ids), length)]
             bounds.append(len(sums))
             sizes.append(len(ids))
