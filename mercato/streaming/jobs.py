@@ -4,9 +4,9 @@ Each raw table arrives as Parquet (or CSV) files under ``<source>/<table>``,
 in arrival folders that may hold several load stamps.  Streams use the file source with a checkpoint,
 so progress (which files were processed) survives a stop and restart, and
 run with ``Trigger.AvailableNow``: every start processes what has arrived
-and stops.  A micro-batch may hold several load stamps; every handler
-processes a batch in load-stamp order, so results do not depend on how the
-arrivals were cut into micro-batches.
+and stops.  A micro-batch may hold several load stamps, which every handler
+takes in order.  Loads must arrive in the order of their stamps: the order
+fact and the deduplicated lines keep what came first.
 
 State that must outlive a micro-batch (running totals, seen keys, the order
 fact) lives in ``TableStore`` tables.  Each handler commits its new version
@@ -55,11 +55,14 @@ def raw_stream(spark: SparkSession, source: str, spec: TableSpec, max_files: int
 
 
 def land_stream_files(df: DataFrame, spec: TableSpec, source: str) -> None:
-    """Append raw rows as Parquet files, one arrival folder per load month (what a stream reads)."""
+    """Append raw rows as Parquet files, one arrival folder per load month (what a stream reads).
+
+    A month too large for one task is written by several.
+    """
     out = df.select(*spec.columns, LOADED_AT).withColumn(
         ARRIVAL_FOLDER, F.date_format(LOADED_AT, "yyyy-MM")
     )
-    out.repartition(ARRIVAL_FOLDER).write.mode("append").partitionBy(ARRIVAL_FOLDER).parquet(
+    out.hint("rebalance", ARRIVAL_FOLDER).write.mode("append").partitionBy(ARRIVAL_FOLDER).parquet(
         f"{source.rstrip('/')}/{spec.name}"
     )
 
@@ -82,15 +85,30 @@ def run_available(query_builder: Callable[[], object]) -> None:
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, name: str):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # Kept while it is handled, for handlers read their batch several times.
+        batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     return (
         stream.writeStream.queryName(name)
-        .foreachBatch(handler)
+        .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def _write_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Write a micro-batch's own part of a table; a replayed batch replaces it."""
+    rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("batch_id").parquet(path)
+
+
 def _once_per_batch(store: TableStore, update: Callable[[DataFrame | None, DataFrame], DataFrame]):
     """foreachBatch handler that commits ``update(current, batch)`` once per batch id."""
 
@@ -111,18 +129,18 @@ def daily_order_counts(spark: SparkSession, source: str, work: str, max_files: i
     """Order rows per (purchase date, status), dropping rows loaded too late for their day.
 
     A row counts only when it was loaded before midnight at the start of the
-    fourth day after its purchase date.  Each micro-batch also appends the
-    number of rows it dropped as late to ``<work>/late_rows``.
+    fourth day after its purchase date.  ``<work>/late_rows`` has the number
+    of rows that each micro-batch dropped as late.
     """
     counts = TableStore(spark, f"{work}/counts")
-    late_log = f"{work}/late_rows"
+    day = F.to_date("order_purchased_at")
+    late = F.col(LOADED_AT) >= F.date_add(day, LATENESS_DAYS).cast("timestamp_ntz")
+
+    def purchased(batch: DataFrame) -> DataFrame:
+        return stg_orders(batch).where(F.col("order_purchased_at").isNotNull())
 
     def update(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        staged = stg_orders(batch).where(F.col("order_purchased_at").isNotNull())
-        day = F.to_date("order_purchased_at")
-        deadline = F.date_add(day, LATENESS_DAYS).cast("timestamp_ntz")
-        on_time = F.col(LOADED_AT) < deadline
-        fresh = staged.where(on_time).groupBy(day.alias("purchase_date"), "order_status").agg(
+        fresh = purchased(batch).where(~late).groupBy(day.alias("purchase_date"), "order_status").agg(
             F.count(F.lit(1)).alias("order_rows")
         )
         if current is not None:
@@ -134,13 +152,7 @@ def daily_order_counts(spark: SparkSession, source: str, work: str, max_files: i
     store_update = _once_per_batch(counts, update)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= _last_batch(counts):
-            return
-        staged = stg_orders(batch).where(F.col("order_purchased_at").isNotNull())
-        deadline = F.date_add(F.to_date("order_purchased_at"), LATENESS_DAYS).cast("timestamp_ntz")
-        staged.agg(F.count_if(F.col(LOADED_AT) >= deadline).alias("late_rows")).select(
-            F.lit(batch_id).cast("long").alias("batch_id"), "late_rows"
-        ).write.mode("append").parquet(late_log)
+        _write_batch(purchased(batch).agg(F.count_if(late).alias("late_rows")), batch_id, f"{work}/late_rows")
         store_update(batch, batch_id)
 
     stream = raw_stream(spark, source, ORDERS, max_files)
@@ -154,6 +166,7 @@ def daily_order_counts(spark: SparkSession, source: str, work: str, max_files: i
 def dedup_order_items(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
     """Order lines with each (order_id, order_item_id) kept at its first arrival.
 
+    A key with a NULL part is never a repeat, so each such line is kept.
     Within a micro-batch the earliest stamp of a key wins; keys already kept
     by earlier batches are dropped by an anti join with the kept lines.  Each
     batch writes only its own partition of ``<work>/lines`` (partition
@@ -171,12 +184,11 @@ def dedup_order_items(spark: SparkSession, source: str, work: str, max_files: in
     def handle(batch: DataFrame, batch_id: int) -> None:
         staged = stg_order_items(batch, keep_loaded_at=True)
         row = F.struct(*[F.col(c) for c in staged.columns])
-        first = staged.groupBy(*key).agg(F.min_by(row, F.col(LOADED_AT)).alias("r")).select("r.*")
+        keyless = F.col(key[0]).isNull() | F.col(key[1]).isNull()
+        first = staged.where(~keyless).groupBy(*key).agg(F.min_by(row, F.col(LOADED_AT)).alias("r")).select("r.*")
         seen = kept_before(batch_id)
         new = first if seen is None else first.join(seen, key, "left_anti")
-        new.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(lines_path)
+        _write_batch(new.select(*staged.columns).unionByName(staged.where(keyless)), batch_id, lines_path)
 
     stream = raw_stream(spark, source, ORDER_ITEMS, max_files)
     run_available(lambda: _start(stream, handle, f"{work}/_checkpoint", "dedup_order_items"))
@@ -245,10 +257,7 @@ def quality_monitor(
         per_load = parts[0]
         for p in parts[1:]:
             per_load = per_load.unionByName(p)
-        # Overwriting this batch's own partition makes a replayed batch idempotent.
-        per_load.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(out)
+        _write_batch(per_load, batch_id, out)
 
     streams = [_envelope(raw_stream(spark, source, spec, max_files), spec) for spec in specs]
     union = streams[0]
@@ -302,9 +311,7 @@ def order_fact_upserts(spark: SparkSession, source: str, work: str, max_files: i
         if batch_id <= _last_batch(fact):
             return
         for spec in _FACT_TABLES:
-            _open_envelope(batch, spec).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("batch_id").parquet(f"{work}/raw/{spec.name}")
+            _write_batch(_open_envelope(batch, spec), batch_id, f"{work}/raw/{spec.name}")
         first_new_day = batch.agg(F.min(F.to_date(LOADED_AT)).alias("d")).first()["d"]
         if first_new_day is None:
             return
@@ -364,9 +371,7 @@ def ingest_new_files(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         accepted, _ = split_rejects(batch, spec)
-        accepted.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(target)
+        _write_batch(accepted, batch_id, target)
 
     run_available(lambda: _start(text, handle, checkpoint, f"ingest_{spec.name}"))
     return spark.read.parquet(target).drop("batch_id")

@@ -17,10 +17,10 @@ from mercato.operators.reports import orders_with_state
 from mercato.plans import jobs
 from mercato.plans.pipeline import DailyJob
 from mercato.plans.store import TableStore, read_if_written
-from mercato.schemas import ALL_TABLES, CUSTOMERS, ORDER_ITEMS
+from mercato.schemas import ALL_TABLES, CUSTOMERS, ORDER_ITEMS, ORDERS
 from mercato.sources import ingest
 from mercato.sources.ingest import land_drops, load_raw
-from mercato.streaming.jobs import ingest_new_files
+from mercato.streaming.jobs import daily_order_counts, dedup_order_items, ingest_new_files, land_stream_files
 from tests.builders import frame, history_tables, ts
 from tests.conftest import data_dir
 
@@ -82,6 +82,29 @@ def test_a_new_file_with_an_old_time_is_loaded_once(spark, tmp_path):
     assert rows == [1, 2]
 
 
+def test_lines_without_a_whole_key_are_never_repeats(spark, tmp_path):
+    source, work = str(tmp_path / "source"), str(tmp_path / "work")
+    for day in (1, 2):
+        t = ts(f"2024-01-0{day} 02:00:00")
+        lines = [(order, "1", "p", "s", None, f"{day}.00", "0.00", t) for order in ("o", None, None)]
+        land_stream_files(frame(spark, "raw_order_items", lines), ORDER_ITEMS, source)
+        found = dedup_order_items(spark, source, work)
+    assert sorted((r.order_id or "", int(r.price)) for r in found.collect()) == [("", 1), ("", 1), ("", 2), ("", 2), ("o", 1)]
+
+
+def test_a_replayed_micro_batch_counts_late_orders_once(spark, tmp_path, monkeypatch):
+    source, work = str(tmp_path / "source"), str(tmp_path / "work")
+    order = lambda id, loaded: (id, "c", "shipped", "2024-01-01 10:00:00", None, None, None, None, ts(loaded))
+    rows = [order("on time", "2024-01-04 23:00:00"), order("late", "2024-01-05 00:00:00")]
+    land_stream_files(frame(spark, "raw_orders", rows), ORDERS, source)
+    with monkeypatch.context() as broken:
+        broken.setattr(TableStore, "commit", lambda *_, **__: 1 / 0)
+        with pytest.raises(Exception, match="ZeroDivisionError"):
+            daily_order_counts(spark, source, work)
+    assert [r.order_rows for r in daily_order_counts(spark, source, work).collect()] == [1]
+    assert [(r.batch_id, r.late_rows) for r in spark.read.parquet(f"{work}/late_rows").collect()] == [(0, 1)]
+
+
 def test_only_a_missing_table_counts_as_empty(spark, tmp_path):
     assert read_if_written(spark, str(tmp_path / "none")) is None
     (tmp_path / "broken").mkdir()
