@@ -9,9 +9,14 @@ whose id has a given checksum are held out, so that its result can be judged.
 from __future__ import annotations
 
 import os
+import zlib
+from collections.abc import Iterator
+from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mercato.llm import host_rules, language_id, language_model, licenses, mixing, packing, quality, simhash, toxicity, vector_search
 from mercato.llm.text import with_text_columns
@@ -93,8 +98,18 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """All documents as tokens, packed into sequences of at most 1024."""
-    return packing.pack(_read(spark, root, "documents"), tokenizer_ranks())
+    """Where each piece of a document lies in sequences of at most 1024 tokens, with a checksum of its tokens."""
+
+    def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            bounds, tokens = ids.offsets.to_numpy(), ids.values.to_numpy().astype("<u4", copy=False)
+            sums = [zlib.crc32(tokens[a:b]) for a, b in pairwise(bounds)]
+            yield batch.set_column(batch.schema.get_field_index("ids"), "ids_crc32", pa.array(sums, pa.int64()))
+
+    packed = packing.pack(_read(spark, root, "documents"), tokenizer_ranks())
+    fields = [T.StructField("ids_crc32", T.LongType()) if f.name == "ids" else f for f in packed.schema.fields]
+    return packed.mapInArrow(checked, T.StructType(fields))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
@@ -136,5 +151,5 @@ def repeat_to_weights(spark: SparkSession, documents: DataFrame, root: str) -> D
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """All remaining documents, packed into sequences of at most 1024 tokens."""
+    """The tokens of all remaining documents, packed into sequences of at most 1024."""
     return packing.pack(documents, tokenizer_ranks())

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import base64
 import re
-import zlib
 from collections import Counter
 from functools import lru_cache
 
@@ -69,7 +68,7 @@ def tokenizer(ranks: bytes) -> Tokenizer:
 
 
 def tokenize(documents: DataFrame, ranks: bytes, id: str = "doc_id", text: str = "text", length: int = 1024, end: int = 0) -> DataFrame:
-    """A row for each piece: id, start, length, ids_crc32 and doc_tokens; all but the last piece are full.
+    """A row for each piece: id, start, length, ids (its tokens) and doc_tokens; all but the last piece are full.
 
     Each document is closed by the token ``end``, which is all that a null
     or empty text has.
@@ -77,19 +76,21 @@ def tokenize(documents: DataFrame, ranks: bytes, id: str = "doc_id", text: str =
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
 
     def compute(texts: pa.Array) -> list:
-        encoding, bounds, sums, sizes = tokenizer(shared.value), [0], [], []
-        for text in texts.to_pylist():
-            ids = np.array([*encoding.encode(text or ""), end], "<u4")
-            sums += [zlib.crc32(ids[a : a + length]) for a in range(0, len(ids), length)]
-            bounds.append(len(sums))
-            sizes.append(len(ids))
-        return [np.array(sizes, np.int64), pa.ListArray.from_arrays(np.array(bounds, np.int32), pa.array(sums, pa.int64()))]
+        encoding = tokenizer(shared.value)
+        ids = [np.array([*encoding.encode(text or ""), end], np.int32) for text in texts.to_pylist()]
+        sizes = np.array([len(x) for x in ids], np.int64)
+        bounds = np.append(0, np.cumsum(-(-sizes // length)))
+        # Cut every ``length`` tokens from each text's first one.
+        piece = np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))
+        cuts = np.append(np.repeat(np.cumsum(sizes) - sizes, np.diff(bounds)) + piece * length, sizes.sum())
+        pieces = pa.ListArray.from_arrays(cuts.astype(np.int32), pa.array(np.concatenate(ids)))
+        return [sizes, pa.ListArray.from_arrays(bounds.astype(np.int32), pieces)]
 
     rows = documents.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"))
-    rows = tx.with_text_columns(rows, "text", "doc_tokens long, sums array<long>", compute)
-    pieces = rows.select("id", "doc_tokens", F.posexplode("sums").alias("piece", "ids_crc32"))
+    rows = tx.with_text_columns(rows, "text", "doc_tokens long, pieces array<array<int>>", compute)
+    pieces = rows.select("id", "doc_tokens", F.posexplode("pieces").alias("piece", "ids"))
     start = F.col("piece").cast("long") * length
-    return pieces.select(F.col("id").alias(id), start.alias("start"), F.least(F.lit(length), F.col("doc_tokens") - start).alias("length"), "ids_crc32", "doc_tokens")
+    return pieces.select(F.col("id").alias(id), start.alias("start"), F.size("ids").cast("long").alias("length"), "ids", "doc_tokens")
 
 
 def patterns(counts: dict[int, int], length: int) -> list[tuple[tuple[int, ...], int]]:
@@ -128,21 +129,26 @@ def _places(packed: list[tuple[tuple[int, ...], int]]) -> list[tuple[int, int, i
 def pack(documents: DataFrame, ranks: bytes, id: str = "doc_id", text: str = "text", length: int = 1024, end: int = 0) -> DataFrame:
     """The pieces of ``tokenize`` with sequence_id and offset; sequences have no gaps and at most ``length`` tokens.
 
+    A sequence's tokens are the ids of its pieces in order of offset.
     Repeated documents are packed each time.  There are at most about three
     patterns for each length, so the table of places is small for any corpus.
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "pieces")
-    tokenize(documents, ranks, id, text, length, end).write.parquet(folder)
-    pieces = spark.read.parquet(folder)
+    tokenized = tokenize(documents, ranks, id, text, length, end)
+    tokenized.withColumns({"hash": F.xxhash64("ids"), "row": F.monotonically_increasing_id()}).write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    # Places are found without the tokens, which are then moved once.
+    pieces = stored.select("row", F.col(id).alias("id"), "start", "length", "hash", "doc_tokens")
     counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
     # Ranks are counted within parts of about 50,000 pieces, which keeps a frequent length in many tasks.
     parts = sum(counts.values()) // 50_000 + 16
-    pieces = pieces.withColumn("part", F.pmod(F.xxhash64(id, "start", "ids_crc32"), F.lit(parts)))
+    pieces = pieces.withColumn("part", F.pmod(F.xxhash64("id", "start", "hash"), F.lit(parts)))
     sizes = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     before = sizes.select("length", "part", (F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")).alias("before"))
-    own = F.row_number().over(Window.partitionBy("length", "part").orderBy(id, "start", "ids_crc32", "doc_tokens"))
+    own = F.row_number().over(Window.partitionBy("length", "part").orderBy("id", "start", "hash", "doc_tokens"))
     ranked = pieces.withColumn("own", own).join(before, ["length", "part"]).withColumn("rank", F.col("before") + F.col("own") - 1)
     places = spark.createDataFrame(_places(patterns(counts, length)), "size long, low long, high long, first long, offset long")
     placed = ranked.join(F.broadcast(places), (F.col("length") == F.col("size")) & (F.col("rank") >= F.col("low")) & (F.col("rank") < F.col("high")))
-    return placed.select(id, "start", "length", "ids_crc32", "doc_tokens", (F.col("first") + F.col("rank") - F.col("low")).alias("sequence_id"), "offset")
+    placed = placed.select("row", (F.col("first") + F.col("rank") - F.col("low")).alias("sequence_id"), "offset")
+    return stored.join(placed, "row").select(id, "start", "length", "ids", "doc_tokens", "sequence_id", "offset")

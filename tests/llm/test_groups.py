@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mercato.llm import mixing, packing, simhash, vector_search
+from mercato.llm import jobs, mixing, packing, simhash, vector_search
 
 
 def _signed(x):
@@ -118,7 +118,7 @@ def test_patterns_hold_every_piece_once():
     assert sum(n for _, n in packed) < 1.03 * sum(k * n for k, n in counts.items()) / 100
 
 
-def test_packed_tokens_are_the_tokenizers(spark):
+def test_packed_tokens_are_the_tokenizers(spark, tmp_path):
     from tokenizers import Tokenizer
 
     folder = os.environ["TOKENIZER_DIR"]
@@ -126,12 +126,13 @@ def test_packed_tokens_are_the_tokenizers(spark):
         ranks = f.read()
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     texts = ["", None, "Hello  wörld\n\n 12 it's", "long text " * 900, "a<|endoftext|>b", "   é漢字🙂 "]
-    found = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ranks).collect()
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = packing.pack(documents, ranks).collect()
     ids = [[*plain.encode(t or "", add_special_tokens=False).ids, 0] for t in texts]
     by_sequence = defaultdict(list)
     for r in found:
         own = ids[r.doc_id][r.start : r.start + r.length]
-        assert len(own) == r.length and r.ids_crc32 == zlib.crc32(np.array(own, "<u4").tobytes()) and r.doc_tokens == len(ids[r.doc_id])
+        assert len(own) == r.length and r.ids == own and r.doc_tokens == len(ids[r.doc_id])
         by_sequence[r.sequence_id].append((r.offset, r.length))
     assert sum(r.length for r in found) == sum(map(len, ids))
     for pieces in by_sequence.values():
@@ -140,4 +141,7 @@ def test_packed_tokens_are_the_tokenizers(spark):
             assert offset == at
             at += length
         assert at <= 1024
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    sums = {(r.doc_id, r.start): (r.length, r.ids_crc32, r.sequence_id, r.offset) for r in jobs.packed_sequences(spark, str(tmp_path)).collect()}
+    assert sums == {(r.doc_id, r.start): (r.length, zlib.crc32(np.array(r.ids, "<u4").tobytes()), r.sequence_id, r.offset) for r in found}
     assert packing.pack(spark.createDataFrame([], "doc_id long, text string"), ranks).count() == 0

@@ -42,6 +42,7 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, corpus, tmp_pa
     unique = ids("near_duplicates")
     assert not any(i and i >= 1000 for i in unique) and unique.count(2) == 1 and set(ids("quality")) & clean == set(unique) & clean
     assert set(ids("packing")) == set(ids("mixing")) and len(ids("mixing")) > len(unique)
+    assert all(r.length == len(r.ids) > 0 for r in seen["packing"].collect())
 
 
 def test_no_documents_give_no_sequences(spark, corpus):
