@@ -112,3 +112,16 @@ def test_quality_rejects_text_unlike_the_trusted(spark):
     found = {r.doc_id: r.accepted for r in quality.classify(documents, fitted).collect()}
     assert len(found) == 522 and not any(found[1000 + i] for i in range(20))
     assert sum(found[i] for i in range(500)) > 480
+
+
+def test_rare_languages_get_limits_from_all_their_trusted_texts(spark):
+    rng = random.Random(9)
+    words = {name: _invented(rng, letters, 60).split() for name, letters in (("common", "abcdef"), ("rare", "uvwxyz"))}
+    names = ["rare" if i % 20 == 0 else "common" for i in range(2000)]
+    rows = [(i, " ".join(rng.choice(words[name]) for _ in range(40)), name) for i, name in enumerate(names)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    fitted = quality.fit(documents, documents.select("doc_id"), max_trusted=100, min_texts=40)
+    assert set(fitted.limits) == {"common", "rare"}
+    accepted = quality.classify(documents, fitted).where("accepted").groupBy("lang").count().collect()
+    assert all(r["count"] >= 0.97 * names.count(r.lang) for r in accepted) and len(accepted) == 2
+    assert quality.even_share([5, 100, 40], 65) == 30 and quality.even_share([5, 6], 11) == float("inf")
