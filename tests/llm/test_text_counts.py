@@ -81,3 +81,27 @@ def test_repeated_short_statements_are_all_found(spark):
     found = {r.doc_id: r for r in licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[1].labels == "all-rights-reserved" and [s["first"] for s in found[1].spans] == [0, 3, 6, 9, 12, 15]
     assert found[2].labels == ""
+
+
+def test_license_statements_by_their_words(spark):
+    expected = {
+        "Licensed under the Apache Software License, Version 2.0": "apache-2",
+        "Licensed under the Apache License, Version 1.1": "",
+        "This work is licensed under the GNU General Public License version 2": "",
+        "This work is licensed under the GNU General Public Licence version 3": "gpl-3",
+        "This work is licensed under the GNU Lesser General Public License version 3": "",
+        "released under an MIT license": "mit",
+        "released under the BSD license": "",
+        "licensed under CC BY-SA 4.0": "",
+        "no rights reserved": "",
+    }
+    # Each statement with any one inner word changed that does not decide.
+    deciding = {w for phrase in licenses.DECIDING for w in phrase.split()}
+    for statement, label in licenses.STATEMENTS.items():
+        words = statement.split()
+        for i in range(1, len(words) - 1):
+            if words[i] not in deciding:
+                expected[" ".join([*words[:i], "changed", *words[i + 1 :]])] = label
+    texts = list(expected)
+    found = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), phrases={"no such phrase": "none"}).collect()
+    assert {texts[r.doc_id]: r.labels for r in found} == expected
