@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import re
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,8 +22,10 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mercato.llm import text as tx
+from mercato.llm.arrays import mapped, store
 from mercato.plans.store import run_folder
 
 #: How the tokenizer divides a text before it merges bytes.
@@ -31,6 +34,9 @@ END_OF_TEXT = "<|endoftext|>"
 #: Runs of white space, as the pattern knows it, that are too long for its look ahead.
 _LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
+#: The bit from which on a row's number holds the task that wrote it, as monotonically_increasing_id gives it.
+_TASK = 33
+
 
 class Tokenizer:
     """A byte-level BPE from a rank file's content; the end-of-text marker gets the next free id."""
@@ -138,7 +144,7 @@ def pack(documents: DataFrame, ranks: bytes, id: str = "doc_id", text: str = "te
     tokenized = tokenize(documents, ranks, id, text, length, end)
     tokenized.withColumns({"hash": F.xxhash64("ids"), "row": F.monotonically_increasing_id()}).write.parquet(folder)
     stored = spark.read.parquet(folder)
-    # Places are found without the tokens, which are then moved once.
+    # Places are found without the tokens, which stay where they are.
     pieces = stored.select("row", F.col(id).alias("id"), "start", "length", "hash", "doc_tokens")
     counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
     # Ranks are counted within parts of about 50,000 pieces, which keeps a frequent length in many tasks.
@@ -151,4 +157,36 @@ def pack(documents: DataFrame, ranks: bytes, id: str = "doc_id", text: str = "te
     places = spark.createDataFrame(_places(patterns(counts, length)), "size long, low long, high long, first long, offset long")
     placed = ranked.join(F.broadcast(places), (F.col("length") == F.col("size")) & (F.col("rank") >= F.col("low")) & (F.col("rank") < F.col("high")))
     placed = placed.select("row", (F.col("first") + F.col("rank") - F.col("low")).alias("sequence_id"), "offset")
-    return stored.join(placed, "row").select(id, "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
+    return _with_places(stored, placed, f"{folder}-places").select(id, "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
+
+
+def _with_places(stored: DataFrame, placed: DataFrame, folder: str) -> DataFrame:
+    """``stored`` with the sequence_id and offset that ``placed`` has for each row, without a shuffle of ``stored``.
+
+    A row's number has the task that wrote it in its high bits and counts on
+    from 0 in the others, so each task's places are an array in a shared folder.
+    """
+
+    def gather(rows: pa.Table) -> pa.Table:
+        order = np.argsort(rows["row"].to_numpy())
+        places = np.stack([rows[c].to_numpy()[order] for c in ("sequence_id", "offset")], axis=1)
+        return pa.table({"task": [rows["row"][0].as_py() >> _TASK], "location": [store(folder, places)]})
+
+    tasks = placed.groupBy(F.shiftright("row", _TASK).alias("task")).applyInArrow(gather, "task long, location string")
+    shared = stored.sparkSession.sparkContext.broadcast({r.task: r.location for r in tasks.collect()})
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = {}
+        for batch in batches:
+            rows = batch.column("row").to_numpy()
+            places = np.empty((len(rows), 2), np.int64)
+            for task in np.unique(rows >> _TASK).tolist():
+                if task not in opened:
+                    opened = {task: mapped(shared.value[task], np.int64).reshape(-1, 2)}
+                own = rows >> _TASK == task
+                places[own] = opened[task][rows[own] & ((1 << _TASK) - 1)]
+            new = [pa.array(np.ascontiguousarray(x)) for x in places.T]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *new], [*batch.schema.names, "sequence_id", "offset"])
+
+    fields = [T.StructField(c, T.LongType()) for c in ("sequence_id", "offset")]
+    return stored.mapInArrow(place, T.StructType([*stored.schema.fields, *fields]))
