@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.llm import host_rules, language_id, language_model, licenses, mixing, packing, quality, simhash, toxicity, vector_search
+from mercato.llm import host_rules, language_id, language_model, licenses, mixing, packing, quality, secret_scan, simhash, toxicity, vector_search
 from mercato.llm.text import with_text_columns
 
 TOXIC_FROM = 0.7
@@ -128,6 +128,18 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return mixing.mix(_read(spark, root, "documents"))
 
 
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds credentials, and how many of the kinds without a checksum."""
+    plain = ("assign", "access", "hex")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    of = lambda *kinds: F.filter("secrets", lambda s: s.kind.isin(*kinds))
+    found = secret_scan.scan(_read(spark, root, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in plain),
+        F.sha2(listed(of(*plain)), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def drop_toxic(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Documents that are not likely toxic."""
     index = toxicity.fit(documents, _read(spark, root, "labels"))
