@@ -10,14 +10,16 @@ version, so it never runs ahead of committed rows.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercato.operators.orders import fct_order_items, fct_orders
-from mercato.plans.store import TableStore
-from mercato.schemas import LOADED_AT, WATERMARK_FLOOR
+from mercato.operators.orders import fct_order_items, fct_orders, order_details
+from mercato.operators.staging import stg_customers, stg_order_items, stg_orders
+from mercato.plans.store import TableStore, computed_once
+from mercato.schemas import CUSTOMERS, LOADED_AT, ORDER_ITEMS, ORDERS, WATERMARK_FLOOR
 
 ORDER_KEY = ("order_id",)
 LINE_KEY = ("order_id", "order_item_id")
@@ -48,16 +50,17 @@ def new_rows(df: DataFrame, mark: _dt.datetime, column: str = LOADED_AT) -> Data
     return df.where(F.col(column) > ntz_literal(mark))
 
 
-def upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str], among: DataFrame | None = None) -> DataFrame:
     """Replace target rows whose key equals a delta key, keep the others, add all delta rows.
 
     Keys compare with ``=``, so a key with a NULL part never matches and such
-    target rows always stay.  The anti join shuffles both sides on the key
+    target rows always stay.  With ``among`` the rows with its keys are
+    replaced instead, NULL equal to NULL.  The anti join shuffles both sides on the key
     (or broadcasts the delta keys when adaptive execution finds them small).
     """
-    delta_keys = delta.select(*keys)
-    condition = [target[k] == delta_keys[k] for k in keys]
-    kept = target.join(delta_keys, condition, "left_anti")
+    gone = delta.select(*keys) if among is None else among
+    condition = [target[k] == gone[k] if among is None else target[k].eqNullSafe(gone[k]) for k in keys]
+    kept = target.join(gone, condition, "left_anti")
     return kept.unionByName(delta.select(*target.columns))
 
 
@@ -89,3 +92,27 @@ def refresh_fct_order_items(
 ) -> dict:
     """Filter the enriched lines by the stored watermark, project, upsert by (order_id, order_item_id)."""
     return refresh_fact(store, details, fct_order_items, LINE_KEY, full_refresh)
+
+
+def orders_of(rows: Mapping[str, DataFrame], orders: DataFrame) -> DataFrame:
+    """The ids of all orders whose facts can change when raw ``rows``, by table, come or go.
+
+    ``orders`` is the raw orders table; it names the orders of changed customer rows.
+    """
+    own = [rows[name].select("order_id") for name in (ORDERS.name, ORDER_ITEMS.name) if name in rows]
+    if CUSTOMERS.name in rows:
+        own.append(orders.join(rows[CUSTOMERS.name].select("customer_id"), "customer_id", "left_semi").select("order_id"))
+    return reduce(DataFrame.unionByName, own or [orders.select("order_id").limit(0)]).distinct()
+
+
+def repair_facts(order_fact: TableStore, line_fact: TableStore, raw: Mapping[str, DataFrame], order_ids: DataFrame) -> None:
+    """Bring the facts of ``order_ids`` in line with the raw tables, and leave all others as they are.
+
+    Repeating a repair changes nothing, so one that was stopped can run again.
+    """
+    order_ids = computed_once(order_ids, "orders-to-repair")
+    own = lambda rows: rows.join(order_ids, rows["order_id"].eqNullSafe(order_ids["order_id"]), "left_semi")
+    details = order_details(own(stg_order_items(raw[ORDER_ITEMS.name])), own(stg_orders(raw[ORDERS.name])), stg_customers(raw[CUSTOMERS.name]))
+    details = computed_once(details, "lines-to-repair")
+    for fact, build in ((order_fact, fct_orders), (line_fact, fct_order_items)):
+        fact.merge(build(details), ORDER_KEY, note="repair", among=order_ids)

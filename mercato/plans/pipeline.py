@@ -2,23 +2,20 @@
 
 Storage layout under one root folder:
 
-* ``raw/<table>``: typed raw tables, Parquet partitioned by ``load_batch``
-  (one batch per daily run, one for a backfill);
-* ``rejects/<table>``: lines a typed load rejected, with their file;
+* ``raw``: the eight raw tables with their load log (``RawStore``);
 * ``facts/fct_orders`` and ``facts/fct_order_items``: ``TableStore`` facts;
 * ``history/products``: validity-dated product versions, merged on each load;
 * ``reports/row_counts`` and ``reports/checks``: one block of rows per run.
 
-A day's load overwrites exactly that day's ``load_batch`` partition (dynamic
-partition overwrite), so running a day again, or resuming a run that stopped
-after its loads, never appends a drop twice.  A run reads only its own day's
-drop folders (a path pattern on the stamp folder), so the cost of a daily
-run does not grow with the number of days already landed.  Facts are refreshed
-incrementally and committed only after each new version is fully written,
-so a run stopped before its facts leaves the previous versions current and
-their watermarks behind the uncommitted rows.  Checks run after the facts
-are written; a failing check marks the run failed and nothing is rolled
-back.
+A load shows whole or not at all, and takes each landed file once, so running
+a day again, or resuming a run that stopped, never appends a drop twice.  A
+drop that was delivered anew replaces its old rows, and the facts follow.  A
+run looks only at its own day's drop folders, so the cost of a daily run does
+not grow with the number of days already landed.  Facts are refreshed
+incrementally and committed only after each new version is fully written, so a
+run stopped before its facts leaves the previous versions current and their
+watermarks behind the uncommitted rows.  Checks run after the facts are
+written; a failing check marks the run failed and nothing is rolled back.
 
 ``backfill`` brings a new store up to a given day in one pass: all drops up
 to that day load in one job and both facts are computed with the one-pass
@@ -31,28 +28,23 @@ import datetime as _dt
 import logging
 import uuid
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators import quality
-from mercato.operators.incremental import FACT_MONTH, refresh_fct_order_items, refresh_fct_orders
+from mercato.operators.incremental import FACT_MONTH, orders_of, refresh_fct_order_items, refresh_fct_orders, repair_facts
 from mercato.operators.replay import replay_line_fact, replay_order_fact
 from mercato.operators.audits import merge_product_history, product_versions
 from mercato.operators.staging import stg_customers, stg_order_items, stg_orders, stg_products
 from mercato.plans.models import VIEW_NAMES, Models
-from mercato.plans.store import TableStore, read_if_written
-from mercato.schemas import ALL_TABLES, LOADED_AT, PRODUCTS, TableSpec
-from mercato.sources.ingest import read_drops, split_rejects
+from mercato.plans.store import TableStore, if_found
+from mercato.schemas import ALL_TABLES, LOADED_AT, ORDERS, PRODUCTS, TableSpec
+from mercato.sources.raw_store import Change, RawStore
 
 log = logging.getLogger(__name__)
 
-LOAD_BATCH = "load_batch"
-_BACKFILL = "backfill to "
-
 
 class ChecksFailed(RuntimeError):
     """Raised after a run whose declared checks found violations."""
@@ -74,72 +66,54 @@ class DailyJob:
         self.landing = landing.rstrip("/")
         self.root = root.rstrip("/")
         self.tables = tuple(tables)
+        self.store = RawStore(spark, f"{self.root}/raw", self.tables)
         self.orders_fact = TableStore(spark, f"{self.root}/facts/fct_orders", month_of=FACT_MONTH)
         self.lines_fact = TableStore(spark, f"{self.root}/facts/fct_order_items", month_of=FACT_MONTH)
         self.product_history = TableStore(spark, f"{self.root}/history/products")
 
-    # storage
-    def raw_path(self, spec: TableSpec) -> str:
-        return f"{self.root}/raw/{spec.name}"
-
+    # raw tables
     def raw(self, spec: TableSpec) -> DataFrame:
-        table = read_if_written(self.spark, self.raw_path(spec))
-        return self.spark.createDataFrame([], spec.typed_schema()) if table is None else table
+        return self.store.read(spec.name)
 
     def raw_tables(self) -> dict[str, DataFrame]:
-        return {spec.name: self.raw(spec) for spec in self.tables}
-
-    # loading
-    def _drops(self, spec: TableSpec, until: _dt.date | None, on: _dt.date | None):
-        base = f"{self.landing}/{spec.name}"
-        path = f"{base}/{LOADED_AT}={on.isoformat()}*" if on is not None else base
-        try:
-            text = read_drops(self.spark, spec, path, base_path=base)
-        except AnalysisException:
-            return None
-        if until is not None:
-            text = text.where(F.to_date(LOADED_AT) <= F.lit(until))
-        return text
+        return self.store.read_all()
 
     def load(self, on: _dt.date | None = None, until: _dt.date | None = None) -> dict[str, int]:
-        """Load the drops of one day (``on``) or of every day up to ``until`` as one batch.
+        """Load the drops of one day (``on``) or of every day up to ``until``; returns each table's rows.
+
+        Files that were loaded before are left out.  A drop that was delivered
+        anew replaces its old rows, however they were loaded.
+        """
+        folders = f"{LOADED_AT}={on.isoformat()}*" if on is not None else ""
+        self._apply(self.store.prepare_load(self.landing, folders, until))
+        counts = self.store.row_counts()
+        for name, n in counts.items():
+            log.info("raw table %s holds %d rows", name, n)
+        return counts
 
-        A day that the backfill covers keeps the rows it has.  The tables load as independent Spark jobs submitted side by side, so
-        small tables do not wait for the large ones.
+    def _apply(self, change: Change) -> None:
+        """Commit a change of the raw tables; where it takes rows back, the stored tables built on them follow first.
+
+        Stopped in between, the raw tables are as before, and the same change
+        can be made again.
         """
-        batch = on.isoformat() if on is not None else f"through-{until.isoformat()}"
-        loaded = on is not None and on <= self.backfilled_until()
-        if loaded:
-            log.info("the drops of %s were loaded by the backfill", on)
-
-        def load_table(spec: TableSpec) -> tuple[str, int]:
-            text = None if loaded else self._drops(spec, until, on)
-            if text is not None:
-                accepted, rejected = split_rejects(text, spec)
-                self._overwrite_batch(accepted, self.raw_path(spec), batch)
-                self._overwrite_batch(rejected, f"{self.root}/rejects/{spec.name}", batch)
-            n = self.raw(spec).count()
-            log.info("raw table %s holds %d rows", spec.name, n)
-            return spec.name, n
-
-        with ThreadPoolExecutor(max_workers=len(self.tables)) as pool:
-            return dict(pool.map(load_table, self.tables))
-
-    def backfilled_until(self) -> _dt.date:
-        """The last day that ``backfill`` has loaded, or the earliest date if it never ran."""
-        notes = [v["note"] or "" for v in self.orders_fact.versions()]
-        days = [_dt.date.fromisoformat(n.removeprefix(_BACKFILL)) for n in notes if n.startswith(_BACKFILL)]
-        return max(days, default=_dt.date.min)
-
-    @staticmethod
-    def _overwrite_batch(df: DataFrame, path: str, batch: str) -> None:
-        (
-            df.withColumn(LOAD_BATCH, F.lit(batch))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(LOAD_BATCH)
-            .parquet(path)
-        )
+        if change.gone and self.orders_fact.exists():
+            after = self.store.read_all(change)
+            repair_facts(self.orders_fact, self.lines_fact, after, orders_of(change.rows, self.store.read(ORDERS.name)))
+            if self.product_history.exists() and PRODUCTS.name in change.rows:
+                self.product_history.commit(product_versions(stg_products(after[PRODUCTS.name], keep_loaded_at=True)), note="repair")
+        self.store.commit(change)
+
+    def retract(self, day: _dt.date) -> None:
+        """Take back all that was loaded on ``day``, from every raw table and from the facts.
+
+        The day's files count as never loaded: repair or remove them before the day runs again.
+        """
+        self._apply(self.store.prepare_retraction(day))
+
+    def replace(self, day: _dt.date, landing: str | None = None) -> None:
+        """Replace what was loaded on ``day`` by the new files of that day, for each table that has some."""
+        self._apply(self.store.prepare_load(landing or self.landing, f"{LOADED_AT}={day.isoformat()}*", replace=True))
 
     # building
     def models(self) -> Models:
@@ -153,11 +127,8 @@ class DailyJob:
         """Close the open versions of the products delivered on ``day`` and add the new ones."""
         if not any(spec.name == PRODUCTS.name for spec in self.tables):
             return
-        raw = self.raw(PRODUCTS)
-        if LOAD_BATCH not in raw.columns:
-            return  # no products were ever delivered
-        raw = raw.where(F.col(LOAD_BATCH) == F.lit(day.isoformat()))
-        load = stg_products(raw, keep_loaded_at=True)
+        products = stg_products(self.raw(PRODUCTS), keep_loaded_at=True)
+        load = products.where(F.to_date(LOADED_AT) == F.lit(day))
         self.product_history.commit(merge_product_history(self.product_history.current(), load), note=str(day))
 
     def check_tables(self, models: Models) -> dict[str, DataFrame]:
@@ -215,11 +186,11 @@ class DailyJob:
         orders = stg_orders(raw["raw_orders"])
         items = stg_order_items(raw["raw_order_items"], keep_loaded_at=True)
         customers = stg_customers(raw["raw_customers"], keep_loaded_at=True)
-        self.orders_fact.commit(replay_order_fact(orders, items, customers, first), note=f"{_BACKFILL}{until}")
-        self.lines_fact.commit(replay_line_fact(orders, items, customers, first), note=f"{_BACKFILL}{until}")
+        self.orders_fact.commit(replay_order_fact(orders, items, customers, first), note=f"backfill to {until}")
+        self.lines_fact.commit(replay_line_fact(orders, items, customers, first), note=f"backfill to {until}")
         if PRODUCTS.name in raw:
             products = stg_products(raw[PRODUCTS.name], keep_loaded_at=True)
-            self.product_history.commit(product_versions(products), note=f"{_BACKFILL}{until}")
+            self.product_history.commit(product_versions(products), note=f"backfill to {until}")
         return counts
 
 
@@ -241,9 +212,8 @@ def load_days(spark: SparkSession, landing: str, tables: Iterable[TableSpec] = A
     """
     days = None
     for spec in tables:
-        try:
-            files = spark.read.format("binaryFile").load(f"{landing.rstrip('/')}/{spec.name}")
-        except AnalysisException:
+        files = if_found(lambda name=spec.name: spark.read.format("binaryFile").load(f"{landing.rstrip('/')}/{name}"))
+        if files is None:
             continue
         d = files.select(F.to_date(F.col(LOADED_AT).cast("string")).alias("d"))
         days = d if days is None else days.unionByName(d)

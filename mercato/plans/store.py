@@ -18,7 +18,7 @@ import datetime as _dt
 import json
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -66,20 +66,25 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def read_if_written(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """The Parquet table at ``path``, or None if nothing was written there yet.
+def if_found(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None if there is no file at its path yet.
 
     Any other error is raised: a table that cannot be read for the moment must
     not pass for an empty one.
     """
     try:
-        return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
+        return read()
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet."""
+    return if_found(lambda: (spark.read.schema(schema) if schema is not None else spark.read).parquet(path))
+
+
 def computed_once(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read back, for results that are read several times."""
     folder = run_folder(df.sparkSession, name)
@@ -157,10 +162,8 @@ class TableStore:
         # tasks and merge light ones, so no month is written by a single task.
         laid_out.hint("rebalance", _MONTH).write.mode("errorifexists").partitionBy(_MONTH).parquet(location)
         # The months written, read back from the folder names (one row per month).
-        try:
-            written = [r[0] for r in self.spark.read.parquet(location).select(_MONTH).distinct().collect()]
-        except AnalysisException:
-            written = []
+        rows = read_if_written(self.spark, location)
+        written = [r[0] for r in rows.select(_MONTH).distinct().collect()] if rows is not None else []
         return {_key(m): f"{location}/{_MONTH}={m if m is not None else _NULL_PART}" for m in written}
 
     def _log_commit(self, version: int, location: str, schema: T.StructType, note, parts) -> None:
@@ -185,11 +188,13 @@ class TableStore:
         self._log_commit(version, location, df.schema, note, parts)
         return version
 
-    def merge(self, delta: DataFrame, keys: Sequence[str], note: str | None = None) -> int:
+    def merge(self, delta: DataFrame, keys: Sequence[str], note: str | None = None, among: DataFrame | None = None) -> int:
         """Replace rows whose key equals a delta key, keep the others, add all delta rows.
 
-        Keys compare with ``=`` (a NULL part never matches).  Month-laid-out
-        stores rewrite only the affected months.
+        Keys compare with ``=`` (a NULL part never matches).  With ``among``,
+        rows are replaced by its keys instead, so that some can go without a
+        successor; there NULL equals NULL.  Month-laid-out stores rewrite only
+        the affected months.
         """
         from mercato.operators.incremental import upsert
 
@@ -200,14 +205,17 @@ class TableStore:
         # The delta is read several times below but computed once.
         delta = computed_once(delta, "delta")
         if self.month_of is None or last.get("parts_json") is None:
-            return self.commit(upsert(current, delta, keys), note)
+            return self.commit(upsert(current, delta, keys, among), note)
         month = F.trunc(F.to_date(F.col(self.month_of)), "month")
-        delta_keys = delta.select(*keys).where(_all_not_null(keys))
-        hit = current.select(*keys, month.alias(_MONTH)).join(delta_keys, list(keys), "left_semi")
+        hit = current.select(*keys, month.alias(_MONTH))
+        if among is None:
+            hit = hit.join(delta.select(*keys).where(_all_not_null(keys)), list(keys), "left_semi")
+        else:
+            hit = hit.join(among, [hit[k].eqNullSafe(among[k]) for k in keys], "left_semi")
         touched = hit.select(_MONTH).unionByName(delta.select(month.alias(_MONTH))).distinct()
         # One row per touched month: bounded by the calendar.
         months = {_key(r[0]) for r in touched.collect()}
-        kept = upsert(self.current(months), delta, keys)
+        kept = upsert(self.current(months), delta, keys, among)
         version = last["version"] + 1
         location = f"{self.path}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         new_parts = self._write(kept, location)

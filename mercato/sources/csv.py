@@ -31,7 +31,7 @@ _COMMON = {
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     spec: TableSpec,
     extra: T.StructType | None = None,
     multiline: bool | None = None,

@@ -1,43 +1,23 @@
-"""Loading CSV drops into typed raw tables.
+"""Landing and reading the CSV drops of daily loads.
 
 A drop is a folder of CSV files for one table and one load.  Drops are
 landed under ``<landing>/<table>/loaded_at=<stamp>/``, so a loader can take
 one day's drop or a whole backfill in one job: the stamp comes from the
-folder, fields bind by position, typed fields are parsed, and rows that do
-not fit are kept apart in a rejects table together with their file.
-Accepted rows are added to ``<store>/<table>``; nothing deduplicates rows, but
-each drop loads once.
+folder, and fields bind by position.  ``RawStore`` loads them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.operators.joins import broadcast_if_small
 from mercato.schemas import LOADED_AT, TableSpec
-from mercato.plans.store import read_if_written
 from mercato.sources.csv import read_csv, write_csv
 from mercato.sources.raw import typed_columns
 
 STAMP_PARTITION = T.StructType([T.StructField(LOADED_AT, T.StringType(), True)])
 LOAD_DATE = "load_date"
-LOAD = "load"
-# A longer log of loads is joined with a shuffle instead of being broadcast.
-MAX_LOGGED_LOADS = 100_000
-
-
-@dataclass
-class LoadResult:
-    """What one load appended: accepted and rejected rows, and the whole-table count log."""
-
-    table: str
-    accepted: DataFrame
-    rejected: DataFrame
-    counts: DataFrame
 
 
 def stamp_folder(stamp) -> str:
@@ -54,13 +34,13 @@ def land_drops(raw: DataFrame, spec: TableSpec, landing: str) -> str:
 
 
 def read_drops(
-    spark: SparkSession, spec: TableSpec, path: str, stamp=None, base_path: str | None = None
+    spark: SparkSession, spec: TableSpec, path: str | list[str], stamp=None, base_path: str | None = None
 ) -> DataFrame:
     """Text rows of the drops under ``path`` with their stamp and source file.
 
-    ``path`` may be a pattern over stamp folders (``.../loaded_at=2024-01-02*``);
-    ``base_path`` is then the table's landing folder, so the stamp is still
-    read from the folder name.
+    ``path`` may name single files or a pattern over stamp folders; ``base_path``
+    is then the table's landing folder, so the stamp is still read from the
+    folder name.
     """
     if stamp is None:
         text = read_csv(spark, path, spec, extra=STAMP_PARTITION, base_path=base_path)
@@ -68,7 +48,7 @@ def read_drops(
     else:
         text = read_csv(spark, path, spec)
         stamped = F.lit(stamp_folder(stamp)).cast("timestamp_ntz")
-    return text.select(*spec.columns, stamped.alias(LOADED_AT), F.input_file_name().alias("_file"))
+    return text.select(*spec.columns, stamped.alias(LOADED_AT), F.col("_metadata.file_path").alias("_file"))
 
 
 def split_rejects(text_rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
@@ -80,65 +60,6 @@ def split_rejects(text_rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, Dat
     return accepted, rejected
 
 
-def load_raw(
-    spark: SparkSession, spec: TableSpec, source: str, store: str, stamp=None
-) -> LoadResult:
-    """Add the drops under ``source`` to the typed raw table ``<store>/<table>``, each drop once.
-
-    Rejected lines go to ``<store>/_rejects/<table>``.  The returned counts,
-    also kept in ``<store>/_load_log``, give, per load stamp, the rows
-    accepted and rejected and the whole raw table's row count after that load.
-    A drop that the log lists is left out.  Every drop has a folder of its own
-    in both tables, so a load repeated after a failure replaces what it left.
-    """
-    text_rows = read_drops(spark, spec, source, stamp)
-    table_path = f"{store.rstrip('/')}/{spec.name}"
-    rejects_path = f"{store.rstrip('/')}/_rejects/{spec.name}"
-    log_path = f"{store.rstrip('/')}/_load_log/{spec.name}"
-    logged, before = read_if_written(spark, log_path), 0
-    if logged is not None:
-        before = logged.agg(F.sum("accepted_rows")).first()[0] or 0
-        done = broadcast_if_small(logged.select(LOADED_AT).distinct(), MAX_LOGGED_LOADS)
-        text_rows = text_rows.join(done, LOADED_AT, "left_anti")
-    accepted, rejected = split_rejects(text_rows, spec)
-    _replace_loads(rejected, rejects_path)
-    _replace_loads(accepted, table_path)
-    log = load_log(text_rows, spec, before)
-    rows = log.collect()  # one row for each load stamp
-    counts = spark.createDataFrame(rows, log.schema)
-    if rows:
-        counts.coalesce(1).write.mode("append").parquet(log_path)
-    stored = lambda path, df: _read_or_empty(spark, path, df.schema).select(*df.columns)
-    return LoadResult(spec.name, stored(table_path, accepted), stored(rejects_path, rejected), counts)
-
-
-def _replace_loads(df: DataFrame, path: str) -> None:
-    loads = df.withColumn(LOAD, F.col(LOADED_AT).cast("string")).hint("rebalance", LOAD)
-    loads.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(LOAD).parquet(path)
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    table = read_if_written(spark, path, schema)
-    return spark.createDataFrame([], schema) if table is None else table
-
-
-def load_log(text_rows: DataFrame, spec: TableSpec, before: int) -> DataFrame:
-    """Per stamp of this load: accepted, rejected and the whole table's count after it."""
-    _, ok = typed_columns(text_rows, spec)
-    per_stamp = text_rows.groupBy(LOADED_AT).agg(
-        F.count_if(ok).alias("accepted_rows"), F.count_if(~ok).alias("rejected_rows")
-    )
-    # One row per load stamp of this load: a window over that small log.
-    running = Window.orderBy(LOADED_AT).rowsBetween(Window.unboundedPreceding, 0)
-    return per_stamp.select(
-        F.lit(spec.name).alias("table_name"),
-        LOADED_AT,
-        "accepted_rows",
-        "rejected_rows",
-        (F.lit(before) + F.sum("accepted_rows").over(running)).alias("total_rows"),
-    )
-
-
 def land_partitioned(df: DataFrame, spec: TableSpec, root: str, load_date=None) -> str:
     """Land batches as CSV under ``<root>/load_date=YYYY-MM-DD``; landing a day again replaces it.
 

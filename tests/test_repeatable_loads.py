@@ -15,11 +15,13 @@ from mercato.operators.audits import changed_orders
 from mercato.operators.graph import connected_components
 from mercato.operators.reports import orders_with_state
 from mercato.plans import jobs
+from mercato.plans.models import Models
 from mercato.plans.pipeline import DailyJob
 from mercato.plans.store import TableStore, read_if_written
 from mercato.schemas import ALL_TABLES, CUSTOMERS, ORDER_ITEMS, ORDERS
-from mercato.sources import ingest
-from mercato.sources.ingest import land_drops, load_raw
+from mercato.sources.ingest import land_drops
+from mercato.sources.raw import typed_rows
+from mercato.sources.raw_store import LOAD, RawStore
 from mercato.streaming.jobs import daily_order_counts, dedup_order_items, ingest_new_files, land_stream_files
 from tests.builders import frame, history_tables, ts
 from tests.conftest import data_dir
@@ -37,26 +39,120 @@ def test_values_that_end_in_a_line_break_do_not_parse(spark):
 
 
 def test_text_comes_through_a_load_unchanged_and_is_logged(spark, tmp_path):
-    t = ts("2024-01-01 02:00:00")
+    t, landing = ts("2024-01-01 02:00:00"), str(tmp_path / "landing")
     rows = [("c1", "\\N", "01001", "two\nlines", "SP", t), ("c2", None, "", "a,b", "RJ", t)]
-    landing = land_drops(frame(spark, "raw_customers", rows), CUSTOMERS, str(tmp_path / "landing"))
-    result = load_raw(spark, CUSTOMERS, landing, str(tmp_path / "store"))
-    assert sorted(map(tuple, result.accepted.collect())) == rows
-    again = load_raw(spark, CUSTOMERS, landing, str(tmp_path / "store"))
-    assert again.accepted.count() == 2 and again.counts.count() == 0
-    assert [r.total_rows for r in spark.read.parquet(str(tmp_path / "store" / "_load_log" / "raw_customers")).collect()] == [2]
+    land_drops(frame(spark, "raw_customers", rows), CUSTOMERS, landing)
+    store = RawStore(spark, str(tmp_path / "store"))
+    assert store.load(landing) and not store.load(landing)
+    again = RawStore(spark, str(tmp_path / "store"))
+    assert not again.load(landing)
+    assert sorted(map(tuple, again.read("raw_customers").collect())) == rows
+    assert list(map(tuple, again.load_log().collect())) == [("raw_customers", t, 2, 0, 2)]
 
 
-def test_a_load_repeated_after_a_failure_keeps_each_row_once(spark, tmp_path, monkeypatch):
+def test_a_failed_load_shows_no_rows_and_can_be_repeated(spark, tmp_path, monkeypatch):
     rows = [(f"c{i}", "p", "01001", "natal", "RN", ts(f"2024-01-0{i} 02:00:00")) for i in (1, 2)]
-    landing = land_drops(frame(spark, "raw_customers", rows), CUSTOMERS, str(tmp_path / "landing"))
+    landing, store = str(tmp_path / "landing"), RawStore(spark, str(tmp_path / "store"))
+    land_drops(frame(spark, "raw_customers", rows), CUSTOMERS, landing)
     with monkeypatch.context() as broken:
-        broken.setattr(ingest, "load_log", lambda *_: 1 / 0)
+        broken.setattr(RawStore, "commit", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
-            load_raw(spark, CUSTOMERS, landing, str(tmp_path / "store"))
-    result = load_raw(spark, CUSTOMERS, landing, str(tmp_path / "store"))
-    assert sorted(map(tuple, result.accepted.collect())) == rows
-    assert [(r.accepted_rows, r.total_rows) for r in result.counts.orderBy("loaded_at").collect()] == [(1, 1), (1, 2)]
+            store.load(landing)
+    assert RawStore(spark, store.root).read("raw_customers").count() == 0
+    store.load(landing)
+    assert sorted(map(tuple, store.read("raw_customers").collect())) == rows
+    assert [(r.accepted_rows, r.total_rows) for r in store.load_log().orderBy("loaded_at").collect()] == [(1, 1), (1, 2)]
+
+
+def test_late_files_add_rows_and_files_delivered_anew_replace_theirs(spark, tmp_path):
+    one, two = ts("2024-01-01 02:00:00"), ts("2024-01-02 02:00:00")
+    customers = lambda t, *ids: frame(spark, "raw_customers", [(i, "p", None, None, None, t) for i in ids]).coalesce(1)
+    landing, store = tmp_path / "landing", RawStore(spark, str(tmp_path / "store"))
+    ids = lambda: sorted(r[0] for r in RawStore(spark, store.root).read("raw_customers").select("customer_id").collect())
+
+    def arrives(rows):
+        land_drops(rows, CUSTOMERS, str(landing))
+        store.load(str(landing))
+        return ids()
+
+    assert arrives(customers(one, "a", "b").union(customers(two, "c"))) == ["a", "b", "c"]
+    assert arrives(customers(two, "d")) == ["a", "b", "c", "d"]  # a second file under a known stamp
+    folder = next((landing / "raw_customers").glob("loaded_at=2024-01-01*"))
+    for file in folder.iterdir():
+        os.rename(file, tmp_path / file.name)
+    assert arrives(customers(one, "b", "e")) == ["b", "c", "d", "e"]  # the first drop, delivered anew
+    file = next(f for f in folder.glob("*.csv"))
+    crc = folder / f".{file.name}.crc"
+    os.rename(crc, tmp_path / crc.name)
+    file.write_text(file.read_text().replace("e,p", "longer,p"))
+    store.load(str(landing))
+    assert ids() == ["b", "c", "d", "longer"]
+    assert {r.loaded_at: (r.accepted_rows, r.total_rows) for r in store.load_log().collect()} == {one: (2, 4), two: (2, 4)}
+
+
+def _same_facts(job, tables):
+    models = Models(tables)
+    for fact, expected in ((job.orders_fact, models.fct_orders), (job.lines_fact, models.fct_order_items)):
+        assert sorted(map(str, fact.current().collect())) == sorted(map(str, expected.select(*fact.current().columns).collect()))
+
+
+@pytest.mark.parametrize(("day", "by_files"), [(1, True), (2, False), (3, True), (4, False)])
+def test_a_load_taken_back_and_loaded_again(spark, tmp_path, monkeypatch, day, by_files):
+    tables = history_tables(spark)
+    job = DailyJob(spark, str(tmp_path / "landing"), str(tmp_path / "store"))
+    if by_files:
+        for spec in ALL_TABLES:
+            land_drops(tables[spec.name], spec, job.landing)
+        job.load(until=dt.date(2024, 1, 4))
+    else:
+        job.store.add(tables)
+    job.refresh_facts(job.models(), full_refresh=True)
+    faulty, stamp = dt.date(2024, 1, day), F.lit(f"2024-01-0{day}").cast("date")
+    with monkeypatch.context() as broken:
+        broken.setattr(RawStore, "commit", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            job.retract(faulty)  # stopped after the facts and before the raw tables
+    job.retract(faulty)
+    rest = {name: df.where(F.to_date("loaded_at") != stamp) for name, df in tables.items()}
+    _same_facts(job, rest)
+    assert job.store.row_counts() == {s.name: typed_rows(rest[s.name], s).count() for s in ALL_TABLES}
+    job.retract(faulty)
+    if by_files:
+        job.load(on=faulty)
+    else:
+        job.store.add({name: df.where(F.to_date("loaded_at") == stamp) for name, df in tables.items()})
+    job.refresh_facts(job.models(), full_refresh=True)
+    _same_facts(job, tables)
+
+
+def test_a_corrected_file_replaces_its_day_only(spark, tmp_path):
+    tables = history_tables(spark)
+    job = DailyJob(spark, str(tmp_path / "landing"), str(tmp_path / "store"))
+    job.store.add(tables)
+    job.refresh_facts(job.models(), full_refresh=True)
+    items, second = tables["raw_order_items"], F.to_date("loaded_at") == F.lit("2024-01-02").cast("date")
+    corrected = items.where(second & (F.col("order_item_id") == "1")).withColumn("freight_value", F.lit("0.00"))
+    land_drops(corrected, ORDER_ITEMS, job.landing)
+    for _ in range(2):
+        job.replace(dt.date(2024, 1, 2))
+        _same_facts(job, tables | {"raw_order_items": items.where(~second).unionByName(corrected)})
+
+
+def test_merged_files_hold_the_same_rows(spark, tmp_path):
+    tables = history_tables(spark)
+    store = RawStore(spark, str(tmp_path / "store"))
+    store.add(tables, by=LOAD)
+
+    def rows():
+        reader = RawStore(spark, store.root)
+        return [{name: sorted(map(str, read(name).collect())) for name in reader.specs} for read in (reader.read, reader.rejected)]
+
+    files = lambda: {n: store.files(n).count() for n in store.specs}
+    before, many = rows(), files()
+    assert many["raw_orders"] >= 3 and store.compact()
+    assert rows() == before and files()["raw_orders"] == 1 and all(n <= many[t] for t, n in files().items())
+    assert not store.compact() and rows() == before
+    assert len(list((tmp_path / "store" / "raw_orders").glob("*/period=*"))) == 1  # superseded files are gone
 
 
 def test_changed_orders_are_those_whose_rows_differ(spark):

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from mercato.schemas import CUSTOMERS, ORDERS
 from mercato.sources.csv import read_csv, write_csv
-from mercato.sources.ingest import land_drops, land_partitioned, load_raw, read_landed
+from mercato.sources.ingest import land_drops, land_partitioned, read_landed
+from mercato.sources.raw_store import RawStore
 
 from .builders import frame, ts
 
@@ -46,12 +47,14 @@ def test_typed_load_keeps_rejects_apart(spark, tmp_path):
             ("o1", "c1", "delivered", "2023-12-30T10:00:00", None, None, "2024-01-01 09:00:00", None, t2),
         ],
     )
-    landing = land_drops(raw, ORDERS, str(tmp_path / "landing"))
-    result = load_raw(spark, ORDERS, landing, str(tmp_path / "store"))
-    accepted = sorted((r["order_id"], r["order_status"], r["loaded_at"]) for r in result.accepted.collect())
+    land_drops(raw, ORDERS, str(tmp_path / "landing"))
+    store = RawStore(spark, str(tmp_path / "store"))
+    store.load(str(tmp_path / "landing"))
+    accepted = sorted((r["order_id"], r["order_status"], r["loaded_at"]) for r in store.read("raw_orders").collect())
     assert accepted == [("o1", "delivered", t2), ("o1", "shipped", t1)]
-    assert sorted(r["order_id"] for r in result.rejected.collect()) == ["o2", "o3"]
-    counts = {r["loaded_at"]: (r["accepted_rows"], r["rejected_rows"], r["total_rows"]) for r in result.counts.collect()}
+    rejected = {r["order_id"]: (r["order_purchase_timestamp"], r["loaded_at"]) for r in store.rejected("raw_orders").collect()}
+    assert rejected == {"o2": ("not-a-date", t1), "o3": ("", t2)}
+    counts = {r["loaded_at"]: (r["accepted_rows"], r["rejected_rows"], r["total_rows"]) for r in store.load_log().collect()}
     assert counts == {t1: (1, 1, 1), t2: (1, 1, 2)}
 
 
