@@ -1,13 +1,15 @@
 """Toxicity by nearest labelled examples.
 
-A document's terms are its words and their first letters, so that a stem with
-any ending counts.  Of all terms, those that mark toxic examples make up the
-vocabulary.  Texts are compared by the cosine of their TF-IDF vectors over
-it.  An inverted index of the examples keeps for each term the highest weight
-in each block of examples; blocks that cannot hold one of the nearest
-examples are skipped, and the result is exact.  The nearest examples vote with
-weights that fall with distance, and a logistic curve fitted to the examples'
-own leave-one-out votes turns a vote into a probability.
+A document's terms are all its words, and the first letters of words where
+they mark toxic examples, so that a stem with any ending counts.  Texts are
+compared by the cosine of their TF-IDF vectors over all terms, in which those
+that mark toxic examples weigh more.  An inverted index of the examples keeps
+for each term the highest weight in each block of examples that holds it; blocks
+that cannot hold one of the nearest examples are skipped, and the result is
+exact.  Terms that very many examples share are no use there and are kept as a
+matrix instead.  The nearest examples vote with weights that fall with
+distance, and a logistic curve fitted to the examples' own leave-one-out votes
+turns a vote into a probability.
 """
 
 from __future__ import annotations
@@ -18,94 +20,143 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from mercato.llm import text as tx
 from mercato.llm.arrays import Totals
-from mercato.plans.store import run_folder
+from mercato.plans.store import computed_once
 
 PREFIXES = (4, 6)
 BLOCK = 64
+#: The power of the cosine that says how far a text is a copy.
+COPY = 32
+#: Texts that meet the matrix of frequent terms at a time.
+TEXTS = 64
+
+
+def _ranges(first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, ``n`` of them, one range after the other."""
+    return np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
 
 
 class ExampleIndex:
     """Labelled examples, searchable by exact TF-IDF cosine."""
 
-    def __init__(self, vocabulary: np.ndarray, ids: np.ndarray, toxic: np.ndarray, example: np.ndarray, term: np.ndarray, count: np.ndarray, k: int):
-        """Entry i says that example ``example[i]`` has vocabulary term ``term[i]`` ``count[i]`` times."""
-        self.vocabulary, self.k = vocabulary, k
-        n = len(ids)
-        frequency = np.bincount(term, minlength=len(vocabulary))
-        self.idf = np.log((n + 1) / (frequency + 1)) + 0.1
-        # Examples with the same strongest term lie together, so that few blocks hold any one term.
+    def __init__(
+        self, ids: pa.Array, toxic: np.ndarray, example: np.ndarray, code: np.ndarray, count: np.ndarray, raised: np.ndarray,
+        k: int, plain: float = 0.05, shared: float = 0.04, calibrated: int = 3_000,
+    ):
+        """Entry i says that example ``example[i]`` has the term with hash ``code[i]`` ``count[i]`` times.
+
+        Terms other than the ``raised`` ones weigh ``plain`` times as much;
+        terms in more than a share ``shared`` of the examples are frequent.
+        """
+        self.k, self.raised, n = k, raised, len(ids)
+        self.vocabulary, term = np.unique(code, return_inverse=True)
+        frequency = np.bincount(term, minlength=len(self.vocabulary))
+        self.idf = (np.log((n + 1) / (frequency + 1)) + 0.1) * np.where(np.isin(self.vocabulary, raised), 1, plain)
+        self.unseen = (np.log(n + 1) + 0.1) * plain
         weight = (1 + np.log(count)) * self.idf[term]
-        strongest = np.full(n, len(vocabulary))
+        norm = np.sqrt(np.bincount(example, weight**2, n))
+        # Examples with the same strongest term lie together, so that few blocks hold any one term.
+        strongest = np.full(n, len(self.vocabulary))
         order = np.argsort(weight, kind="stable")
         strongest[example[order]] = term[order]
+        order = np.argsort(strongest, kind="stable")
         place = np.empty(n, np.int64)
-        place[np.argsort(strongest, kind="stable")] = np.arange(n)
-        self.ids, self.toxic = np.empty_like(ids), np.empty(n)
-        self.ids[place], self.toxic[place] = ids, toxic
-        example = place[example]
-        norm = np.sqrt(np.bincount(example, weight**2, n))
-        weight = weight / norm[example]
-        without = norm == 0
+        place[order] = np.arange(n)
+        self.ids, self.toxic = ids.take(pa.array(order)), toxic[order]
+        weight, example = weight / norm[example], place[example]
+        without = norm[order] == 0
         self.rest = (self.toxic[without].sum() + 0.5 * (n > 0)) / (without.sum() + 1 + 20 * (n > 0))
         self.blocks = max(1, -(-n // BLOCK))
-        order = np.lexsort((example, term))
-        self.example, self.weight = example[order], weight[order]
+
+        often = frequency > max(shared * n, 1)
+        self.column = np.where(often, np.cumsum(often) - 1, -1)
+        self.matrix = np.zeros((self.blocks * BLOCK, int(often.sum())), np.float32)
+        dense = often[term]
+        self.matrix[example[dense], self.column[term[dense]]] = weight[dense]
+        order = np.flatnonzero(~dense)
+        order = order[np.lexsort((example[order], term[order]))]
+        self.example, self.weight = example[order].astype(np.int32), weight[order].astype(np.float32)
         cell = term[order] * self.blocks + self.example // BLOCK
-        self.first = np.searchsorted(cell, np.arange(len(vocabulary) * self.blocks + 1))
-        self.most = np.zeros(len(vocabulary) * self.blocks)
-        np.maximum.at(self.most, cell, self.weight)
-        self.most = self.most.reshape(len(vocabulary), self.blocks)
+        cells, first = np.unique(cell, return_index=True)
+        self.cell_first = np.append(first, len(order))
+        self.cell_block = (cells % self.blocks).astype(np.int32)
+        self.cell_most = np.maximum.reduceat(self.weight, first) if len(first) else self.weight
+        self.term_first = np.searchsorted(cells, np.arange(len(self.vocabulary) + 1) * self.blocks)
         self.slope, self.offset = 1.0, 0.0
-        self._calibrate(term[order])
+        self._calibrate(example, term, weight, calibrated)
 
-    def vector(self, term: np.ndarray, count: np.ndarray) -> np.ndarray:
-        weight = (1 + np.log(count)) * self.idf[term]
-        return weight / np.sqrt(weight @ weight)
-
-    def nearest(self, term: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k examples with the highest cosine above 0, best first; ties go to the one stored first."""
-        bound = weight @ self.most[term]
-        order = np.argsort(-bound, kind="stable")
-        best, cosine, at, step = np.empty(0, np.int64), np.empty(0), 0, 4
-        while at < len(order):
-            block = order[at : at + step]
+    def _nearest(self, term: np.ndarray, weight: np.ndarray, common: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The k examples with the highest cosine above 0, best first; ties go to the one stored first.
+
+        ``common`` has every example's share from frequent terms; ``term`` holds the others.
+        """
+        n = self.term_first[term + 1] - self.term_first[term]
+        cell, weight = _ranges(self.term_first[term], n), np.repeat(weight, n)
+        block = self.cell_block[cell]
+        bound = common.reshape(-1, BLOCK).max(axis=1) + np.bincount(block, weight * self.cell_most[cell], self.blocks)
+        order, rank = np.argsort(-bound, kind="stable"), np.empty(self.blocks, np.int64)
+        rank[order] = np.arange(self.blocks)
+        best, cosine, at, step = np.empty(0, np.int64), np.empty(0), 0, 8
+        while at < self.blocks:
             least = cosine[k - 1] if len(cosine) >= k else 0.0
-            block = block[bound[block] >= max(least - 1e-12, 1e-12)]
-            if not len(block):
+            until = min(at + step, int(np.searchsorted(-bound[order], -max(least - 1e-6, 1e-6), "right")))
+            if until <= at:
                 break
-            cell = term[:, None] * self.blocks + block
-            first, n = self.first[cell].ravel(), (self.first[cell + 1] - self.first[cell]).ravel()
-            entry = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-            each = np.repeat(np.repeat(weight, len(block)), n) * self.weight[entry]
-            found, back = np.unique(self.example[entry], return_inverse=True)
-            best = np.concatenate([best, found])
-            cosine = np.concatenate([cosine, np.bincount(back, each, len(found))])
-            keep = np.lexsort((best, -cosine.round(12)))[:k]
+            own = np.flatnonzero((rank[block] >= at) & (rank[block] < until))
+            n = self.cell_first[cell[own] + 1] - self.cell_first[cell[own]]
+            entry = _ranges(self.cell_first[cell[own]], n)
+            # Places within the blocks at hand, in their order.
+            place = rank[block[own]].repeat(n) * BLOCK + self.example[entry] % BLOCK - at * BLOCK
+            found = np.bincount(place, weight[own].repeat(n) * self.weight[entry], (until - at) * BLOCK)
+            member = (order[at:until, None] * BLOCK + np.arange(BLOCK)).ravel()
+            found = (found + common[member]).round(6)
+            some = np.flatnonzero(found > max(least - 1e-6, 0))
+            if len(some) > 4 * k:
+                some = some[found[some] >= np.partition(found[some], len(some) - k)[len(some) - k]]
+            best, cosine = np.concatenate([best, member[some]]), np.concatenate([cosine, found[some]])
+            keep = np.lexsort((best, -cosine))[:k]
             best, cosine = best[keep], cosine[keep]
-            at, step = at + step, step * 4
+            at, step = until, step * 4
         return best, cosine
 
+    def nearest(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, texts: int, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text its k nearest examples and their cosines; entry i gives a term of text ``text[i]``."""
+        for a in range(0, texts, TEXTS):
+            first, last = np.searchsorted(text, (a, min(a + TEXTS, texts)))
+            own, column = slice(first, last), self.column[term[first:last]]
+            often = column >= 0
+            queries = np.zeros((min(TEXTS, texts - a), self.matrix.shape[1]), np.float32)
+            queries[text[own][often] - a, column[often]] = weight[own][often]
+            common = queries @ self.matrix.T
+            rare = np.flatnonzero(~often) + first
+            bounds = np.searchsorted(text[rare], np.arange(a, a + len(queries) + 1))
+            for i, shares in enumerate(common):
+                part = rare[bounds[i] : bounds[i + 1]]
+                yield self._nearest(term[part], weight[part], shares, k)
+
     def vote(self, example: np.ndarray, cosine: np.ndarray) -> float:
         """The toxic share of the examples' votes; the share among examples without terms votes too."""
-        weight = 1 / (1.05 - np.minimum(cosine, 1))
+        weight = 1 / (1.02 - np.minimum(cosine, 1)) ** 2
         return float((weight @ self.toxic[example] + self.rest) / (weight.sum() + 1))
 
-    def _calibrate(self, term: np.ndarray) -> None:
-        order = np.argsort(self.example, kind="stable")
-        bounds = np.searchsorted(self.example[order], np.arange(len(self.ids) + 1))
-        votes = np.full(len(self.ids), self.rest)
-        for i in np.flatnonzero(np.diff(bounds)):
-            own = order[bounds[i] : bounds[i + 1]]
-            found, cosine = self.nearest(term[own], self.weight[own], self.k + 1)
-            others = found != i
-            votes[i] = self.vote(found[others][: self.k], cosine[others][: self.k])
-        if not 0 < self.toxic.sum() < len(self.toxic):
+    def _calibrate(self, example: np.ndarray, term: np.ndarray, weight: np.ndarray, most: int) -> None:
+        n = len(self.ids)
+        if not 0 < self.toxic.sum() < n:
             return
-        x = np.stack([_logit(votes), np.ones(len(votes))], 1)
-        target = np.where(self.toxic > 0, 1 - 1 / (self.toxic.sum() + 2), 1 / (len(votes) - self.toxic.sum() + 2))
+        chosen = np.unique(np.linspace(0, n - 1, min(n, most)).astype(np.int64))
+        number = np.full(n, -1)
+        number[chosen] = np.arange(len(chosen))
+        own = np.flatnonzero(number[example] >= 0)
+        own = own[np.argsort(number[example[own]], kind="stable")]
+        votes, toxic = [], self.toxic[chosen]
+        for i, (found, cosine) in zip(chosen, self.nearest(number[example[own]], term[own], weight[own], len(chosen), self.k + 1), strict=True):
+            others = found != i
+            votes.append(self.vote(found[others][: self.k], cosine[others][: self.k]))
+        x = np.stack([_logit(np.array(votes)), np.ones(len(votes))], 1)
+        target = np.where(toxic > 0, 1 - 1 / (toxic.sum() + 2), 1 / (len(votes) - toxic.sum() + 2))
         b = np.array([1.0, 0.0])
         for _ in range(25):
             p = 1 / (1 + np.exp(-x @ b))
@@ -115,35 +166,49 @@ class ExampleIndex:
 
     def score(self, texts: pa.Array) -> list:
         """Probabilities, and the ids and cosines of the examples that speak for them."""
-        text, term, count = count_terms(self.vocabulary, texts)
-        bounds = np.searchsorted(text, np.arange(len(texts) + 1))
-        votes, ids, cosines = np.full(len(texts), self.rest), [[]] * len(texts), [[]] * len(texts)
-        for i in np.flatnonzero(np.diff(bounds)):
-            own = slice(bounds[i], bounds[i + 1])
-            found, cosine = self.nearest(term[own], self.vector(term[own], count[own]), self.k)
-            votes[i], ids[i], cosines[i] = self.vote(found, cosine), self.ids[found], cosine
+        text, code, count = terms(texts, self.raised)
+        at = np.minimum(np.searchsorted(self.vocabulary, code), max(len(self.vocabulary) - 1, 0))
+        known = np.flatnonzero(self.vocabulary[at] == code) if len(self.vocabulary) else np.empty(0, np.int64)
+        # Words that no example has make a text less like any example.
+        idf = np.full(len(code), self.unseen)
+        idf[known] = self.idf[at[known]]
+        weight = (1 + np.log(count)) * idf
+        norm = np.sqrt(np.bincount(text, weight**2, len(texts)))
+        found = list(self.nearest(text[known], at[known], weight[known] / norm[text[known]], len(texts), self.k))
+        votes = np.array([self.vote(*f) for f in found])
         score = 1 / (1 + np.exp(-(self.slope * _logit(votes) + self.offset)))
-        return [score, pa.array(ids, pa.list_(pa.int64())), pa.array(cosines, pa.list_(pa.float64()))]
+        for i, (example, cosine) in enumerate(found):
+            if len(cosine):
+                # The closer a text comes to being a copy, the more the copied examples' own labels decide.
+                same = cosine[0] ** COPY
+                score[i] = same * self.toxic[example[cosine == cosine[0]]].mean() + (1 - same) * score[i]
+        places = pa.array(np.concatenate([np.empty(0, np.int64), *(f for f, _ in found)]))
+        bounds = pa.array(np.cumsum([0, *(len(f) for f, _ in found)]), pa.int32())
+        cosines = pa.array(np.concatenate([np.empty(0), *(c for _, c in found)]))
+        return [score, pa.ListArray.from_arrays(bounds, self.ids.take(places)), pa.ListArray.from_arrays(bounds, cosines)]
 
 
 def _logit(p: np.ndarray) -> np.ndarray:
     return np.log(p / (1 - p))
 
 
-def count_terms(vocabulary: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The terms of a sorted vocabulary in each text: text, term and count, in order of texts."""
-    if not len(vocabulary):
-        return (np.empty(0, np.int64),) * 3
+def terms(texts: pa.Array, raised: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All words of each text, and those of its beginnings of words that are ``raised``: text, hash and count."""
     w = tx.words(texts, tx.LETTERS, tx.FOLDED, PREFIXES)
-    code, text = w.code.ravel(), np.repeat(w.texts(), len(PREFIXES) + 1)
-    # A table of 2**16 marks rules out nearly all terms without a search.
+    text = w.texts()
     marked = np.zeros(1 << 16, bool)
-    marked[vocabulary & np.uint64(0xFFFF)] = True
-    some = np.flatnonzero(marked[code & np.uint64(0xFFFF)])
-    at = np.minimum(np.searchsorted(vocabulary, code[some]), len(vocabulary) - 1)
-    hit = vocabulary[at] == code[some]
-    pair, n = np.unique(text[some[hit]] * len(vocabulary) + at[hit], return_counts=True)
-    return pair // len(vocabulary), pair % len(vocabulary), n
+    marked[raised & np.uint64(0xFFFF)] = True
+    codes, owners = [w.code[:, -1]], [text]
+    for i in range(len(PREFIXES)):
+        some = np.flatnonzero(marked[w.code[:, i] & np.uint64(0xFFFF)])
+        some = some[np.isin(w.code[some, i], raised)]
+        codes.append(w.code[some, i])
+        owners.append(text[some])
+    code, text = np.concatenate(codes), np.concatenate(owners)
+    order = np.lexsort((code, text))
+    code, text = code[order], text[order]
+    new = np.flatnonzero(np.diff(code, prepend=0).astype(bool) | np.diff(text, prepend=-1).astype(bool))
+    return text[new], code[new], np.diff(new, append=len(code))
 
 
 def _document_frequencies(examples: DataFrame) -> DataFrame:
@@ -183,59 +248,51 @@ def fit(
     text: str = "text",
     label: str = "toxic",
     max_examples: int = 12_000,
-    max_terms: int = 4_096,
     min_evidence: float = 4.0,
     k: int = 15,
 ) -> ExampleIndex:
     """Index labelled documents: at most ``max_examples``, picked by a hash of their id.
 
-    A term joins the vocabulary if the log of how much likelier it is in
-    toxic examples is ``min_evidence`` times its standard error or more; of
-    more than ``max_terms``, the best stay.  As few toxic examples cannot give
+    A term weighs more if the log of how much likelier it is in
+    toxic examples is ``min_evidence`` times its standard error or more.  As few toxic examples cannot give
     much evidence, half the root of their number is enough.  A document with several labels is
-    toxic if one says so; null ids and labels are left out.  Without
+    toxic if one says so, and of several texts the smallest counts; null ids and labels are left out.  Without
     labelled documents every text gets the same score.
     """
-    spark = documents.sparkSession
     picked = labels.select(F.col(id).alias("__id"), F.col(label).cast("int").alias("toxic")).dropna()
     picked = picked.groupBy("__id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("__id"), "__id").limit(max_examples)
-    folder = run_folder(spark, "toxicity-examples")
-    (
-        documents.select(F.col(id).alias("__id"), F.col(text).cast("string").alias("text"))
-        .join(F.broadcast(picked), "__id").dropDuplicates(["__id"]).write.parquet(folder)
-    )
-    examples = spark.read.parquet(folder)
+    known = documents.select(F.col(id).alias("__id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text")).join(F.broadcast(picked), "__id")
+    examples = computed_once(known.groupBy("__id", "toxic").agg(F.min("text").alias("text")), "toxicity-examples")
     sizes = {r.toxic: r["count"] for r in examples.groupBy("toxic").count().collect()}
     likelier = F.log((F.col("toxic") + 0.5) / (sizes.get(1, 0) + 1)) - F.log((F.col("other") + 0.5) / (sizes.get(0, 0) + 1))
     error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("other") + 0.5))
     enough = min(min_evidence, sizes.get(1, 0) ** 0.5 / 2)
-    terms = (
-        _document_frequencies(examples).select("term", (likelier / error).alias("evidence"))
-        .where(F.col("evidence") >= enough).orderBy(F.desc("evidence"), "term").limit(max_terms).collect()
-    )
-    vocabulary = np.sort(np.array([r.term for r in terms], np.int64).view(np.uint64))
+    marking = _document_frequencies(examples).where(likelier / error >= enough).select("term").toArrow().column("term")
+    raised = np.sort(marking.to_numpy().view(np.uint64))
 
     def count(texts: pa.Array) -> list:
-        found = count_terms(vocabulary, texts)
-        bounds = np.searchsorted(found[0], np.arange(len(texts) + 1)).astype(np.int32)
-        return [pa.ListArray.from_arrays(bounds, pa.array(x.astype(np.int64))) for x in found[1:]]
+        owner, code, n = terms(texts, raised)
+        bounds = pa.array(np.searchsorted(owner, np.arange(len(texts) + 1)), pa.int32())
+        return [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (code.view(np.int64), n.astype(np.int32))]
 
-    rows = tx.with_text_columns(examples, "text", "terms array<long>, counts array<long>", count).orderBy("__id").collect()
-    lengths = [len(r.terms) for r in rows]
-    flat = lambda name: np.array([x for r in rows for x in r[name]], np.int64)
+    # Bounded by the number of examples.
+    rows = tx.with_text_columns(examples, "text", "codes array<long>, counts array<int>", count).orderBy("__id").toArrow().combine_chunks()
+    column = lambda name: rows.column(name).combine_chunks()
+    codes, counts = column("codes"), column("counts")
     return ExampleIndex(
-        vocabulary, np.array([r["__id"] for r in rows], np.int64), np.array([r.toxic for r in rows], float),
-        np.repeat(np.arange(len(rows)), lengths), flat("terms"), flat("counts"), k,
+        column("__id"), column("toxic").to_numpy(zero_copy_only=False).astype(float), np.repeat(np.arange(len(rows)), np.diff(codes.offsets.to_numpy())),
+        codes.flatten().to_numpy(zero_copy_only=False).view(np.uint64), counts.flatten().to_numpy(zero_copy_only=False), raised, k,
     )
 
 
 def score(documents: DataFrame, index: ExampleIndex, text: str = "text", keep_text: bool = False) -> DataFrame:
     """All documents with toxicity (0 to 1), and the nearest examples' ids and cosines as evidence.
 
-    Repeated rows stay and score alike.  A text without a vocabulary term,
-    also a null or empty one, gets the score of such examples and no
+    Repeated rows stay and score alike.  A text that shares no word with an
+    example, also a null or empty one, gets the score of such examples and no
     evidence.  Input columns with one of the new names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(index)
-    schema = "toxicity double, nearest_ids array<long>, nearest_cosines array<double>"
+    kind = from_arrow_type(index.ids.type).simpleString()
+    schema = f"toxicity double, nearest_ids array<{kind}>, nearest_cosines array<double>"
     return tx.with_text_columns(documents, text, schema, lambda texts: shared.value.score(texts), keep_text)

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 from collections import Counter
+from dataclasses import replace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from mercato.llm import language_id, language_model, quality, toxicity
+from mercato.llm.arrays import store
 
 TEXTS = ["The cat sat on the mat", "the cat ate", None, "", "a dog\nsat on the log log log", "the dog the dog the dog"] * 2 + ["zebra"]
 
@@ -36,10 +40,12 @@ def test_bigram_model_equals_the_formula(spark, part_bytes):
     words = [*before, "unseen"]
     assert all(abs(sum(chance(a, b) for b in words) - 1) < 1e-9 for a in words)
     asked = ["the cat sat", "unseen the dog zebra unseen unseen log", "", None]
-    tokens, known, _, score = language_model.Lookup(model).score(pa.array(asked))
+    count = Counter(b for _, b in pairs.elements())
+    tokens, known, base, score = language_model.Lookup(model).score(pa.array(asked))
     for i, text in enumerate(asked):
         run = ["</s>", *(text or "").split(), "</s>"]
         assert tokens[i] == len(run) - 1 and known[i] == sum(w in before for w in run[1:])
+        assert base[i] == pytest.approx(sum(math.log10((count[w] + 1) / (count.total() + len(count) + 1)) for w in run[1:]))
         assert score[i] == pytest.approx(sum(math.log10(chance(a, b)) for a, b in zip(run, run[1:], strict=False)), abs=1e-5)
 
 
@@ -75,21 +81,55 @@ def test_toxic_stems_are_found_with_any_ending(spark):
     assert all(len(r.nearest_ids) > 0 for r in held if r.doc_id % 4 == 0)
 
 
-def test_nearest_examples_are_exact(spark):
-    import numpy as np
-
+@pytest.mark.parametrize("shared", [0.04, 0.5, 1.0])
+def test_nearest_examples_are_exact(shared):
     rng = np.random.default_rng(3)
-    n, terms = 400, 30
-    grid = rng.poisson(0.15, (n, terms))
+    n, terms = 400, 60
+    grid = rng.poisson(np.linspace(0.005, 0.6, terms), (n, terms))
     example, term = np.nonzero(grid)
-    index = toxicity.ExampleIndex(np.arange(terms, dtype=np.uint64), np.arange(n), (rng.random(n) < 0.3).astype(float), example, term, grid[example, term], 7)
+    codes = np.arange(terms, dtype=np.uint64) * np.uint64(7)
+    index = toxicity.ExampleIndex(pa.array(range(n)), (rng.random(n) < 0.3).astype(float), example, codes[term], grid[example, term], codes[::9], 7, shared=shared)
     weights = np.where(grid > 0, 1 + np.log(np.maximum(grid, 1)), 0) * index.idf
     unit = weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-9)
-    for i in range(0, n, 9):
-        own = np.flatnonzero(grid[i])
-        if len(own):
-            _, cosine = index.nearest(own, index.vector(own, grid[i, own]), 7)
-            assert np.allclose(cosine, np.sort((unit @ unit[i]))[::-1][:7][: len(cosine)])
+    found = list(index.nearest(example, term, unit[example, term], n, 7))
+    ids, cosines = index.ids.to_numpy(), unit @ unit.T
+    for i, (places, cosine) in enumerate(found):
+        assert np.allclose(cosine, np.sort(cosines[i])[::-1][:7][: len(cosine)], atol=1e-5) and np.allclose(cosines[i][ids[places]], cosine, atol=1e-5)
+        assert len(cosine) == min(7, np.count_nonzero(cosines[i] > 1e-5))
+
+
+def test_copies_of_examples_find_them_first(spark):
+    rng = random.Random(6)
+    common = _invented(rng, "abcdefghij", 40).split()
+    # Each text has rare words of its own; no word marks toxic texts.
+    texts = {f"d{i}": " ".join([*(rng.choice(common) for _ in range(30)), _invented(rng, "qrstuvw", 3)]) for i in range(400)}
+    documents = spark.createDataFrame([*texts.items(), *((f"copy {i}", t) for i, t in texts.items()), ("d0", "zz another text with this id")], "doc_id string, text string")
+    labels = spark.createDataFrame([(i, int(n % 10 == 0)) for n, i in enumerate(texts)], "doc_id string, toxic int")
+    found = {r.doc_id: r for r in toxicity.score(documents, toxicity.fit(documents, labels)).collect()}
+    for n, i in enumerate(texts):
+        copy = found[f"copy {i}"]
+        assert copy.nearest_ids[0] == i and copy.nearest_cosines[0] == pytest.approx(1, abs=1e-5)
+        assert (copy.toxicity >= 0.7) == (n % 10 == 0)
+
+
+def test_large_models_open_few_files_and_hold_large_counts(spark, tmp_path):
+    rng = random.Random(7)
+    texts = [" ".join(str(rng.randint(0, 3000)) for _ in range(300)) for _ in range(20)]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    small, whole = language_model.train(rows, part_bytes=40), language_model.train(rows)
+    assert len(small.words) + len(small.pairs) > 1500
+    score = lambda model: language_model.Lookup(model).score(pa.array(texts))
+    for a, b in zip(score(small), score(whole), strict=True):
+        assert np.allclose(a, b)
+    assert len(os.listdir("/proc/self/fd")) < 700
+    counts = np.fromfile(whole.words[0][1].removeprefix("file:"), np.uint64)
+    often = store(str(tmp_path), counts + np.uint64(1 << 33))
+    keys, _, *rest = whole.words[0]
+    much = replace(whole, words=((keys, often, *rest),), tokens=whole.tokens + (len(counts) << 33))
+    base = language_model.Lookup(much).score(pa.array(texts[:1]))[2][0]
+    own = Counter(w for t in texts for w in t.split())
+    expected = [np.log10((c + (1 << 33) + 1) / (much.tokens + much.types + 1)) for c in [*(own[w] for w in texts[0].split()), len(texts)]]
+    assert base == pytest.approx(sum(expected))
 
 
 def test_languages_and_mixtures(spark):
