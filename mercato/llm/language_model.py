@@ -11,7 +11,8 @@ Counting takes three shuffles, each of counts that a task has summed before:
 
 Every part is stored as sorted arrays in the shared folder.  Tasks that score
 texts map them into memory and look up sorted batches of words and pairs, so
-a worker holds in memory only the pages it touches, whatever the model's size.
+a worker holds in memory only the pages it touches, and a bounded number of
+open files, whatever the model's size.
 
 An end token closes each text and also stands before the next one's first
 word.  Words that the model has never seen share one type.
@@ -101,15 +102,18 @@ def _divided(keys: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, i
     yield from ((i, int(cut[i]), int(cut[i + 1])) for i in np.flatnonzero(np.diff(cut)))
 
 
+#: What is stored of each word: hash, count, different predecessors, discounts left for unseen successors.
+_KINDS = (np.uint64, np.uint64, np.uint64, np.float32)
+#: Opens an array when it is needed; only so many stay open, however many parts a model has.
+_open = lru_cache(maxsize=256)(mapped)
+
+
 class Lookup:
     """A model's arrays as one worker sees them."""
 
     def __init__(self, model: BigramModel):
         self.model = model
         self.classes, self.codes = np.frombuffer(model.spaced[0], np.uint8), np.frombuffer(model.spaced[1], np.uint64)
-        kinds = (np.uint64, np.uint32, np.uint32, np.float32)
-        self.words = [[mapped(x, k) for x, k in zip(part, kinds, strict=False)] for part in model.words]
-        self.pairs = [(mapped(a, np.uint64), mapped(b, np.uint32)) for a, b in model.pairs]
         self.word_bounds = np.array(model.word_bounds, np.uint64)
         self.pair_bounds = np.array(model.pair_bounds, np.uint64)
         self.end = int(self.ids(np.array([_END]))[0])
@@ -120,21 +124,21 @@ class Lookup:
         found = np.full(len(distinct), -1, np.int64)
         values = [np.zeros(len(distinct)) for _ in columns]
         for i, a, b in _divided(distinct, self.word_bounds):
-            keys = self.words[i][0]
+            keys = _open(self.model.words[i][0], np.uint64)
             if not len(keys):
                 continue
             at = np.minimum(np.searchsorted(keys, distinct[a:b]), len(keys) - 1)
             hit = keys[at] == distinct[a:b]
             found[a:b] = np.where(hit, at + self.model.first_ids[i], -1)
             for value, column in zip(values, columns, strict=True):
-                value[a:b] = np.where(hit, self.words[i][column][at], 0)
+                value[a:b] = np.where(hit, _open(self.model.words[i][column], _KINDS[column])[at], 0)
         return [found[back], *(v[back] for v in values)] if columns else found[back]
 
     def pair_counts(self, keys: np.ndarray) -> np.ndarray:
         distinct, back = np.unique(keys, return_inverse=True)
         found = np.zeros(len(distinct))
         for i, a, b in _divided(distinct, self.pair_bounds):
-            known, counts = self.pairs[i]
+            known, counts = (_open(location, np.uint64) for location in self.model.pairs[i])
             if len(known):
                 at = np.minimum(np.searchsorted(known, distinct[a:b]), len(known) - 1)
                 found[a:b] = np.where(known[at] == distinct[a:b], counts[at], 0)
@@ -166,7 +170,7 @@ class Lookup:
 
 @lru_cache(maxsize=1)
 def opened(model: BigramModel) -> Lookup:
-    """The model's arrays, mapped once for each Python worker."""
+    """The model as kept by each Python worker."""
     return Lookup(model)
 
 
@@ -193,7 +197,7 @@ def _count_words(texts: DataFrame, folder: str, parts: int, share: int, spaced:
         at = np.searchsorted(mass, steps, "right")
         into = (steps - (mass[at] - counts[at])) / counts[at]
         return pa.table({
-            "part": [rows["part"][0].as_py()], "keys": [store(folder, keys)], "counts": [store(folder, counts.astype(np.uint32))],
+            "part": [rows["part"][0].as_py()], "keys": [store(folder, keys)], "counts": [store(folder, counts)],
             "types": [len(keys)], "tokens": [int(mass[-1])], "cut_ids": [at.tolist()], "cut_into": [into.tolist()],
         })
 
@@ -229,7 +233,7 @@ def _count_pairs(texts: DataFrame, folder: str, vocabulary: BigramModel) -> Data
         keys, counts = total_by_key(keys, np.concatenate([unpack(x.as_py()) for x in rows["counts"]]))
         out = [{
             "part": rows["part"][0].as_py(), "kind": _SIZES, "keys": store(folder, keys).encode(),
-            "counts": store(folder, counts.astype(np.uint32)).encode(), "sizes": [len(keys), *_occurring(counts)],
+            "counts": store(folder, counts).encode(), "sizes": [len(keys), *_occurring(counts)],
         }]
         # In how many pairs a word comes first, apart for pairs that occur once, twice and more often.
         follow = total_by_key((keys >> _HALF) * np.uint64(4) + np.minimum(counts, 3))
@@ -261,7 +265,7 @@ def _smooth_words(rows: DataFrame, folder: str, vocabulary: BigramModel, types:
                     own = (ids & np.uint64(3)) == often
                     left[(ids[own] >> np.uint64(2)).astype(np.int64) - firsts[part]] += n[own] * kept[often]
         return pa.table({
-            "part": [part], "preceding": [store(folder, preceding.astype(np.uint32))],
+            "part": [part], "preceding": [store(folder, preceding.astype(np.uint64))],
             "left": [store(folder, left.astype(np.float32))], "sizes": [_occurring(preceding)],
         })
 
