@@ -67,8 +67,7 @@ def license_scan(spark: SparkSession, root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Each document's perplexity under a model of trusted texts, its language's limit, and whether it is accepted."""
     documents = _read(spark, root, "documents").select("doc_id", "text", "lang")
-    fitted = quality.fit(documents, _read(spark, root, "labels").where("quality = 1"))
-    return quality.classify(documents, fitted).drop("text")
+    return quality.judge(documents, _read(spark, root, "labels").where("quality = 1"))
 
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -148,8 +147,8 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, root: str) -> DataFram
 
 def drop_low_quality(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Documents that read like trusted ones."""
-    fitted = quality.fit(documents, _read(spark, root, "labels").where("quality = 1"))
-    return quality.classify(documents, fitted).where("accepted").select(*documents.columns)
+    judged = quality.judge(documents, _read(spark, root, "labels").where("quality = 1"), keep_text=True)
+    return judged.where("accepted").select(*documents.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:

@@ -142,6 +142,15 @@ def test_languages_and_mixtures(spark):
     assert found[2].languages == ["one", "two"] and 0.6 < found[2].language_share < 0.73
 
 
+def test_all_languages_of_a_mixture_are_found(spark):
+    rng, alphabets = random.Random(3), ("abc", "def", "ghi", "jkl", "mno", "pqr", "stu")
+    rows = [(_invented(rng, letters, 50), letters) for _ in range(20) for letters in alphabets]
+    model = language_id.fit(spark.createDataFrame(rows, "text string, lang string"))
+    mixed = " ".join(_invented(rng, letters, 60) for letters in alphabets)
+    found = language_id.identify(spark.createDataFrame([(mixed,)], "text string"), model).first()
+    assert sorted(found.languages) == list(alphabets) and all(abs(share - 1 / 7) < 0.03 for share in found.language_shares)
+
+
 def test_quality_rejects_text_unlike_the_trusted(spark):
     rng = random.Random(4)
     vocabulary = _invented(rng, "abcdefgh", 80).split()
@@ -152,6 +161,9 @@ def test_quality_rejects_text_unlike_the_trusted(spark):
     found = {r.doc_id: r.accepted for r in quality.classify(documents, fitted).collect()}
     assert len(found) == 522 and not any(found[1000 + i] for i in range(20))
     assert sum(found[i] for i in range(500)) > 480
+    judged = quality.judge(documents, documents.where("doc_id < 400").select("doc_id"), min_texts=30)
+    assert judged.columns == ["doc_id", "lang", "n_tokens", "perplexity", "perplexity_limit", "accepted"]
+    assert {r.doc_id: r.accepted for r in judged.collect()} == found
 
 
 def test_rare_languages_get_limits_from_all_their_trusted_texts(spark):
