@@ -123,11 +123,13 @@ def infer(texts: pa.Array, model: Languages, rounds: int = 8, charge: float = 4.
             mix = (np.add.reduceat(each, first, axis=0) + 0.01 / size) / (words + 0.01)[:, None]
         rank = np.argsort(np.argsort(-mix, axis=1, kind="stable"), axis=1)
         best, chosen = np.full(len(some), -np.inf), np.ones(len(some), np.int64)
-        for k in range(1, min(size, 5) + 1):
+        for k in range(1, size + 1):
             part = np.where(rank < k, mix, 0)
             part /= part.sum(axis=1, keepdims=True)
             value = np.add.reduceat(np.log((likely * part[text]).sum(axis=1) + 1e-300), first) - charge * k * np.log(words + 1)
             better = value > best
+            if not better.any():
+                break
             best[better], chosen[better] = value[better], k
         part = np.where(rank < chosen[:, None], mix, 0)
         part /= part.sum(axis=1, keepdims=True)
