@@ -80,7 +80,8 @@ class Totals:
         return total_by_key(*(np.concatenate(x) for x in zip(*self.parts, strict=True)))
 
 
-def _file(location: str) -> tuple[fs.FileSystem, str]:
+def located(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a location, and the path there."""
     if location.startswith("file:"):
         return fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
     if location.startswith("/"):
@@ -90,7 +91,7 @@ def _file(location: str) -> tuple[fs.FileSystem, str]:
 
 def store(folder: str, values: np.ndarray) -> str:
     """Write an array into a folder that all workers share; returns its location."""
-    system, path = _file(folder)
+    system, path = located(folder)
     system.create_dir(path, recursive=True)
     name = uuid.uuid4().hex
     with system.open_output_stream(f"{path}/{name}") as out:
@@ -104,7 +105,7 @@ def mapped(location: str, dtype) -> np.ndarray:
     From a folder that isn't mounted, the file is first copied to a nameless
     local one, which vanishes with the mapping.
     """
-    system, path = _file(location)
+    system, path = located(location)
     if not system.get_file_info(path).size:
         return np.empty(0, dtype)
     if isinstance(system, fs.LocalFileSystem):

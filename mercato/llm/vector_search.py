@@ -14,9 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset as ds
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercato.llm.arrays import located
+from mercato.plans.store import computed_once, run_folder
+
 #: Candidates whose dimensions lie together.
 CHUNK = 8192
 
@@ -91,12 +96,15 @@ def nearest(
     a repeated query row is answered once.  All rows are read once for
     every ``queries_at_once`` queries, which are all that a task holds.
     """
-    spark = vectors.sparkSession
     rows = vectors.select(F.col(id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     asked = vectors.where(is_query).select(F.col(id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     asked = asked.dropna().distinct()
+    asked = computed_once(asked, "queries")
     blocks = asked.count() // queries_at_once + 1
-    parts = [_search(spark, rows, asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == i), k, scale, step) for i in range(blocks)]
+    # Tasks read their block of queries from the shared folder; none passes through the driver.
+    folder = run_folder(vectors.sparkSession, "query-blocks")
+    asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).repartition(blocks, "block").write.partitionBy("block").parquet(folder)
+    parts = [_search(rows, f"{folder}/block={i}", k, scale, step) for i in range(blocks)]
     found = parts[0]
     for part in parts[1:]:
         found = found.unionByName(part)
@@ -109,13 +117,14 @@ def nearest(
     return ranked.select("query_id", "rank", F.col("vec_id").alias(id), F.col("score").cast("long").alias("score"))
 
 
-def _search(spark, rows: DataFrame, asked: DataFrame, k: int, scale: float, step: int) -> DataFrame:
-    table = asked.toArrow().combine_chunks()
-    batch = table.to_batches()[0] if table.num_rows else pa.RecordBatch.from_arrays([pa.array([], pa.int64()), pa.array([], pa.list_(pa.float64()))], ["id", "vector"])
-    shared = spark.sparkContext.broadcast(list(_matrices(batch, scale)))
-
+def _search(rows: DataFrame, block: str, k: int, scale: float, step: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries = {len(v): Queries(np.arange(len(ids)), ids, v, k + 1, step) for ids, v in shared.value}
+        system, path = located(block)
+        if system.get_file_info(path).type == fs.FileType.NotFound:
+            return
+        # Without threads, all tasks number the queries alike.
+        asked = ds.dataset(path, filesystem=system, format="parquet").to_table(["id", "vector"], use_threads=False).combine_chunks()
+        queries = {len(v): Queries(np.arange(len(ids)), ids, v, k + 1, step) for ids, v in _matrices(asked.to_batches()[0], scale)}
         for batch in batches:
             for a in range(0, batch.num_rows, CHUNK):
                 for ids, matrix in _matrices(batch.slice(a, CHUNK), scale):
