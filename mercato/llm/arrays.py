@@ -7,9 +7,11 @@ repeated after the loss of an executor therefore harms nothing.
 
 from __future__ import annotations
 
+import pickle
 import shutil
 import tempfile
 import uuid
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -114,3 +116,18 @@ def mapped(location: str, dtype) -> np.ndarray:
         shutil.copyfileobj(source, copy)
         copy.flush()
         return np.memmap(copy, dtype, "r")
+
+
+def publish(folder: str, value: object) -> str:
+    """Store an object with its arrays apart, so that workers share one copy of them in memory; returns its location."""
+    buffers: list[pickle.PickleBuffer] = []
+    body = pickle.dumps(value, protocol=5, buffer_callback=buffers.append)
+    names = [store(folder, np.frombuffer(b.raw(), np.uint8)) for b in buffers]
+    return store(folder, np.frombuffer(pickle.dumps((body, names)), np.uint8))
+
+
+@lru_cache(maxsize=1)
+def published(location: str) -> object:
+    """A published object, opened once for each Python worker; its arrays can't be written."""
+    body, names = pickle.loads(mapped(location, np.uint8).tobytes())
+    return pickle.loads(body, buffers=[mapped(name, np.uint8) for name in names])

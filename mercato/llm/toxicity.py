@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from mercato.llm import text as tx
-from mercato.llm.arrays import Totals
-from mercato.plans.store import computed_once
+from mercato.llm.arrays import Totals, publish, published
+from mercato.plans.store import computed_once, run_folder
 
 PREFIXES = (4, 6)
 BLOCK = 64
@@ -81,10 +81,10 @@ class ExampleIndex:
         self.example, self.weight = example[order].astype(np.int32), weight[order].astype(np.float32)
         cell = term[order] * self.blocks + self.example // BLOCK
         cells, first = np.unique(cell, return_index=True)
-        self.cell_first = np.append(first, len(order))
+        self.cell_first = np.append(first, len(order)).astype(np.int32)
         self.cell_block = (cells % self.blocks).astype(np.int32)
         self.cell_most = np.maximum.reduceat(self.weight, first) if len(first) else self.weight
-        self.term_first = np.searchsorted(cells, np.arange(len(self.vocabulary) + 1) * self.blocks)
+        self.term_first = np.searchsorted(cells, np.arange(len(self.vocabulary) + 1) * self.blocks).astype(np.int32)
         self.slope, self.offset = 1.0, 0.0
         self._calibrate(example, term, weight, calibrated)
 
@@ -292,7 +292,7 @@ def score(documents: DataFrame, index: ExampleIndex, text: str = "text", keep_te
     example, also a null or empty one, gets the score of such examples and no
     evidence.  Input columns with one of the new names are replaced.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(index)
+    location = publish(run_folder(documents.sparkSession, "toxicity-index"), index)
     kind = from_arrow_type(index.ids.type).simpleString()
     schema = f"toxicity double, nearest_ids array<{kind}>, nearest_cosines array<double>"
-    return tx.with_text_columns(documents, text, schema, lambda texts: shared.value.score(texts), keep_text)
+    return tx.with_text_columns(documents, text, schema, lambda texts: published(location).score(texts), keep_text)
