@@ -78,8 +78,9 @@ class ExampleIndex:
         self.matrix[example[dense], self.column[term[dense]]] = weight[dense]
         order = np.flatnonzero(~dense)
         order = order[np.lexsort((example[order], term[order]))]
-        self.example, self.weight = example[order].astype(np.int32), weight[order].astype(np.float32)
-        cell = term[order] * self.blocks + self.example // BLOCK
+        # Each entry's row in its block, and its weight.
+        self.row, self.weight = (example[order] % BLOCK).astype(np.int8), weight[order].astype(np.float32)
+        cell = term[order] * self.blocks + example[order] // BLOCK
         cells, first = np.unique(cell, return_index=True)
         self.cell_first = np.append(first, len(order)).astype(np.int32)
         self.cell_block = (cells % self.blocks).astype(np.int32)
@@ -99,17 +100,18 @@ class ExampleIndex:
         bound = common.reshape(-1, BLOCK).max(axis=1) + np.bincount(block, weight * self.cell_most[cell], self.blocks)
         order, rank = np.argsort(-bound, kind="stable"), np.empty(self.blocks, np.int64)
         rank[order] = np.arange(self.blocks)
-        best, cosine, at, step = np.empty(0, np.int64), np.empty(0), 0, 8
+        places = rank[block]
+        best, cosine, at, step = np.empty(0, np.int64), np.empty(0), 0, 16
         while at < self.blocks:
             least = cosine[k - 1] if len(cosine) >= k else 0.0
             until = min(at + step, int(np.searchsorted(-bound[order], -max(least - 1e-6, 1e-6), "right")))
             if until <= at:
                 break
-            own = np.flatnonzero((rank[block] >= at) & (rank[block] < until))
-            n = self.cell_first[cell[own] + 1] - self.cell_first[cell[own]]
-            entry = _ranges(self.cell_first[cell[own]], n)
-            # Places within the blocks at hand, in their order.
-            place = rank[block[own]].repeat(n) * BLOCK + self.example[entry] % BLOCK - at * BLOCK
+            own = np.flatnonzero((places >= at) & (places < until))
+            first = self.cell_first[cell[own]]
+            n = self.cell_first[cell[own] + 1] - first
+            entry, n = _ranges(first, n), n.astype(np.int64)
+            place = ((places[own] - at) * BLOCK).repeat(n) + self.row[entry]
             found = np.bincount(place, weight[own].repeat(n) * self.weight[entry], (until - at) * BLOCK)
             member = (order[at:until, None] * BLOCK + np.arange(BLOCK)).ravel()
             found = (found + common[member]).round(6)
@@ -119,7 +121,8 @@ class ExampleIndex:
             best, cosine = np.concatenate([best, member[some]]), np.concatenate([cosine, found[some]])
             keep = np.lexsort((best, -cosine))[:k]
             best, cosine = best[keep], cosine[keep]
-            at, step = until, step * 4
+            # The first blocks give a limit that is hard to beat; all others that may hold more follow at once.
+            at, step = until, self.blocks
         return best, cosine
 
     def nearest(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, texts: int, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
