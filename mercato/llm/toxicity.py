@@ -15,12 +15,12 @@ turns a vote into a probability.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from mercato.llm import text as tx
 from mercato.llm.arrays import Totals, publish, published
@@ -39,6 +39,13 @@ def _ranges(first: np.ndarray, n: np.ndarray) -> np.ndarray:
     return np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
 
 
+class Examples(NamedTuple):
+    """Where the index of labelled examples lies in the shared folder, if there are any, and the type of their ids."""
+
+    location: str | None
+    id_type: str
+
+
 class ExampleIndex:
     """Labelled examples, searchable by exact TF-IDF cosine."""
 
@@ -253,7 +260,7 @@ def fit(
     max_examples: int = 12_000,
     min_evidence: float = 4.0,
     k: int = 15,
-) -> ExampleIndex:
+) -> Examples:
     """Index labelled documents: at most ``max_examples``, picked by a hash of their id.
 
     A term weighs more if the log of how much likelier it is in
@@ -278,24 +285,36 @@ def fit(
         bounds = pa.array(np.searchsorted(owner, np.arange(len(texts) + 1)), pa.int32())
         return [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (code.view(np.int64), n.astype(np.int32))]
 
-    # Bounded by the number of examples.
-    rows = tx.with_text_columns(examples, "text", "codes array<long>, counts array<int>", count).orderBy("__id").toArrow().combine_chunks()
-    column = lambda name: rows.column(name).combine_chunks()
-    codes, counts = column("codes"), column("counts")
-    return ExampleIndex(
-        column("__id"), column("toxic").to_numpy(zero_copy_only=False).astype(float), np.repeat(np.arange(len(rows)), np.diff(codes.offsets.to_numpy())),
-        codes.flatten().to_numpy(zero_copy_only=False).view(np.uint64), counts.flatten().to_numpy(zero_copy_only=False), raised, k,
-    )
+    folder = run_folder(documents.sparkSession, "toxicity-index")
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).combine_chunks()
+        column = lambda name: rows.column(name).combine_chunks()
+        codes = column("codes")
+        index = ExampleIndex(
+            column("__id"), column("toxic").to_numpy(zero_copy_only=False).astype(float), np.repeat(np.arange(len(rows)), np.diff(codes.offsets.to_numpy())),
+            codes.flatten().to_numpy(zero_copy_only=False).view(np.uint64), column("counts").flatten().to_numpy(zero_copy_only=False), raised, k,
+        )
+        yield pa.RecordBatch.from_arrays([pa.array([publish(folder, index)])], ["location"])
 
+    # One task holds all examples, whose number is bounded.
+    rows = tx.with_text_columns(examples, "text", "codes array<long>, counts array<int>", count).repartition(1).sortWithinPartitions("__id")
+    built = rows.mapInArrow(build, "location string").collect() if sizes else []
+    return Examples(built[0].location if built else None, documents.schema[id].dataType.simpleString())
 
-def score(documents: DataFrame, index: ExampleIndex, text: str = "text", keep_text: bool = False) -> DataFrame:
+
+def score(documents: DataFrame, examples: Examples, text: str = "text", keep_text: bool = False) -> DataFrame:
     """All documents with toxicity (0 to 1), and the nearest examples' ids and cosines as evidence.
 
     Repeated rows stay and score alike.  A text that shares no word with an
     example, also a null or empty one, gets the score of such examples and no
     evidence.  Input columns with one of the new names are replaced.
     """
-    location = publish(run_folder(documents.sparkSession, "toxicity-index"), index)
-    kind = from_arrow_type(index.ids.type).simpleString()
-    schema = f"toxicity double, nearest_ids array<{kind}>, nearest_cosines array<double>"
-    return tx.with_text_columns(documents, text, schema, lambda texts: published(location).score(texts), keep_text)
+    schema = f"toxicity double, nearest_ids array<{examples.id_type}>, nearest_cosines array<double>"
+
+    def compute(texts: pa.Array) -> list:
+        if examples.location is None:
+            return [np.full(len(texts), 0.5), *(pa.array([[]] * len(texts), pa.list_(t)) for t in (pa.null(), pa.float64()))]
+        return published(examples.location).score(texts)
+
+    return tx.with_text_columns(documents, text, schema, compute, keep_text)
