@@ -16,9 +16,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mercato.operators.customers import dim_customers
 from mercato.operators.orders import fct_order_items, fct_orders, order_details
 from mercato.operators.staging import stg_customers, stg_order_items, stg_orders
-from mercato.plans.store import TableStore, computed_once
+from mercato.plans.store import TableStore, computed_once, run_folder
 from mercato.schemas import CUSTOMERS, LOADED_AT, ORDER_ITEMS, ORDERS, WATERMARK_FLOOR
 
 ORDER_KEY = ("order_id",)
@@ -116,3 +117,46 @@ def repair_facts(order_fact: TableStore, line_fact: TableStore, raw: Mapping[str
     details = computed_once(details, "lines-to-repair")
     for fact, build in ((order_fact, fct_orders), (line_fact, fct_order_items)):
         fact.merge(build(details), ORDER_KEY, note="repair", among=order_ids)
+
+
+def persons_of(new: Mapping[str, DataFrame], raw: Mapping[str, DataFrame]) -> DataFrame:
+    """The persons whose dimension row can change when raw rows ``new`` come or go; NULL is one of them."""
+    orders, customers = raw[ORDERS.name], raw[CUSTOMERS.name]
+    touched = orders.join(orders_of(new, orders), "order_id", "left_semi").select("customer_id")
+    found = customers.join(touched, "customer_id", "left_semi").select("customer_unique_id")
+    return found.unionByName(new[CUSTOMERS.name].select("customer_unique_id")).distinct() if CUSTOMERS.name in new else found.distinct()
+
+
+def refresh_dim_customers(store: TableStore, raw: Mapping[str, DataFrame], new: Mapping[str, DataFrame]) -> DataFrame:
+    """Bring the stored person dimension in line with ``raw`` after the rows ``new`` came or went; returns what changed.
+
+    Only persons that the new rows touch are computed, from their own orders and lines.
+    The result has their new rows and ``change``: added, changed or removed.
+    It is stored before the dimension's new version, whose commit note names
+    it, so other systems can still fetch it after a stop; a refresh that was
+    stopped earlier can be repeated.  Rows of persons that stay equal are not
+    written again unless they share a month of first orders with a changed one.
+    """
+    id = "customer_unique_id"
+    persons = computed_once(persons_of(new, raw), "persons")
+    among = lambda rows, ids: rows.join(ids, rows[id].eqNullSafe(ids[id]), "left_semi")
+    customers = computed_once(among(stg_customers(raw[CUSTOMERS.name]), persons), "their-customers")
+    orders = stg_orders(raw[ORDERS.name]).join(customers.select("customer_id"), "customer_id", "left_semi")
+    orders = computed_once(orders, "their-orders")
+    lines = stg_order_items(raw[ORDER_ITEMS.name]).join(orders.select("order_id"), "order_id", "left_semi")
+    fresh = dim_customers(fct_orders(order_details(lines, orders, customers)), customers)
+    before = store.current()
+    if before is None:
+        before = store.spark.createDataFrame([], fresh.schema)
+    columns = before.columns
+    old = among(before, persons).select(F.col(id).alias("old_id"), F.struct(*columns).alias("old"))
+    both = fresh.select(F.struct(*columns).alias("row")).join(old, F.col(f"row.{id}").eqNullSafe(F.col("old_id")), "full_outer")
+    change = F.when(F.col("row").isNull(), "removed").when(F.col("old").isNull(), "added").otherwise("changed")
+    differs = ~F.col("row").eqNullSafe(F.col("old"))
+    rows = both.where(differs).select(F.coalesce(f"row.{id}", "old_id").alias(id), change.alias("change"), *(f"row.{c}" for c in columns if c != id))
+    folder = run_folder(store.spark, "changed-persons")
+    rows.write.parquet(folder)
+    changes = store.spark.read.schema(rows.schema).parquet(folder)
+    if changes.limit(1).count():
+        store.merge(changes.where("change <> 'removed'").select(*columns), [id], note=f"changes={folder}", among=changes.select(id))
+    return changes

@@ -19,14 +19,14 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.operators.incremental import FACT_MONTH, ORDER_KEY
 from mercato.operators.replay import replay_order_fact, replayed_order_batch
 from mercato.operators.staging import stg_customers, stg_order_items, stg_orders
-from mercato.plans.store import TableStore, read_if_written
+from mercato.plans.store import TableStore, computed_once, read_if_written
 from mercato.schemas import (
     ALL_TABLES,
     CUSTOMERS,
@@ -229,6 +229,60 @@ def seller_running_totals(
     return totals.current()
 
 
+# overdue orders --------------------------------------------------------------------
+
+
+def overdue_orders(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
+    """Each order once, with the first load stamp at which its estimate had passed without a delivery.
+
+    The clock is the load stamp, so an order can fall due in a load that brings
+    no row of it.  ``<work>/orders`` keeps each order's latest estimate and
+    status, and whether it was delivered or reported; it is laid out by the
+    month of the estimate, so only months with new or due orders are written
+    again.  A micro-batch's reports are written before its state, and a
+    replayed one replaces them, so none is lost or repeated.
+    """
+    known, reports = TableStore(spark, f"{work}/orders", month_of="estimated_delivery_at"), f"{work}/reports"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # One row for each load; rejected lines move the clock too.
+        stamps = [str(r[0]) for r in batch.select(LOADED_AT).distinct().dropna().orderBy(LOADED_AT).collect()]
+        if batch_id <= _last_batch(known) or not stamps:
+            return
+        clock, estimate = F.lit(stamps).cast("array<timestamp_ntz>"), F.col("estimated_delivery_at")
+        rows = stg_orders(batch).where("order_id IS NOT NULL").groupBy("order_id", LOADED_AT).agg(
+            F.max("order_estimated_delivery_at").alias("estimated_delivery_at"), F.max("order_status").alias("order_status"),
+            F.bool_or(F.col("order_delivered_at").isNotNull()).alias("closed"),
+        )
+        before = known.current()
+        if before is not None:
+            seen = before.join(rows.select("order_id").distinct().withColumn("seen", F.lit(True)), "order_id", "left")
+            due = ~F.col("closed") & (estimate < F.lit(stamps[-1]).cast("timestamp_ntz"))
+            rows = rows.unionByName(seen.where(F.col("seen") | due).select(*rows.columns))
+        # An order has at most one row for each load here.
+        so_far = Window.partitionBy("order_id").orderBy(LOADED_AT)
+        rows = rows.select(
+            "order_id", LOADED_AT, "order_status", F.max(estimate).over(so_far).alias("estimated_delivery_at"),
+            F.max("closed").over(so_far).alias("closed"), F.lead(LOADED_AT).over(so_far).alias("until"),
+        )
+        late = F.filter(clock, lambda s: (s > estimate) & (s >= F.col(LOADED_AT)) & (F.col("until").isNull() | (s < F.col("until"))))
+        rows = computed_once(rows.withColumn("reported_at", F.when(~F.col("closed"), F.get(late, 0))), "overdue")
+        report = F.struct("reported_at", "estimated_delivery_at", "order_status")
+        found = rows.where("reported_at IS NOT NULL").groupBy("order_id").agg(F.min_by(report, "reported_at").alias("first"))
+        _write_batch(found.select("order_id", "first.*"), batch_id, reports)
+        latest = rows.groupBy("order_id").agg(
+            F.max(LOADED_AT).alias(LOADED_AT), F.max(estimate).alias("estimated_delivery_at"), F.max_by("order_status", LOADED_AT).alias("order_status"),
+            F.bool_or(F.col("closed") | F.col("reported_at").isNotNull()).alias("closed"),
+        )
+        known.merge(latest, ORDER_KEY, note=f"batch={batch_id}")
+
+    stream = raw_stream(spark, source, ORDERS, max_files)
+    run_available(lambda: _start(stream, handle, f"{work}/_checkpoint", "overdue_orders"))
+    columns = "order_id string, reported_at timestamp_ntz, estimated_delivery_at timestamp_ntz, order_status string"
+    found = read_if_written(spark, reports)
+    return spark.createDataFrame([], columns) if found is None else found.select("order_id", "reported_at", "estimated_delivery_at", "order_status")
+
+
 # quality monitor -----------------------------------------------------------------
 
 

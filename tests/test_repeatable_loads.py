@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from mercato.functions.parsing import parse_money, parse_timestamp
 from mercato.operators.audits import changed_orders
 from mercato.operators.graph import connected_components
+from mercato.operators.incremental import refresh_dim_customers
 from mercato.operators.reports import orders_with_state
 from mercato.plans import jobs
 from mercato.plans.models import Models
@@ -22,7 +23,7 @@ from mercato.schemas import ALL_TABLES, CUSTOMERS, ORDER_ITEMS, ORDERS
 from mercato.sources.ingest import land_drops
 from mercato.sources.raw import typed_rows
 from mercato.sources.raw_store import LOAD, RawStore
-from mercato.streaming.jobs import daily_order_counts, dedup_order_items, ingest_new_files, land_stream_files
+from mercato.streaming.jobs import daily_order_counts, dedup_order_items, ingest_new_files, land_stream_files, overdue_orders
 from tests.builders import frame, history_tables, ts
 from tests.conftest import data_dir
 
@@ -138,6 +139,48 @@ def test_a_corrected_file_replaces_its_day_only(spark, tmp_path):
         _same_facts(job, tables | {"raw_order_items": items.where(~second).unionByName(corrected)})
 
 
+def test_persons_follow_each_load_and_unchanged_ones_are_not_reported(spark, tmp_path):
+    tables = history_tables(spark)
+    dimension = TableStore(spark, str(tmp_path / "persons"), month_of="first_order_at")
+    rows = lambda df, *names: {r.customer_unique_id: tuple(r[n] for n in names) for r in df.collect()}
+    stored: dict = {}
+    for day in range(1, 5):
+        loaded = F.to_date("loaded_at")
+        on = F.lit(f"2024-01-0{day}").cast("date")
+        raw, new = ({n: df.where(c) for n, df in tables.items()} for c in (loaded <= on, loaded == on))
+        changes = refresh_dim_customers(dimension, raw, new)
+        columns = [c for c in changes.columns if c != "change"]
+        expected = rows(Models(raw).dim_customers, *columns)
+        assert rows(dimension.current(), *columns) == expected
+        kinds = {id: "changed" if id in stored else "added" for id, row in expected.items() if stored.get(id) != row}
+        assert {id: c for id, (c,) in rows(changes, "change").items()} == kinds
+        assert refresh_dim_customers(dimension, raw, new).count() == 0
+        stored = expected
+    # Taking the last load back again restores the state before it.
+    raw = {n: df.where(F.to_date("loaded_at") < on) for n, df in tables.items()}
+    refresh_dim_customers(dimension, raw, new)
+    assert rows(dimension.current(), *columns) == rows(Models(raw).dim_customers, *columns)
+
+
+def test_overdue_orders_are_reported_once_also_after_a_restart(spark, tmp_path):
+    source, work = str(tmp_path / "source"), str(tmp_path / "work")
+    order = lambda id, status, estimate, delivered, loaded: (id, "c", status, "2024-01-01 10:00:00", None, None, delivered, estimate, ts(loaded))
+    loads = [
+        [order("late", "shipped", "2024-01-02 00:00:00", None, "2024-01-01 02:00:00"), order("moved", "b", "2024-01-02 00:00:00", None, "2024-01-01 02:00:00"),
+         order("kept", "shipped", "2024-01-03 00:00:00", None, "2024-01-01 02:00:00"), order("open", "shipped", None, None, "2024-01-01 02:00:00")],
+        [order("moved", "a", "2024-02-10 00:00:00", None, "2024-01-01 03:00:00"), order("bad", "x", "never", None, "2024-01-02 00:00:00"),
+         order("kept", "delivered", "2024-01-03 00:00:00", "2024-01-02 09:00:00", "2024-01-02 10:00:00")],
+        [order("late", "delivered", "2024-01-02 00:00:00", "2024-01-05 09:00:00", "2024-01-05 10:00:00")],
+        [order("moved", None, "2024-01-02 00:00:00", None, "2024-02-11 00:00:00"), order("moved", "c", None, None, "2024-02-11 00:00:00")],
+    ]
+    seen = []
+    for rows in loads:
+        land_stream_files(frame(spark, "raw_orders", rows), ORDERS, source)
+        seen.append(sorted((r.order_id, str(r.reported_at), str(r.estimated_delivery_at), r.order_status) for r in overdue_orders(spark, source, work).collect()))
+    late = ("late", "2024-01-02 10:00:00", "2024-01-02 00:00:00", "shipped")
+    assert seen == [[], [late], [late], [late, ("moved", "2024-02-11 00:00:00", "2024-02-10 00:00:00", "c")]]
+
+
 def test_merged_files_hold_the_same_rows(spark, tmp_path):
     tables = history_tables(spark)
     store = RawStore(spark, str(tmp_path / "store"))
