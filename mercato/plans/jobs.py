@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import approx, audits, quality, reports, wide_lines, words
+from mercato.operators import approx, audits, drift, quality, reports, wide_lines, words
 from mercato.plans.models import VIEW_NAMES, Models
 from mercato.plans.store import TableStore, computed_once, run_folder
-from mercato.schemas import CUSTOMERS, ORDER_STATUSES, ORDERS, PRODUCTS, SELLERS
-from mercato.sources.raw import read_sources
+from mercato.schemas import CUSTOMERS, ORDER_ITEMS, ORDER_STATUSES, ORDERS, PAYMENTS, PRODUCTS, SELLERS
+from mercato.sources.raw import read_sources, typed_rows
 
 
 def _models(spark: SparkSession, root: str) -> Models:
@@ -362,6 +362,17 @@ def load_gaps(spark: SparkSession, root: str) -> DataFrame:
     return audits.load_gaps(read_sources(spark, root))
 
 
+def load_drift(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """How far each load's amounts depart from all earlier loads; summaries of the loads are kept at ``target``."""
+    raw = read_sources(spark, root, [ORDER_ITEMS.name, PAYMENTS.name])
+    items = typed_rows(raw[ORDER_ITEMS.name], ORDER_ITEMS)
+    columns = {
+        "price": (items, "price"), "freight_value": (items, "freight_value"),
+        "payment_value": (typed_rows(raw[PAYMENTS.name], PAYMENTS), "payment_value"),
+    }
+    return drift.drift(drift.add_summaries(target or run_folder(spark, "load-summaries"), columns))
+
+
 # the wide line table and reports on it
 def order_lines_wide(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Store the wide line table at ``target``; an earlier version stays current until the new one is written."""
