@@ -361,6 +361,29 @@ def days_between_orders(fct_orders: DataFrame) -> DataFrame:
     )
 
 
+def repeat_purchase_survival(fct_orders: DataFrame) -> DataFrame:
+    """Share of buyers who have not ordered again after each number of days, by whether their first order was late.
+
+    Buyers with one order are followed until the last purchase of all; from
+    then on they no longer count as at risk (Kaplan-Meier).  Only a person's
+    first two orders matter, and each task passes on no more than those.
+    """
+    orders = _person_orders(fct_orders).select("customer_unique_id", "order_id", "order_purchased_at", "is_late")
+    end = F.lit(orders.agg(F.max(F.to_date("order_purchased_at"))).first()[0]).cast("date")
+    number = F.row_number().over(Window.partitionBy("customer_unique_id").orderBy("order_purchased_at", "order_id"))
+    first, second = ((lambda c, n=n: F.max(F.when(F.col("number") == n, F.col(c)))) for n in (1, 2))
+    people = orders.withColumn("number", number).where("number <= 2").groupBy("customer_unique_id").agg(
+        first("is_late").alias("first_late"), F.to_date(first("order_purchased_at")).alias("began"), F.to_date(second("order_purchased_at")).alias("again")
+    )
+    days = F.date_diff(F.coalesce("again", end), "began").alias("days")
+    # One row for each group and number of days.
+    left = people.groupBy("first_late", days).agg(F.count("*").alias("people"), F.count("again").alias("repeats"))
+    later = Window.partitionBy("first_late").orderBy(F.desc("days"))
+    at_risk = left.withColumn("at_risk", F.sum("people").over(later)).where("repeats > 0")
+    so_far = Window.partitionBy("first_late").orderBy("days")
+    return at_risk.select("first_late", "days", "at_risk", "repeats", F.product(1 - F.col("repeats") / F.col("at_risk")).over(so_far).alias("not_repeated_share"))
+
+
 def running_seller_revenue(fct_order_items: DataFrame) -> DataFrame:
     """Each seller's monthly product revenue and its running total."""
     lines = fct_order_items.where(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import approx, audits, drift, quality, reports, wide_lines, words
+from mercato.operators import approx, audits, drift, listings, quality, reports, staging, wide_lines, words
 from mercato.plans.models import VIEW_NAMES, Models
 from mercato.plans.store import TableStore, computed_once, run_folder
 from mercato.schemas import CUSTOMERS, ORDER_ITEMS, ORDER_STATUSES, ORDERS, PAYMENTS, PRODUCTS, SELLERS
@@ -357,6 +357,16 @@ def repeat_purchase_interval_quantiles(spark: SparkSession, root: str) -> DataFr
     return approx.repeat_purchase_interval_quantiles(reports.days_between_orders(m.fct_orders), m.fct_orders)
 
 
+def repeat_purchase_survival(spark: SparkSession, root: str) -> DataFrame:
+    """How many buyers have not ordered again after each number of days."""
+    return reports.repeat_purchase_survival(_models(spark, root).materialise("fct_orders").fct_orders)
+
+
+def near_equal_products(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that may be the same article listed twice."""
+    return listings.near_equal_products(staging.stg_products(_models(spark, root).raw[PRODUCTS.name], keep_loaded_at=True))
+
+
 def load_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Days on which a source's daily load is missing."""
     return audits.load_gaps(read_sources(spark, root))

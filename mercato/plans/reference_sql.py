@@ -935,3 +935,38 @@ SELECT word, count(*) FILTER (low) AS low_reviews, count(*) FILTER (NOT low) AS
 FROM words GROUP BY word
 """
 )
+
+REPEAT_PURCHASE_SURVIVAL_SQL = _q(
+    """, numbered AS (
+  SELECT customer_unique_id, is_late, CAST(order_purchased_at AS DATE) AS day,
+         row_number() OVER (PARTITION BY customer_unique_id ORDER BY order_purchased_at, order_id) AS n
+  FROM fct_orders WHERE customer_unique_id IS NOT NULL AND order_purchased_at IS NOT NULL),
+buyers AS (
+  SELECT a.is_late AS first_late, b.day IS NOT NULL AS again,
+         CAST(date_diff('day', a.day, coalesce(b.day, (SELECT max(day) FROM numbered))) AS INTEGER) AS days
+  FROM numbered a LEFT JOIN numbered b ON b.customer_unique_id = a.customer_unique_id AND b.n = 2 WHERE a.n = 1),
+steps AS (
+  SELECT first_late, days, CAST(count(*) AS BIGINT) AS repeats,
+         (SELECT count(*) FROM buyers p WHERE p.first_late = r.first_late AND p.days >= r.days) AS at_risk
+  FROM buyers r WHERE again GROUP BY first_late, days)
+SELECT first_late, days, at_risk, repeats,
+       product(1 - repeats / at_risk) OVER (PARTITION BY first_late ORDER BY days) AS not_repeated_share
+FROM steps
+"""
+)
+
+NEAR_EQUAL_PRODUCTS_SQL = PREFIX + f""",
+current AS (SELECT * FROM {_current(
+    "stg_products_l", "product_id", "product_category_name product_name_length product_description_length "
+    "product_photos_qty product_weight_g product_length_cm product_height_cm product_width_cm")}),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b,
+         greatest(abs(a.product_length_cm - b.product_length_cm), abs(a.product_height_cm - b.product_height_cm),
+                  abs(a.product_width_cm - b.product_width_cm)) AS size_gap_cm,
+         abs(a.product_weight_g - b.product_weight_g) AS weight_gap_g,
+         greatest(a.product_weight_g, b.product_weight_g) AS heavier
+  FROM current a JOIN current b ON a.product_id < b.product_id AND lower(a.product_category_name) = lower(b.product_category_name)
+  WHERE a.product_length_cm + b.product_length_cm + a.product_height_cm + b.product_height_cm
+        + a.product_width_cm + b.product_width_cm IS NOT NULL)
+SELECT product_a, product_b, size_gap_cm, weight_gap_g FROM pairs WHERE size_gap_cm <= 2 AND weight_gap_g * 10 <= heavier
+"""

@@ -67,6 +67,8 @@ CASES = {
     "late_delivery_causes": ref.LATE_DELIVERY_CAUSES_SQL,
     "seller_record_at_purchase": ref.SELLER_RECORD_AT_PURCHASE_SQL,
     "load_gaps": ref.LOAD_GAPS_SQL,
+    "repeat_purchase_survival": ref.REPEAT_PURCHASE_SURVIVAL_SQL,
+    "near_equal_products": ref.NEAR_EQUAL_PRODUCTS_SQL,
     "review_words_by_score": ref.REVIEW_WORDS_BY_SCORE_SQL,
 }
 
