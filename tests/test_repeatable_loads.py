@@ -191,9 +191,9 @@ def test_merged_files_hold_the_same_rows(spark, tmp_path):
         return [{name: sorted(map(str, read(name).collect())) for name in reader.specs} for read in (reader.read, reader.rejected)]
 
     files = lambda: {n: store.files(n).count() for n in store.specs}
-    before, many = rows(), files()
+    before, many = rows(), files()  # of orders, one month's accepted lines and one that did not fit
     assert many["raw_orders"] >= 3 and store.compact()
-    assert rows() == before and files()["raw_orders"] == 1 and all(n <= many[t] for t, n in files().items())
+    assert rows() == before and files()["raw_orders"] == 2 and all(n <= many[t] for t, n in files().items())
     assert not store.compact() and rows() == before
     assert len(list((tmp_path / "store" / "raw_orders").glob("*/period=*"))) == 1  # superseded files are gone
 
