@@ -29,3 +29,10 @@ def test_a_large_dimension_joins_alike(spark):
     names = spark.range(90).selectExpr("id as k", "concat('n', id) as name")
     rows = lambda df: sorted((r.id, r.name or "") for r in df.collect())
     assert rows(join_dimension(facts, names, "k", max_rows=5)) == rows(join_dimension(facts, names, "k"))
+
+
+def test_a_large_dimension_is_never_broadcast(spark):
+    # By its columns Spark takes the repeated rows for a few bytes, far below its own broadcast limit.
+    facts = spark.range(100).selectExpr("id", "id % 7 as k")
+    names = spark.range(3).selectExpr("explode(sequence(id * 30, id * 30 + 29)) as k").selectExpr("k", "concat('n', k) as name")
+    assert "BroadcastHashJoin" not in _plan(join_dimension(facts, names, "k", max_rows=5))
