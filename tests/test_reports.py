@@ -7,11 +7,12 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from mercato.operators.reports import lane_lateness_by_month
-from mercato.operators.wide_lines import category_demand_forecast
+from mercato.operators.wide_lines import category_demand_forecast, late_delivery_causes
 from mercato.operators.words import city_name_catalog
 from mercato.plans import jobs
 from mercato.plans.models import Models
 
+from .builders import edge_fixture
 from .conftest import data_dir
 
 
@@ -115,3 +116,10 @@ def test_forecast_is_near_the_real_demand(spark):
     actual = [real.get((r.product_category, r.month), 0) for r in found]
     assert len({r.month for r in found}) == 3 and min(r.forecast_lines for r in found) >= 0
     assert sum(abs(r.forecast_lines - n) for r, n in zip(found, actual)) <= 0.22 * sum(actual)
+
+
+def test_late_delivery_causes_join_only_what_they_need(spark):
+    causes = late_delivery_causes(Models(edge_fixture(spark)).order_lines_wide)
+    plan = causes._jdf.queryExecution().optimizedPlan().toString()
+    assert "product_category_name" not in plan and "seller_state" not in plan
+    assert {(r.seller_id, r.lines, r.late_lines, r.unknown_late_lines) for r in causes.collect()} == {("s1", 5, 1, 1), ("s2", 3, 0, 0), ("s9", 1, 0, 0)}
