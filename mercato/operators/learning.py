@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.metrics import calendar_days
 from mercato.functions.parsing import strip_spaces
+from mercato.plans.store import shared_root
 
 SPLIT_AT = "2023-07-01 00:00:00"
 
@@ -187,6 +188,9 @@ def customer_segments(customer_orders: DataFrame, k: int = 5, as_of: str = "2024
         "_recency", "recency_unknown", "frequency", "log_revenue", "avg_delivery_days",
         "late_percentage", "delivered_orders",
     ]
+    # Scaling, clustering and the result each read all persons, which are computed once.
+    shared_root(people.sparkSession)
+    people = people.checkpoint(eager=True)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=features, outputCol="raw_features", handleInvalid="keep"),
