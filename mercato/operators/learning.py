@@ -20,6 +20,8 @@ from mercato.functions.parsing import strip_spaces
 from mercato.plans.store import shared_root
 
 SPLIT_AT = "2023-07-01 00:00:00"
+#: Examples that one task keeps in memory while a classifier is trained.
+TASK_EXAMPLES = 100_000
 
 
 def _split(df: DataFrame, ts: str = "order_purchased_at") -> tuple[DataFrame, DataFrame]:
@@ -27,6 +29,16 @@ def _split(df: DataFrame, ts: str = "order_purchased_at") -> tuple[DataFrame, Da
     return df.where(F.col(ts) < cut), df.where(F.col(ts) >= cut)
 
 
+def spread(examples: DataFrame, per_task: int = TASK_EXAMPLES) -> DataFrame:
+    """``examples`` in enough partitions that none holds many more than ``per_task`` of them.
+
+    Stored examples take far less room than the vectors made of them, so
+    partitions cut by file size are too large for training.
+    """
+    wanted = -(-examples.count() // per_task)
+    return examples.repartition(wanted) if wanted > examples.rdd.getNumPartitions() else examples
+
+
 def _time_features(ts: str = "order_purchased_at") -> list:
     return [
         F.month(ts).cast("double").alias("f_month"),
@@ -116,7 +128,7 @@ def late_delivery_classifier(features: DataFrame) -> DataFrame:
         "f_product_revenue", "f_freight_revenue", "f_seller_states", "f_sellers", "f_same_state",
     ]
     train, test = _split(examples.fillna(-1.0, subset=numeric))
-    model = _classifier(["customer_state", "seller_state", "product_category"], numeric, "label").fit(train)
+    model = _classifier(["customer_state", "seller_state", "product_category"], numeric, "label").fit(spread(train))
     scored = model.transform(test)
     return scored.select("order_id", "customer_unique_id", _probability(scored).alias("p_late"))
 
