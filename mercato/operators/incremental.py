@@ -83,6 +83,18 @@ def refresh_fact(
     return {"mode": "incremental", "version": version, "watermark": mark}
 
 
+def new_line_details(items: DataFrame, orders: DataFrame, customers: DataFrame, mark: _dt.datetime) -> DataFrame:
+    """The enriched lines of staged order rows newer than the mark, computed once.
+
+    The new orders are stored first: Spark then knows that they are few, and
+    picks their lines and customers without shuffling all others.
+    """
+    orders = computed_once(new_rows(orders, mark), "new-orders")
+    items = items.join(orders.select("order_id"), "order_id", "left_semi")
+    customers = customers.join(orders.select("customer_id"), "customer_id", "left_semi")
+    return computed_once(new_rows(order_details(items, orders, customers), mark), "new-lines")
+
+
 def refresh_fct_orders(store: TableStore, details: DataFrame, full_refresh: bool = False) -> dict:
     """Filter the enriched lines by the stored watermark, then aggregate, then upsert by order_id."""
     return refresh_fact(store, details, fct_orders, ORDER_KEY, full_refresh)

@@ -34,7 +34,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators import quality
-from mercato.operators.incremental import FACT_MONTH, orders_of, refresh_fct_order_items, refresh_fct_orders, repair_facts
+from mercato.operators.incremental import (
+    FACT_MONTH,
+    high_water_mark,
+    new_line_details,
+    orders_of,
+    refresh_fct_order_items,
+    refresh_fct_orders,
+    repair_facts,
+)
 from mercato.operators.replay import replay_line_fact, replay_order_fact
 from mercato.operators.audits import merge_product_history, product_versions
 from mercato.operators.staging import stg_customers, stg_order_items, stg_orders, stg_products
@@ -120,8 +128,12 @@ class DailyJob:
         return Models(self.raw_tables())
 
     def refresh_facts(self, models: Models, full_refresh: bool = False) -> None:
-        refresh_fct_orders(self.orders_fact, models.line_details, full_refresh)
-        refresh_fct_order_items(self.lines_fact, models.line_details, full_refresh)
+        details, facts = models.line_details, (self.orders_fact, self.lines_fact)
+        if not full_refresh and all(fact.exists() for fact in facts):
+            mark = min(high_water_mark(fact.current()) for fact in facts)
+            details = new_line_details(models.stg_order_items, models.stg_orders, models.stg_customers, mark)
+        refresh_fct_orders(self.orders_fact, details, full_refresh)
+        refresh_fct_order_items(self.lines_fact, details, full_refresh)
 
     def merge_product_history(self, day: _dt.date) -> None:
         """Close the open versions of the products delivered on ``day`` and add the new ones."""

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from mercato.operators.incremental import high_water_mark, new_rows, upsert
+from mercato.operators.incremental import high_water_mark, new_line_details, new_rows, upsert
+from mercato.plans.models import Models
 from mercato.plans.store import TableStore
 
+from .builders import history_tables, ts
 from .conftest import normalise
 
 SCHEMA = "order_id string, order_item_id int, v int, loaded_at timestamp_ntz"
@@ -85,3 +87,11 @@ def test_month_laid_out_merge_equals_a_full_upsert(spark, tmp_path):
     # An empty delta changes nothing.
     store.merge(d.limit(0), ["order_id"])
     assert normalise(store.current().collect()) == normalise(expected.collect())
+
+
+def test_a_refresh_joins_only_the_new_orders(spark):
+    m = Models(history_tables(spark))
+    for mark in ("1900-01-01", "2024-01-01 02:00:00", "2024-01-02 02:00:00", "2024-01-04 02:00:00"):
+        found = new_line_details(m.stg_order_items, m.stg_orders, m.stg_customers, ts(mark))
+        assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+        assert normalise(found.collect()) == normalise(new_rows(m.line_details, ts(mark)).collect())
