@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm import text as tx
-from mercato.llm.arrays import Totals, publish, published
+from mercato.llm.arrays import Totals, publish, published, release_memory
 from mercato.plans.store import computed_once, run_folder
 
 PREFIXES = (4, 6)
@@ -60,20 +60,25 @@ class ExampleIndex:
         """
         self.k, self.raised, n = k, raised, len(ids)
         self.vocabulary, term = np.unique(code, return_inverse=True)
+        # There are millions of entries: their numbers are kept short, and what is done with is let go.
+        term, example = term.astype(np.int32), example.astype(np.int32)
         frequency = np.bincount(term, minlength=len(self.vocabulary))
         self.idf = (np.log((n + 1) / (frequency + 1)) + 0.1) * np.where(np.isin(self.vocabulary, raised), 1, plain)
         self.unseen = (np.log(n + 1) + 0.1) * plain
-        weight = (1 + np.log(count)) * self.idf[term]
+        weight = np.log(count)
+        weight += 1
+        weight *= self.idf[term]
         norm = np.sqrt(np.bincount(example, weight**2, n))
         # Examples with the same strongest term lie together, so that few blocks hold any one term.
         strongest = np.full(n, len(self.vocabulary))
         order = np.argsort(weight, kind="stable")
         strongest[example[order]] = term[order]
         order = np.argsort(strongest, kind="stable")
-        place = np.empty(n, np.int64)
+        place = np.empty(n, np.int32)
         place[order] = np.arange(n)
         self.ids, self.toxic = ids.take(pa.array(order)), toxic[order]
-        weight, example = weight / norm[example], place[example]
+        weight /= norm[example]
+        example = place[example]
         without = norm[order] == 0
         self.rest = (self.toxic[without].sum() + 0.5 * (n > 0)) / (without.sum() + 1 + 20 * (n > 0))
         self.blocks = max(1, -(-n // BLOCK))
@@ -84,16 +89,18 @@ class ExampleIndex:
         dense = often[term]
         self.matrix[example[dense], self.column[term[dense]]] = weight[dense]
         order = np.flatnonzero(~dense)
-        order = order[np.lexsort((example[order], term[order]))]
+        order = order[np.lexsort((example[order], term[order]))].astype(np.int32)
         # Each entry's row in its block, and its weight.
         self.row, self.weight = (example[order] % BLOCK).astype(np.int8), weight[order].astype(np.float32)
-        cell = term[order] * self.blocks + example[order] // BLOCK
-        cells, first = np.unique(cell, return_index=True)
+        cell = term[order].astype(np.int64) * self.blocks + example[order] // BLOCK
+        first = np.flatnonzero(np.diff(cell, prepend=-1))
+        cells = cell[first]
         self.cell_first = np.append(first, len(order)).astype(np.int32)
         self.cell_block = (cells % self.blocks).astype(np.int32)
         self.cell_most = np.maximum.reduceat(self.weight, first) if len(first) else self.weight
         self.term_first = np.searchsorted(cells, np.arange(len(self.vocabulary) + 1) * self.blocks).astype(np.int32)
         self.slope, self.offset = 1.0, 0.0
+        del order, cell, cells, first, dense
         self._calibrate(example, term, weight, calibrated)
 
     def _nearest(self, term: np.ndarray, weight: np.ndarray, common: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -295,7 +302,10 @@ def fit(
             column("__id"), column("toxic").to_numpy(zero_copy_only=False).astype(float), np.repeat(np.arange(len(rows)), np.diff(codes.offsets.to_numpy())),
             codes.flatten().to_numpy(zero_copy_only=False).view(np.uint64), column("counts").flatten().to_numpy(zero_copy_only=False), raised, k,
         )
-        yield pa.RecordBatch.from_arrays([pa.array([publish(folder, index)])], ["location"])
+        location = publish(folder, index)
+        del rows, codes, index
+        release_memory()
+        yield pa.RecordBatch.from_arrays([pa.array([location])], ["location"])
 
     # One task holds all examples, whose number is bounded.
     rows = tx.with_text_columns(examples, "text", "codes array<long>, counts array<int>", count).repartition(1).sortWithinPartitions("__id")

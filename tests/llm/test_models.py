@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import resource
 from collections import Counter
 from dataclasses import replace
 
@@ -14,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercato.llm import language_id, language_model, quality, toxicity
-from mercato.llm.arrays import store
+from mercato.llm.arrays import release_memory, store
 
 TEXTS = ["The cat sat on the mat", "the cat ate", None, "", "a dog\nsat on the log log log", "the dog the dog the dog"] * 2 + ["zebra"]
 
@@ -63,6 +64,20 @@ def _invented(rng, letters, n):
     return " ".join("".join(rng.choice(letters) for _ in range(rng.randint(2, 6))) for _ in range(n))
 
 
+def test_memory_of_arrays_that_are_gone_goes_back_to_the_system():
+    def resident():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * resource.getpagesize() >> 20
+
+    before = resident()
+    arrays = [np.ones(1_000) for _ in range(25_000)]
+    assert resident() - before > 150
+    # The last one stays, at the end of the memory that the others had.
+    arrays = arrays[-1:]
+    release_memory()
+    assert resident() - before < 50 and len(arrays) == 1
+
+
 def test_toxic_stems_are_found_with_any_ending(spark):
     rng = random.Random(5)
     rows = []
