@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from mercato.operators.joins import broadcast_if_small, join_dimension, row_count_at_most
+from pyspark.sql import functions as F
+
+from mercato.operators.joins import broadcast_if_small, join_dimension, merged_if_large, row_count_at_most
+from mercato.plans.store import computed_once
 
 
 def _plan(df) -> str:
@@ -36,3 +39,13 @@ def test_a_large_dimension_is_never_broadcast(spark):
     facts = spark.range(100).selectExpr("id", "id % 7 as k")
     names = spark.range(3).selectExpr("explode(sequence(id * 30, id * 30 + 29)) as k").selectExpr("k", "concat('n', k) as name")
     assert "BroadcastHashJoin" not in _plan(join_dimension(facts, names, "k", max_rows=5))
+
+
+def test_large_stored_changes_are_not_broadcast(spark):
+    stored = computed_once(spark.range(100).withColumn("v", F.lit(1)), "changes")
+    target = computed_once(spark.range(50, 1_000), "target")
+    for how, found in (("left_semi", 50), ("left_anti", 900)):
+        for most, broadcast in ((100, True), (99, False)):
+            joined = target.join(merged_if_large(stored, most).select("id"), "id", how)
+            assert ("BroadcastHashJoin" in joined._jdf.queryExecution().sparkPlan().toString()) == broadcast
+            assert joined.count() == found
