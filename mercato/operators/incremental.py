@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.operators.customers import dim_customers
-from mercato.operators.orders import fct_order_items, fct_orders, order_details
+from mercato.operators.orders import FCT_ORDER_ITEMS_COLUMNS, fct_order_items, fct_orders, order_details
 from mercato.operators.staging import stg_customers, stg_order_items, stg_orders
 from mercato.plans.store import TableStore, computed_once, run_folder
 from mercato.schemas import CUSTOMERS, LOADED_AT, ORDER_ITEMS, ORDERS, WATERMARK_FLOOR
@@ -95,6 +95,11 @@ def new_line_details(items: DataFrame, orders: DataFrame, customers: DataFrame,
     return computed_once(new_rows(order_details(items, orders, customers), mark), "new-lines")
 
 
+def lines_for_facts(details: DataFrame) -> DataFrame:
+    """What both facts read of the enriched lines, computed once for the two of them."""
+    return computed_once(details.select(*FCT_ORDER_ITEMS_COLUMNS, "customer_unique_id", "order_status"), "fact-lines")
+
+
 def refresh_fct_orders(store: TableStore, details: DataFrame, full_refresh: bool = False) -> dict:
     """Filter the enriched lines by the stored watermark, then aggregate, then upsert by order_id."""
     return refresh_fact(store, details, fct_orders, ORDER_KEY, full_refresh)

@@ -88,6 +88,19 @@ def replayed_order_batch(
     return fct_orders(taken)
 
 
+def replayed_lines(
+    stg_orders: DataFrame, stg_items: DataFrame, stg_customers: DataFrame, first_day: _dt.date | None
+) -> DataFrame:
+    """The enriched lines from which both facts are built after one incremental run per load day.
+
+    ``fct_orders`` of them is ``replay_order_fact``, ``fct_order_items`` of them
+    is ``replay_line_fact``, each without a target: an order has either taken
+    lines or orphans.
+    """
+    taken, orphans = _replayed_details(stg_orders, stg_items, stg_customers, first_day, None)
+    return taken.unionByName(orphans)
+
+
 def replay_line_fact(
     stg_orders: DataFrame,
     stg_items: DataFrame,

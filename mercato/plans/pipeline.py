@@ -37,13 +37,15 @@ from mercato.operators import quality
 from mercato.operators.incremental import (
     FACT_MONTH,
     high_water_mark,
+    lines_for_facts,
     new_line_details,
     orders_of,
     refresh_fct_order_items,
     refresh_fct_orders,
     repair_facts,
 )
-from mercato.operators.replay import replay_line_fact, replay_order_fact
+from mercato.operators.orders import fct_order_items, fct_orders
+from mercato.operators.replay import replayed_lines
 from mercato.operators.audits import merge_product_history, product_versions
 from mercato.operators.staging import stg_customers, stg_order_items, stg_orders, stg_products
 from mercato.plans.models import VIEW_NAMES, Models
@@ -193,17 +195,23 @@ class DailyJob:
         if self.orders_fact.exists() or self.lines_fact.exists():
             raise RuntimeError("backfill needs an empty store")
         counts = self.load(until=until)
+        self.build_history(f"backfill to {until}")
+        return counts
+
+    def build_history(self, note: str) -> None:
+        """Store both facts and the product history as the daily runs of all loaded days leave them."""
         raw = self.raw_tables()
         first = first_day(raw)
         orders = stg_orders(raw["raw_orders"])
         items = stg_order_items(raw["raw_order_items"], keep_loaded_at=True)
         customers = stg_customers(raw["raw_customers"], keep_loaded_at=True)
-        self.orders_fact.commit(replay_order_fact(orders, items, customers, first), note=f"backfill to {until}")
-        self.lines_fact.commit(replay_line_fact(orders, items, customers, first), note=f"backfill to {until}")
+        lines = lines_for_facts(replayed_lines(orders, items, customers, first))
+        # By order, lines are shuffled once; to count distinct products Spark alone would do it twice.
+        self.orders_fact.commit(fct_orders(lines.repartition("order_id")), note=note)
+        self.lines_fact.commit(fct_order_items(lines), note=note)
         if PRODUCTS.name in raw:
             products = stg_products(raw[PRODUCTS.name], keep_loaded_at=True)
-            self.product_history.commit(product_versions(products), note=f"backfill to {until}")
-        return counts
+            self.product_history.commit(product_versions(products), note=note)
 
 
 def first_day(raw: dict[str, DataFrame]) -> _dt.date | None:

@@ -23,6 +23,7 @@ from mercato.schemas import ALL_TABLES, CUSTOMERS, ORDER_ITEMS, ORDERS
 from mercato.sources.ingest import land_drops
 from mercato.sources.raw import typed_rows
 from mercato.sources.raw_store import LOAD, RawStore
+from mercato.streaming import jobs as streams
 from mercato.streaming.jobs import daily_order_counts, dedup_order_items, ingest_new_files, land_stream_files, overdue_orders
 from tests.builders import frame, history_tables, ts
 from tests.conftest import data_dir
@@ -268,6 +269,29 @@ def test_backfilled_and_repaired_days_can_run_again(spark, tmp_path):
     assert report.failed_checks in {r.n for r in failed.collect()} | {0}
 
 
+def test_rows_of_several_tables_share_a_stream_without_being_encoded(spark):
+    rows = [("o1", None, ' "shipped"\n', "", None, None, None, None, dt.datetime(2024, 1, 1))]
+    table = spark.createDataFrame(rows, ORDERS.text_schema(with_stamp=True))
+    opened = streams._open_envelope(streams._envelope(table, ORDERS), ORDERS)
+    assert opened.columns == table.columns and [tuple(r) for r in opened.collect()] == rows
+    assert "json" not in opened._jdf.queryExecution().analyzed().toString()
+
+
+def test_a_backfill_joins_the_lines_of_both_facts_once(spark, tmp_path, monkeypatch):
+    job = DailyJob(spark, str(tmp_path / "landing"), str(tmp_path / "store"))
+    job.store.add(history_tables(spark))
+    plans, commit = [], TableStore.commit
+
+    def watched(store, rows, note=None):
+        if "/facts/" in store.path:
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return commit(store, rows, note)
+
+    monkeypatch.setattr(TableStore, "commit", watched)
+    job.build_history("all loads")
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)
+
+
 def test_delta_is_computed_once(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "t"), month_of="at")
     make = lambda ids: spark.createDataFrame([(i, dt.datetime(2024, 1 + i % 3, 1)) for i in ids], "id long, at timestamp_ntz")
