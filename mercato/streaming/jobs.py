@@ -323,13 +323,6 @@ def quality_monitor(
 
 # order fact upserts -------------------------------------------------------------
 
-_ENVELOPE = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField(LOADED_AT, T.TimestampNTZType()),
-        T.StructField("payload", T.StringType()),
-    ]
-)
 _FACT_TABLES = (ORDERS, ORDER_ITEMS, PAYMENTS, CUSTOMERS)
 
 
@@ -337,14 +330,13 @@ def _envelope(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(
         F.lit(spec.name).alias("table_name"),
         LOADED_AT,
-        F.to_json(F.struct(*[F.col(c) for c in spec.columns])).alias("payload"),
+        F.array(*spec.columns).alias("payload"),
     )
 
 
 def _open_envelope(batch: DataFrame, spec: TableSpec) -> DataFrame:
-    schema = spec.text_schema()
     rows = batch.where(F.col("table_name") == spec.name)
-    return rows.select(F.from_json("payload", schema).alias("r"), LOADED_AT).select("r.*", LOADED_AT)
+    return rows.select(*(F.get("payload", i).alias(c) for i, c in enumerate(spec.columns)), LOADED_AT)
 
 
 def order_fact_upserts(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
