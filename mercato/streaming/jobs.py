@@ -44,6 +44,10 @@ ARRIVAL_FOLDER = "arrival"
 # those more than a week older than the newest.
 MAX_FILE_AGE = "36500d"
 
+# Rows of a landed file.  A task reads a whole file, so a large month in one
+# file would keep a single core busy.
+FILE_ROWS = 100_000
+
 
 def raw_stream(spark: SparkSession, source: str, spec: TableSpec, max_files: int | None = None) -> DataFrame:
     """A stream of one raw table's text rows (with loaded_at) from ``<source>/<table>``."""
@@ -54,15 +58,18 @@ def raw_stream(spark: SparkSession, source: str, spec: TableSpec, max_files: int
     return reader.parquet(f"{source.rstrip('/')}/{spec.name}").drop(ARRIVAL_FOLDER)
 
 
-def land_stream_files(df: DataFrame, spec: TableSpec, source: str) -> None:
+def land_stream_files(df: DataFrame, spec: TableSpec, source: str, by_month: bool = False) -> None:
     """Append raw rows as Parquet files, one arrival folder per load month (what a stream reads).
 
-    A month too large for one task is written by several.
+    A month too large for one task is written by several, in files of at most
+    ``FILE_ROWS`` rows.  With ``by_month`` the rows come from files that hold
+    one month each, and are passed on without a shuffle.
     """
     out = df.select(*spec.columns, LOADED_AT).withColumn(
         ARRIVAL_FOLDER, F.date_format(LOADED_AT, "yyyy-MM")
     )
-    out.hint("rebalance", ARRIVAL_FOLDER).write.mode("append").partitionBy(ARRIVAL_FOLDER).parquet(
+    out = out if by_month else out.hint("rebalance", ARRIVAL_FOLDER)
+    out.write.mode("append").option("maxRecordsPerFile", FILE_ROWS).partitionBy(ARRIVAL_FOLDER).parquet(
         f"{source.rstrip('/')}/{spec.name}"
     )
 
@@ -84,9 +91,12 @@ def run_available(query_builder: Callable[[], object]) -> None:
         raise error
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, name: str):
+def _start(stream: DataFrame, handler, checkpoint: str, name: str, read_once: bool = False):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Kept while it is handled, for handlers read their batch several times.
+        if read_once:
+            handler(batch, batch_id)
+            return
+        # Kept while it is handled, for most handlers read their batch several times.
         batch.persist()
         try:
             handler(batch, batch_id)
@@ -224,7 +234,7 @@ def seller_running_totals(
 
     stream = raw_stream(spark, source, ORDER_ITEMS, max_files)
     run_available(
-        lambda: _start(stream, _once_per_batch(totals, update), f"{work}/_checkpoint", "seller_totals")
+        lambda: _start(stream, _once_per_batch(totals, update), f"{work}/_checkpoint", "seller_totals", read_once=True)
     )
     return totals.current()
 

@@ -329,3 +329,14 @@ def test_each_person_with_orders_has_one_segment(spark):
     found = jobs.customer_segments_clustering(spark, root).collect()
     assert len(found) == len(people) and {r.customer_unique_id for r in found} == people
     assert all(r.segment is not None for r in found)
+
+
+def test_a_large_month_is_landed_in_files_that_tasks_can_share(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "FILE_ROWS", 2)
+    lines = [(f"o{i}", "1", "p1", f"s{i % 2}", None, "1.50", "0.00", ts("2024-01-01 02:00:00")) for i in range(5)]
+    land_stream_files(frame(spark, "raw_order_items", lines), ORDER_ITEMS, f"{tmp_path}/waiting")
+    waiting = spark.read.parquet(f"{tmp_path}/waiting/raw_order_items")
+    assert len(waiting.inputFiles()) == 3
+    land_stream_files(waiting, ORDER_ITEMS, f"{tmp_path}/source", by_month=True)
+    totals = streams.seller_running_totals(spark, f"{tmp_path}/source", f"{tmp_path}/job")
+    assert {(r.seller_id, r.lines, str(r.product_revenue)) for r in totals.collect()} == {("s0", 3, "4.50"), ("s1", 2, "3.00")}
