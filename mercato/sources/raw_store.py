@@ -27,7 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.plans.store import if_found, read_if_written
+from mercato.functions.parsing import fits
+from mercato.plans.store import COMPRESSION, if_found, read_if_written
 from mercato.schemas import ALL_TABLES, LOADED_AT, TableSpec
 from mercato.sources.ingest import read_drops
 from mercato.sources.raw import typed_columns
@@ -166,7 +167,7 @@ class RawStore:
         """Write rows that have the stored columns and ``fits`` as new parts, and count what each holds."""
         folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
         period = F.coalesce(F.date_format(LOADED_AT, _SPARK_FORMAT[by]), F.lit("none"))
-        rows.withColumn(_PERIOD, period).write.partitionBy(_PERIOD, _FITS).parquet(folder)
+        rows.withColumn(_PERIOD, period).write.partitionBy(_PERIOD, _FITS).parquet(folder, compression=COMPRESSION)
         counted = self.spark.read.schema(f"{_FILE} string, {LOADED_AT} timestamp_ntz, {_FITS} boolean").parquet(folder)
         counted = counted.groupBy(_FILE, LOADED_AT).agg(F.count_if(_FITS).alias("accepted"), F.count_if(~F.col(_FITS)).alias("rejected"))
         found = []
@@ -178,10 +179,14 @@ class RawStore:
 
     def _parsed(self, name: str, lines: DataFrame) -> DataFrame:
         spec = self.specs[name]
-        columns, fits = typed_columns(lines, spec)
-        text = F.struct(*(F.col(c).cast("string").alias(c) for c in spec.columns))
+        columns, _ = typed_columns(lines, spec)
+        text = F.struct(*(F.col(c).cast("string").alias(c) for c in spec.columns)).alias(_LINE)
         file = F.col(_FILE) if _FILE in lines.columns else F.lit(None).cast("string").alias(_FILE)
-        return lines.select(*columns, LOADED_AT, file, F.when(~fits, text).alias(_LINE), fits.alias(_FITS))
+        # In a step of its own, so that Spark parses each field once and not again to see whether it fits.
+        parsed = lines.select(*columns, LOADED_AT, file, text)
+        typed = (c for c in spec.columns if spec.kind(c) is not None)
+        whole = reduce(lambda a, b: a & b, (fits(f"{_LINE}.{c}", F.col(c)) for c in typed), F.lit(True))
+        return parsed.select(*spec.columns, LOADED_AT, _FILE, F.when(~whole, F.col(_LINE)).alias(_LINE), whole.alias(_FITS))
 
     def _totalled(self, name: str, added: list[Entry], before: int) -> list[Entry]:
         """``added`` in load order, each with the table's rows after it."""

@@ -340,3 +340,13 @@ def test_a_large_month_is_landed_in_files_that_tasks_can_share(spark, tmp_path,
     land_stream_files(waiting, ORDER_ITEMS, f"{tmp_path}/source", by_month=True)
     totals = streams.seller_running_totals(spark, f"{tmp_path}/source", f"{tmp_path}/job")
     assert {(r.seller_id, r.lines, str(r.product_revenue)) for r in totals.collect()} == {("s0", 3, "4.50"), ("s1", 2, "3.00")}
+
+
+def test_a_load_parses_each_field_once(spark, tmp_path):
+    orders = frame(spark, "raw_orders", [("o1", "c1", "shipped", "2024-01-01T10:00:00", "no date", None, None, None, ts("2024-01-02 02:00:00"))])
+    parsed = RawStore(spark, str(tmp_path))._parsed("raw_orders", orders)
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 5  # one for each of its times
+    row = parsed.first()
+    assert row.order_purchase_timestamp == dt.datetime(2024, 1, 1, 10)
+    assert not row.fits and row._line.order_approved_at == "no date"
