@@ -55,9 +55,15 @@ def read_csv(
     )
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None):
+def write_csv(
+    df: DataFrame,
+    path: str,
+    mode: str = "errorifexists",
+    partition_by: list[str] | None = None,
+    compression: str = "none",
+):
     """Write text columns so that ``read_csv`` gives back the same values."""
-    writer = df.write.mode(mode).options(**_COMMON)
+    writer = df.write.mode(mode).options(**_COMMON).option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

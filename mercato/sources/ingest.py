@@ -25,11 +25,11 @@ def stamp_folder(stamp) -> str:
     return stamp.isoformat(sep=" ") if hasattr(stamp, "isoformat") else str(stamp)
 
 
-def land_drops(raw: DataFrame, spec: TableSpec, landing: str) -> str:
-    """Write rows as CSV drops, one folder per loaded_at, under ``<landing>/<table>``."""
+def land_drops(raw: DataFrame, spec: TableSpec, landing: str, compression: str = "none") -> str:
+    """Write rows as CSV drops, one folder per loaded_at, under ``<landing>/<table>``; ``gzip`` is read back as well."""
     path = f"{landing.rstrip('/')}/{spec.name}"
     out = raw.select(*spec.columns, F.col(LOADED_AT).cast("string").alias(LOADED_AT))
-    write_csv(out.repartition(LOADED_AT), path, mode="append", partition_by=[LOADED_AT])
+    write_csv(out.repartition(LOADED_AT), path, mode="append", partition_by=[LOADED_AT], compression=compression)
     return path
 
 

@@ -350,3 +350,15 @@ def test_a_load_parses_each_field_once(spark, tmp_path):
     row = parsed.first()
     assert row.order_purchase_timestamp == dt.datetime(2024, 1, 1, 10)
     assert not row.fits and row._line.order_approved_at == "no date"
+
+
+def test_drops_and_stored_tables_are_compressed(spark, tmp_path):
+    orders = frame(spark, "raw_orders", [("o1", "c1", "shipped", "2024-01-01 10:00:00", None, None, None, None, ts("2024-01-02 02:00:00"))])
+    land_drops(orders, ORDERS, f"{tmp_path}/landing", "gzip")
+    store = RawStore(spark, f"{tmp_path}/store", [ORDERS])
+    store.load(f"{tmp_path}/landing")
+    fact = TableStore(spark, f"{tmp_path}/fact")
+    fact.commit(store.read("raw_orders"))
+    endings = [rows.inputFiles()[0].partition(".")[2] for rows in (spark.read.text(f"{tmp_path}/landing/raw_orders"), store.read("raw_orders"), fact.current())]
+    assert endings[0].endswith("csv.gz") and all("zstd" in e for e in endings[1:])
+    assert fact.current().first().order_id == "o1"
