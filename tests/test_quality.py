@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from mercato.operators import quality
+from mercato.operators.staging import stg_orders
 from mercato.plans.jobs import quality_tables
 from mercato.plans.models import Models
+from mercato.schemas import ORDERS
+from mercato.sources.raw import typed_rows
 
-from .builders import edge_fixture
+from .builders import edge_fixture, frame, ts
 
 
 def test_row_checks(spark):
@@ -40,3 +43,13 @@ def test_suite_on_edge_fixture(spark):
         ("fct_order_items", "relationships", "product_id"): 1,
         ("fct_order_items", "relationships", "seller_id"): 1,
     }
+
+
+def test_raw_and_staged_keys_are_counted_from_one_shuffle(spark, tmp_path):
+    rows = [("o1", "c1", "shipped", "2024-01-01 10:00:00", None, None, None, None, ts("2024-01-02 02:00:00"))] * 2
+    typed_rows(frame(spark, "raw_orders", rows), ORDERS).write.parquet(f"{tmp_path}/orders")
+    raw = spark.read.parquet(f"{tmp_path}/orders")
+    checks = [quality.Check(name, "unique", "order_id") for name in ("raw_orders", "stg_orders")]
+    report = quality.run_checks({"raw_orders": raw, "stg_orders": stg_orders(raw)}, checks)
+    assert [(r.failures, r.passed) for r in report.collect()] == [(1, False), (1, False)]
+    assert "ReusedExchange" in report._jdf.queryExecution().executedPlan().toString()
